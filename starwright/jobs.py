@@ -28,7 +28,7 @@ from starwright.plans.loads import (
 )
 from starwright.plans.silver import DEFAULT_LOAD_TS, Silver
 from starwright.plans.static import DOMAINS, static_dimension
-from starwright.session import scratch_path
+from starwright.session import local_rows, scratch_path
 from starwright.sources.bronze import ingest_registered, raw_as_source, read_raw
 from starwright.sources.erp import ERP_TABLES, SOURCE_SCHEMAS, SourceTables, business_key
 
@@ -175,7 +175,7 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
         missing, extra = schema_check(SOURCE_SCHEMAS[t].fieldNames(), actual,
                                       exclude=("row_id", "created_at", "updated_at"))
         rows.append((t, ",".join(missing), ",".join(extra), not missing and not extra))
-    return spark.createDataFrame(rows, "table_name string, missing_columns string, extra_columns string, "
+    return local_rows(spark, rows, "table_name string, missing_columns string, extra_columns string, "
                                        "is_valid boolean")
 
 

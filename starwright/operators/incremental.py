@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starwright.session import local_rows
+
 PARTITION_COL = "PeriodMonth"
 START_WATERMARK = _dt.datetime(1900, 1, 1)
 
@@ -47,8 +49,9 @@ def read_watermark(spark: SparkSession, path: str, table: str) -> _dt.datetime:
 def write_watermark(spark: SparkSession, path: str, table: str, value: _dt.datetime, load_id: str,
                     at: _dt.datetime) -> None:
     """Store a fact's watermark (one-row table, replaced)."""
-    spark.createDataFrame(
-        [(table, value, load_id, at)], "TableName string, Watermark timestamp_ntz, LoadId string, UpdatedAt timestamp_ntz"
+    local_rows(
+        spark, [(table, value, load_id, at)],
+        "TableName string, Watermark timestamp_ntz, LoadId string, UpdatedAt timestamp_ntz",
     ).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{table}")
 
 

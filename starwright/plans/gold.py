@@ -30,8 +30,9 @@ GOLD_PROMO = ("agg_promo_effect_monthly",)
 GOLD_LEVELS = {1: GOLD_DIMENSIONS, 2: GOLD_AGGREGATES, 3: GOLD_PROMO}
 
 
-def _persist(name: str, df: DataFrame) -> DataFrame:
-    return df.persist()
+def _lazy(name: str, df: DataFrame) -> DataFrame:
+    """Gold tables of a query are plain plans over the stored silver tables."""
+    return df
 
 
 def _name_of(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, name_col: str, out: str) -> DataFrame:
@@ -54,7 +55,7 @@ class Gold:
     def __init__(self, silver: Silver, keep: Callable[[str, DataFrame], DataFrame] | None = None):
         self.silver = silver
         self.spark = silver.spark
-        self.keep = keep or _persist
+        self.keep = keep or _lazy
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:

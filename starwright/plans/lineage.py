@@ -12,41 +12,12 @@ from pyspark.sql import functions as F
 
 from starwright.operators.lineage import downstream_closure, impact
 from starwright.plans.gold import GOLD_LEVELS
-from starwright.plans.silver import FACTS, LOAD_LEVELS
+from starwright.plans.silver import FACTS, LOAD_LEVELS, SILVER_DEPENDS_ON
+from starwright.session import local_rows
 from starwright.sources.erp import ERP_TABLES
 
-# Inputs read by each table's builder (source tables, then silver or gold tables).
-DEPENDS_ON: dict[str, tuple[str, ...]] = {
-    "dim_region": ("customers", "doctors", "warehouses", "adverse_events"),
-    "dim_territory": ("employees",),
-    "dim_chain": ("customers",),
-    "dim_legal_entity": ("customers",),
-    "dim_manufacturer": ("products",),
-    "dim_specialty": ("doctors",),
-    "dim_activity_type": ("doctor_visits",),
-    "dim_ae_seriousness": ("adverse_events",),
-    "dim_ae_outcome": ("adverse_events",),
-    "dim_report_source": ("adverse_events",),
-    "ref_movement_type": ("inventory_movements",),
-    "dim_city": ("customers", "doctors", "warehouses", "dim_region"),
-    "dim_product": ("products", "dim_manufacturer"),
-    "dim_employee": ("employees", "dim_territory"),
-    "dim_client_account": ("customers", "dim_chain", "dim_legal_entity", "dim_region", "dim_city"),
-    "dim_lpu": ("doctors", "dim_region", "dim_city"),
-    "ref_product": ("products", "dim_product"),
-    "ref_employee": ("employees", "dim_employee"),
-    "dim_doctor": ("doctors", "dim_specialty", "dim_lpu", "dim_region", "dim_city"),
-    "ref_client_account": ("customers", "dim_client_account"),
-    "dim_warehouse": ("warehouses", "dim_region", "dim_city", "ref_client_account"),
-    "ref_doctor": ("doctors", "dim_doctor"),
-    "ref_warehouse": ("warehouses", "dim_warehouse"),
-    "fct_visit": ("doctor_visits", "ref_doctor", "ref_employee", "ref_product", "dim_activity_type"),
-    "fct_prescription": ("prescriptions", "ref_doctor", "ref_product", "ref_employee"),
-    "fct_adverse_event": ("adverse_events", "ref_product", "ref_doctor", "dim_ae_seriousness", "dim_ae_outcome",
-                          "dim_report_source", "dim_region"),
-    "fct_sales": ("sales_orders", "ref_client_account", "ref_warehouse", "ref_product", "ref_employee"),
-    "fct_inventory_movement": ("inventory_movements", "ref_warehouse", "ref_product", "ref_employee",
-                               "ref_movement_type"),
+# Inputs read by each gold table's builder.
+GOLD_DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "gold_dim_date": ("fct_sales", "fct_inventory_movement", "fct_visit", "fct_prescription", "fct_adverse_event"),
     "gold_dim_product": ("dim_product", "dim_manufacturer"),
     "gold_dim_client_account": ("dim_client_account", "dim_chain", "dim_legal_entity", "dim_region", "dim_city"),
@@ -66,6 +37,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
 }
 
 
+DEPENDS_ON: dict[str, tuple[str, ...]] = {**SILVER_DEPENDS_ON, **GOLD_DEPENDS_ON}
+
+
 def table_level(name: str) -> int:
     for level, names in LOAD_LEVELS.items():
         if name in names:
@@ -78,7 +52,7 @@ def table_level(name: str) -> int:
 
 def edges(spark: SparkSession) -> DataFrame:
     rows = [(src, dst) for dst, srcs in DEPENDS_ON.items() for src in srcs]
-    return spark.createDataFrame(rows, "Source string, Target string")
+    return local_rows(spark, rows, "Source string, Target string")
 
 
 def table_registry(spark: SparkSession) -> DataFrame:
@@ -91,7 +65,7 @@ def table_registry(spark: SparkSession) -> DataFrame:
     for level, names in GOLD_LEVELS.items():
         for n in names:
             rows.append((n, "gold", level, "dimension" if n.startswith("gold_dim") else "aggregate", True))
-    return spark.createDataFrame(rows, "Name string, Layer string, Level int, Kind string, IsActive boolean")
+    return local_rows(spark, rows, "Name string, Layer string, Level int, Kind string, IsActive boolean")
 
 
 def closure(spark: SparkSession) -> DataFrame:

@@ -25,6 +25,7 @@ from starwright.operators.keys import row_key
 from starwright.plans.gold import GOLD_LEVELS, Gold
 from starwright.plans.lineage import affected_tables, table_level
 from starwright.plans.silver import FACTS, LOAD_LEVELS, Silver
+from starwright.session import local_rows
 from starwright.sources.bronze import export_csv
 from starwright.sources.erp import SourceTables
 
@@ -61,7 +62,7 @@ class WarehouseStore:
 
     def commit(self, layer: str, load_id: str, paths: dict[str, str], seq: int) -> None:
         rows = [(layer, n, p, load_id, seq) for n, p in paths.items()]
-        self.spark.createDataFrame(rows, "Layer string, Name string, Path string, LoadId string, CommittedSeq long") \
+        local_rows(self.spark, rows, "Layer string, Name string, Path string, LoadId string, CommittedSeq long") \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
 
     def next_seq(self) -> int:
@@ -81,7 +82,7 @@ class WarehouseStore:
 
     def flush_log(self) -> DataFrame:
         """Append the collected log rows to the load log table and return them."""
-        df = self.spark.createDataFrame(self.log, LOG_SCHEMA)
+        df = local_rows(self.spark, self.log, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_control/load_log")
         self.log = []
         return self.spark.read.parquet(f"{self.root}/_control/load_log")
@@ -158,10 +159,8 @@ def silver_load(
         return out
 
     silver = Silver(src, ts, load_id, previous=previous, keep=keep)
-    for level in sorted(LOAD_LEVELS):
-        for name in LOAD_LEVELS[level]:
-            if chosen is None or name in chosen:
-                silver.table(name)
+    names = [n for level in sorted(LOAD_LEVELS) for n in LOAD_LEVELS[level] if chosen is None or n in chosen]
+    silver.prepare(names, include_facts=True)
     store.commit("silver", load_id, written, store.next_seq())
     return silver
 

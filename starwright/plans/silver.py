@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,41 @@ LOAD_LEVELS: dict[int, tuple[str, ...]] = {
 }
 
 
+# Inputs read by each table's builder: source tables, then silver tables.
+SILVER_DEPENDS_ON: dict[str, tuple[str, ...]] = {
+    "dim_region": ("customers", "doctors", "warehouses", "adverse_events"),
+    "dim_territory": ("employees",),
+    "dim_chain": ("customers",),
+    "dim_legal_entity": ("customers",),
+    "dim_manufacturer": ("products",),
+    "dim_specialty": ("doctors",),
+    "dim_activity_type": ("doctor_visits",),
+    "dim_ae_seriousness": ("adverse_events",),
+    "dim_ae_outcome": ("adverse_events",),
+    "dim_report_source": ("adverse_events",),
+    "ref_movement_type": ("inventory_movements",),
+    "dim_city": ("customers", "doctors", "warehouses", "dim_region"),
+    "dim_product": ("products", "dim_manufacturer"),
+    "dim_employee": ("employees", "dim_territory"),
+    "dim_client_account": ("customers", "dim_chain", "dim_legal_entity", "dim_region", "dim_city"),
+    "dim_lpu": ("doctors", "dim_region", "dim_city"),
+    "ref_product": ("products", "dim_product"),
+    "ref_employee": ("employees", "dim_employee"),
+    "dim_doctor": ("doctors", "dim_specialty", "dim_lpu", "dim_region", "dim_city"),
+    "ref_client_account": ("customers", "dim_client_account"),
+    "dim_warehouse": ("warehouses", "dim_region", "dim_city", "ref_client_account"),
+    "ref_doctor": ("doctors", "dim_doctor"),
+    "ref_warehouse": ("warehouses", "dim_warehouse"),
+    "fct_visit": ("doctor_visits", "ref_doctor", "ref_employee", "ref_product", "dim_activity_type"),
+    "fct_prescription": ("prescriptions", "ref_doctor", "ref_product", "ref_employee"),
+    "fct_adverse_event": ("adverse_events", "ref_product", "ref_doctor", "dim_ae_seriousness", "dim_ae_outcome",
+                          "dim_report_source", "dim_region"),
+    "fct_sales": ("sales_orders", "ref_client_account", "ref_warehouse", "ref_product", "ref_employee"),
+    "fct_inventory_movement": ("inventory_movements", "ref_warehouse", "ref_product", "ref_employee",
+                               "ref_movement_type"),
+}
+
+
 def _materialise(name: str, df: DataFrame) -> DataFrame:
     """Dimensions and maps are small and read by many later tables: checkpoint them so later
     plans start from a stored table instead of re-deriving it. Facts stay lazy."""
@@ -125,9 +161,43 @@ class Silver:
             self._static[domain] = static_dimension(self.spark, domain)
         return self._static[domain]
 
+    def upstream(self, names) -> set[str]:
+        """Silver tables the named tables read, directly or indirectly (the names excluded)."""
+        seen: set[str] = set()
+        stack = [d for n in names for d in SILVER_DEPENDS_ON.get(n, ())]
+        while stack:
+            n = stack.pop()
+            if n in SILVER_DEPENDS_ON and n not in seen:
+                seen.add(n)
+                stack.extend(SILVER_DEPENDS_ON[n])
+        return seen
+
+    def prepare(self, names, include_facts: bool = False) -> None:
+        """Build the tables the named ones depend on (and, with ``include_facts``, the named facts too).
+
+        Tables of one load level never read each other, so each level's tables
+        are built concurrently: Spark accepts jobs from several threads, and
+        small dimension jobs would otherwise leave most cores idle.
+        """
+        wanted = self.upstream(names) | {n for n in names
+                                         if n in SILVER_DEPENDS_ON and (include_facts or n not in FACTS)}
+        self._build_levels(wanted)
+
+    def _build_levels(self, wanted: set[str]) -> None:
+        for level in sorted(LOAD_LEVELS):
+            todo = [n for n in LOAD_LEVELS[level] if n in wanted and n not in self._tables]
+            if len(todo) > 1:
+                with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
+                    list(pool.map(self.table, todo))
+            elif todo:
+                self.table(todo[0])
+
     def table(self, name: str) -> DataFrame:
         """The full table (history included for dimensions and maps)."""
         if name not in self._tables:
+            pending = self.upstream([name]) - set(self._tables)
+            if pending:
+                self._build_levels(pending)
             if name in FACTS:
                 df = getattr(self, name)()
             else:

@@ -1,0 +1 @@
+SELECT * FROM agg_promo_effect_monthly

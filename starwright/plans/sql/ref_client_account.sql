@@ -1,0 +1 @@
+SELECT * FROM ref_client_account

@@ -1,0 +1 @@
+SELECT * FROM ref_doctor

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions import dates as D
+from starwright.session import local_rows
 
 # Source systems: key, code, name.
 SOURCE_SYSTEMS = [(1, "1", "PharmaERP")]
@@ -87,7 +88,7 @@ def static_dimension(spark: SparkSession, domain: str, with_unknown: bool = True
     if with_unknown:
         code = _UNKNOWN_CODE.get(domain, "N/A")
         rows = [(-1, code, "N/A", 0 if domain == "movement_type" else None, False, False, False)] + rows
-    return spark.createDataFrame(rows, schema)
+    return local_rows(spark, rows, schema)
 
 
 def calendar(spark: SparkSession, start: _dt.date = D.CALENDAR_START, end: _dt.date = D.CALENDAR_END,

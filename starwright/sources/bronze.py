@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.erp import ERP_TABLES, SourceTables
+from starwright.session import local_rows
 
 LINEAGE_COLUMNS = ("TechExecutorRunID", "TechProcessorRunID", "TechProcessingDateTime", "TechBusinessDateTime")
 LOCAL_ZONE = "Europe/Kyiv"
@@ -54,7 +55,7 @@ def registry(spark: SparkSession, tables: Iterable[str] = ERP_TABLES, inactive:
     """Registered source tables: (SourceSystem, SourceSchema, SourceTable, IsActive)."""
     off = set(inactive)
     rows = [("erp", "erp", t, t not in off) for t in tables]
-    return spark.createDataFrame(rows, "SourceSystem string, SourceSchema string, SourceTable string, IsActive boolean")
+    return local_rows(spark, rows, "SourceSystem string, SourceSchema string, SourceTable string, IsActive boolean")
 
 
 def raw_namespace(system: str, schema: str) -> str:
