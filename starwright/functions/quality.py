@@ -62,3 +62,22 @@ def logical_error(seriousness: str | Column, outcome: str | Column) -> Column:
     """A critical case reported as recovered or recovering."""
     s, o = F.trim(_c(seriousness)), F.trim(_c(outcome))
     return F.coalesce((s == F.lit("Critical")) & o.isin("Recovered", "Recovering"), F.lit(False))
+
+
+def report_valid_sales(lo: _dt.date, hi: _dt.date) -> Column:
+    """Report-time rule for sales lines: dated in the period, in UAH, positive quantity, not cancelled or returned.
+
+    NULLs fail each test.
+    """
+    return (F.col("order_date").between(F.lit(lo), F.lit(hi)) & (F.col("currency") == "UAH")
+            & (F.col("quantity") > 0) & ~F.col("status").isin("CANCELLED", "RETURN"))
+
+
+def report_valid_movements(lo: _dt.date, hi: _dt.date, limit: int = QTY_OUTLIER_LIMIT) -> Column:
+    """Report-time rule for stock movements: dated in the period and |quantity| below the outlier limit."""
+    return F.to_date("movement_date").between(F.lit(lo), F.lit(hi)) & (F.abs(F.col("quantity")) < limit)
+
+
+def report_valid_duration(col: str = "duration_min", lo: int = 1, hi: int = 600) -> Column:
+    """Report-time rule for visits: a recorded duration between ``lo`` and ``hi`` minutes."""
+    return F.col(col).between(lo, hi)

@@ -125,7 +125,7 @@ def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                          part.select("ItemId"), "ItemId", f"{root}/_staging/{i + 1}")
             write_watermark(spark, marks, "fct_sales", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
         part.unpersist()
-    return unstamp(spark.read.parquet(target))
+    return unstamp(spark.read.parquet(target)).select(*silver.table("fct_sales").columns)
 
 
 def adverse_event_group_reload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def adverse_event_group_reload(spark: SparkSession, source_dir: str) -> DataFram
         replace_rows(target, stamp_fact("fct_adverse_event", rows, f"batch-{i + 1}", DEFAULT_LOAD_TS),
                      cases, "DocumentNumber", f"{root}/_staging/{i + 1}")
         write_watermark(spark, marks, "fct_adverse_event", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
-    return unstamp(spark.read.parquet(target))
+    return unstamp(spark.read.parquet(target)).select(*silver.table("fct_adverse_event").columns)
 
 
 def sales_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +162,9 @@ def sales_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = scratch_path(spark, "sales-stream")
     silver = Silver(SourceTables(spark, source_dir), DEFAULT_LOAD_TS)
-    out = run_sales_stream(silver, f"{source_dir.rstrip('/')}/sales_orders.parquet", f"{root}/fct_sales",
+    # A glob over the extract folder: a file stream source watches folders, and the extract keeps
+    # each table in one file.
+    out = run_sales_stream(silver, f"{source_dir.rstrip('/')}/sales_orders*.parquet", f"{root}/fct_sales",
                            f"{root}/_checkpoint", f"{root}/_staging")
     return out.select(*silver.table("fct_sales").columns)
 

@@ -156,6 +156,7 @@ def first_load(
     unknown: Mapping[str, object] | None = None,
     nk: str = "Id",
     keys: DataFrame | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Load a snapshot into an empty table: keys 1..n by ascending Id, plus the unknown member.
 
@@ -164,7 +165,7 @@ def first_load(
     """
     attrs = attribute_columns(snapshot, nk)
     if keys is None:
-        keyed = allocate_keys(snapshot, nk, key_col, 0)
+        keyed = allocate_keys(snapshot, nk, key_col, 0, size_bound)
     else:
         keyed = snapshot.join(keys.select(nk, key_col), nk, "inner")
     sysc = _system(ts, actor)
@@ -183,17 +184,18 @@ def _max_key(target: DataFrame, key_col: str) -> int:
     return int(row[0] or 0)
 
 
-def plan_keys(target: DataFrame | None, snapshot: DataFrame, key_col: str, nk: str = "Id") -> DataFrame:
+def plan_keys(target: DataFrame | None, snapshot: DataFrame, key_col: str, nk: str = "Id",
+              size_bound: int | None = None) -> DataFrame:
     """Durable key of every Id: the old key if the Id was ever seen, else the next free one.
 
     New Ids are numbered after the largest key issued so far, in ascending Id order.
     """
     ids = snapshot.select(nk)
     if target is None:
-        return allocate_keys(ids, nk, key_col, 0)
+        return allocate_keys(ids, nk, key_col, 0, size_bound)
     known = target.where(F.col(key_col) != -1).groupBy(nk).agg(F.max(key_col).alias(key_col))
     new_ids = ids.join(known.select(nk), nk, "left_anti")
-    fresh = allocate_keys(new_ids, nk, key_col, _max_key(target, key_col))
+    fresh = allocate_keys(new_ids, nk, key_col, _max_key(target, key_col), size_bound)
     return known.unionByName(fresh)
 
 
@@ -210,6 +212,7 @@ def scd2_merge(
     null_sentinels: bool = False,
     nk: str = "Id",
     keys: DataFrame | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Type 2 merge of a full snapshot.
 
@@ -218,7 +221,7 @@ def scd2_merge(
     deleted; deleted and back -> a new version under its old key; unchanged -> kept.
     """
     if target is None:
-        return first_load(snapshot, key_col, ts, actor, table, unknown, nk, keys)
+        return first_load(snapshot, key_col, ts, actor, table, unknown, nk, keys, size_bound)
     require_same_columns(target, snapshot, key_col, table)
     attrs = attribute_columns(snapshot, nk)
     tracked = list(tracked if tracked is not None else tracked_columns(attrs))
@@ -230,7 +233,7 @@ def scd2_merge(
     current = target.where(F.col("EndDate").isNull() & (F.col(key_col) != -1))
     cur = current.select(*[F.col(c).alias(f"t_{c}") for c in layout if c != nk], F.col(nk), F.lit(True).alias("__in_t"))
     snap = snapshot.select(F.col(nk), *[F.col(a).alias(f"s_{a}") for a in attrs], F.lit(True).alias("__in_s"))
-    keys = (keys if keys is not None else plan_keys(target, snapshot, key_col, nk)).select(
+    keys = (keys if keys is not None else plan_keys(target, snapshot, key_col, nk, size_bound)).select(
         F.col(nk), F.col(key_col).alias("__key"))
 
     j = cur.join(snap, nk, "full_outer").join(keys, nk, "left")
@@ -277,10 +280,11 @@ def scd1_merge(
     tracked: Sequence[str] | None = None,
     unknown: Mapping[str, object] | None = None,
     nk: str = "Id",
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Type 1 merge: overwrite in place, soft-delete once, restore on return; keys never change."""
     if target is None:
-        return first_load(snapshot, key_col, ts, actor, table, unknown, nk)
+        return first_load(snapshot, key_col, ts, actor, table, unknown, nk, size_bound=size_bound)
     require_same_columns(target, snapshot, key_col, table)
     attrs = attribute_columns(snapshot, nk)
     tracked = list(tracked if tracked is not None else tracked_columns(attrs))
@@ -290,7 +294,7 @@ def scd1_merge(
     rows = target.where(F.col(key_col) != -1)
     cur = rows.select(*[F.col(c).alias(f"t_{c}") for c in layout if c != nk], F.col(nk), F.lit(True).alias("__in_t"))
     snap = snapshot.select(F.col(nk), *[F.col(a).alias(f"s_{a}") for a in attrs], F.lit(True).alias("__in_s"))
-    keys = plan_keys(target, snapshot, key_col, nk).select(F.col(nk), F.col(key_col).alias("__key"))
+    keys = plan_keys(target, snapshot, key_col, nk, size_bound).select(F.col(nk), F.col(key_col).alias("__key"))
     j = cur.join(snap, nk, "full_outer").join(keys, nk, "left")
     in_t = F.coalesce(F.col("__in_t"), F.lit(False))
     in_s = F.coalesce(F.col("__in_s"), F.lit(False))
@@ -351,3 +355,13 @@ def version_counts(dim: DataFrame, key_col: str, nk: str = "Id") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("VersionCnt"), F.count_if(F.col("EndDate").isNull()).alias("CurrentCnt"))
         .where(F.col("VersionCnt") > 1)
     )
+
+
+def add_columns(table: DataFrame, fields: T.StructType | Sequence[T.StructField]) -> DataFrame:
+    """Append nullable columns that a table lacks (idempotent); existing rows read NULL in them."""
+    have = {c.lower() for c in table.columns}
+    out = table
+    for f in (fields.fields if isinstance(fields, T.StructType) else fields):
+        if f.name.lower() not in have:
+            out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return out

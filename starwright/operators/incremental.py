@@ -81,7 +81,7 @@ def replace_rows(
     months = {r[0] for r in old_hit.select(partition_col).distinct().collect()}
     months |= {r[0] for r in new_rows.select(partition_col).distinct().collect()}
     touched = old.where(F.col(partition_col).isin(sorted(months)))
-    kept = touched.join(delete_keys.select(*keys).distinct(), keys, "left_anti")
+    kept = touched.join(delete_keys.select(*keys).distinct(), keys, "left_anti").select(*old.columns)
     out = kept.unionByName(new_rows.select(*old.columns))
     out.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)

@@ -34,16 +34,21 @@ def _bucket_expr(col: Column, bounds: Sequence[str], lo: int = 0) -> Column:
     ).otherwise(_bucket_expr(col, bounds[mid + 1:], lo + mid + 1))
 
 
-def allocate_keys(ids: DataFrame, id_col: str, key_col: str, start: int | Column = 0) -> DataFrame:
+def allocate_keys(ids: DataFrame, id_col: str, key_col: str, start: int | Column = 0,
+                  size_bound: int | None = None) -> DataFrame:
     """Number distinct ids ``start + 1 .. start + n`` in ascending binary order of ``id_col``.
 
     ``ids`` must hold each id once. ``start`` is usually the largest key issued so
-    far (0 for an empty table) and may be a one-row column expression literal.
+    far (0 for an empty table). ``size_bound``, when given, is a proven upper
+    bound on the number of ids (for example the row count of the source they
+    come from); at or below the single-task limit it spares counting them.
     """
+    base = F.lit(start) if not isinstance(start, Column) else start
+    if size_bound is not None and size_bound <= SINGLE_TASK_KEYS:
+        return ids.withColumn(key_col, (base + F.row_number().over(Window.orderBy(F.col(id_col)))).cast("long"))
     n = ids.count()
     if n == 0:
         return ids.withColumn(key_col, F.lit(None).cast("long")).limit(0)
-    base = F.lit(start) if not isinstance(start, Column) else start
     if n <= SINGLE_TASK_KEYS:
         w = Window.orderBy(F.col(id_col))
         return ids.withColumn(key_col, (base + F.row_number().over(w)).cast("long"))

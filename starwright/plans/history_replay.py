@@ -14,7 +14,7 @@ from starwright.operators.domain import fold_case_domain
 from starwright.operators.history import (
     as_of_join, collapse_history, require_same_columns, scd1_merge, scd2_merge, version_counts,
 )
-from starwright.session import cut_lineage
+from starwright.session import stored
 from starwright.sources.erp import SourceTables
 
 PRODUCT_REPLAY_TIMES = (_dt.datetime(2023, 7, 1), _dt.datetime(2024, 7, 1), _dt.datetime(2025, 7, 1),
@@ -43,7 +43,7 @@ def replay(snapshots: Sequence[tuple[_dt.datetime, DataFrame]], key_col: str, ta
     for ts, snap in snapshots:
         if target is not None:
             require_same_columns(target, snap, key_col, table)
-        target = cut_lineage(merge(target, snap, key_col, ts, actor, table))
+        target = stored(merge(target, snap, key_col, ts, actor, table), f"{table}-replay")
     return target
 
 

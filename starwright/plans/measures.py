@@ -62,7 +62,8 @@ def star_slice(
 
     ``group_by`` and ``where`` name aggregate columns or ``"<dimension>.<attribute>"``;
     only the dimensions named are joined, each along its one relationship.
-    A ``where`` value that is a list or tuple means "any of".
+    A ``where`` value that is a list or tuple means "any of". Output columns take
+    the attribute's name (``<dimension>_<attribute>`` when two dimensions share it).
     """
     rel = RELATIONSHIPS[aggregate]
     where = dict(where or {})
@@ -82,7 +83,9 @@ def star_slice(
     for name, value in where.items():
         c = F.col(f"`{name}`")
         df = df.where(c.isin(*value) if isinstance(value, (list, tuple, set)) else c == F.lit(value))
-    return df.groupBy(*[F.col(f"`{g}`").alias(g) for g in group_by]).agg(
+    attrs = [g.split(".", 1)[-1] for g in group_by]
+    names = [a if attrs.count(a) == 1 else g.replace(".", "_") for g, a in zip(group_by, attrs)]
+    return df.groupBy(*[F.col(f"`{g}`").alias(n) for g, n in zip(group_by, names)]).agg(
         *[expr.alias(out) for out, expr in measures.items()])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import dates as D
+from starwright.functions import quality as Q
 from starwright.functions.text import NA, trimmed
 from starwright.operators.dedup import dedup_first, latest_version, pick_row
 from starwright.operators.drill import drill_across
@@ -205,16 +206,13 @@ def product_region_month_360(src: SourceTables, date_from: _dt.date = REPORT_FRO
     doc = latest_version(src["doctors"], "doctor_id").select(
         F.col("doctor_id").alias("__did"), F.col("region").alias("__dreg"))
 
-    sales = dedup_first(src["sales_orders"], "order_line_id").where(
-        in_period("order_date") & (F.col("currency") == "UAH") & (F.col("quantity") > 0)
-        & ~F.col("status").isin("CANCELLED", "RETURN"))
+    sales = dedup_first(src["sales_orders"], "order_line_id").where(Q.report_valid_sales(date_from, date_to))
     sales = sales.join(cust, sales["customer_id"] == cust["__cid"], "left")
     s = sales.groupBy(month("order_date"), F.col("__creg").alias("Region"), F.col("product_id").alias("ProductId")).agg(
         F.count(F.lit(1)).alias("OrderLines"), F.count_distinct("customer_id").alias("Customers"),
         F.sum("quantity").alias("Units"), F.sum("line_amount").alias("Revenue"))
 
-    mv = dedup_first(src["inventory_movements"], "movement_id").where(
-        in_period("movement_date") & (F.abs(F.col("quantity")) < 100000))
+    mv = dedup_first(src["inventory_movements"], "movement_id").where(Q.report_valid_movements(date_from, date_to))
     mv = mv.join(wh, mv["warehouse_id"] == wh["__wid"], "left")
     t = F.col("movement_type")
     sign = (F.when(t.isin(*MOVEMENT_SYNONYMS["IN"]), 1)
@@ -274,7 +272,7 @@ def _ratio2(num: Column, den: Column) -> Column:
 def doctor_360(src: SourceTables, n: int = 50) -> DataFrame:
     """Top target doctor x visiting rep pairs by prescriptions per visit."""
     docs = latest_version(src["doctors"], "doctor_id").where(F.col("target_flag"))
-    vis = dedup_first(src["doctor_visits"], "visit_id").where(F.col("duration_min").between(1, 600))
+    vis = dedup_first(src["doctor_visits"], "visit_id").where(Q.report_valid_duration())
     per_rep = vis.groupBy("doctor_id", "employee_id").agg(
         F.count(F.lit(1)).alias("Visits"), F.sum("duration_min").alias("Minutes"),
         F.sum("samples_qty").alias("Samples"), F.max("visit_date").alias("LastVisit"))

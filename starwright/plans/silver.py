@@ -29,7 +29,7 @@ from starwright.operators.domain import fold_case_domain, harvest_domain
 from starwright.operators.history import current_rows, plan_keys, scd1_merge, scd2_merge
 from starwright.operators.keys import attach_source_system, resolve_key
 from starwright.plans.static import MOVEMENT_SYNONYMS, static_dimension
-from starwright.session import cut_lineage
+from starwright.session import stored
 from starwright.sources.erp import SourceTables
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 1, 1)
@@ -119,9 +119,9 @@ SILVER_DEPENDS_ON: dict[str, tuple[str, ...]] = {
 
 
 def _materialise(name: str, df: DataFrame) -> DataFrame:
-    """Dimensions and maps are small and read by many later tables: checkpoint them so later
-    plans start from a stored table instead of re-deriving it. Facts stay lazy."""
-    return df if name in FACTS else cut_lineage(df)
+    """Dimensions and maps are read by many later tables: store them so later plans start from a
+    table of known size (small ones are then broadcast into fact lookups). Facts stay lazy."""
+    return df if name in FACTS else stored(df, f"silver-{name}")
 
 
 def city_id(region: str | F.Column, city: str | F.Column) -> F.Column:
@@ -231,7 +231,12 @@ class Silver:
         if name == "dim_employee":
             return self._merge_employee(prev, unknown)
         merge = scd1_merge if name in TYPE1_TABLES else scd2_merge
-        return merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown)
+        return merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown, size_bound=self.id_bound(name))
+
+    def id_bound(self, name: str) -> int:
+        """Upper bound on a table's ids: the rows of the source tables its ids come from."""
+        counts = self.src.row_counts()
+        return sum(counts.get(t, 0) for t in SILVER_DEPENDS_ON[name] if t in counts)
 
     # -------------------------------------------------------- source helpers
     def _latest(self, table: str, key: str) -> DataFrame:
@@ -338,7 +343,7 @@ class Silver:
                         "TerritoryKey")
         if keys is None:
             keys = plan_keys(self.previous.get("dim_employee"), e.select(F.col("employee_id").alias("Id")),
-                             "EmployeeKey")
+                             "EmployeeKey", size_bound=self.id_bound("dim_employee"))
         current_ids = keys.join(e.select(F.col("employee_id").alias("Id")), "Id", "left_semi")
         e = resolve_key(e, current_ids, trimmed("manager_id"), "Id", "EmployeeKey", "ManagerKey")
         return e.select(
@@ -356,7 +361,8 @@ class Silver:
     def _merge_employee(self, prev: DataFrame | None, unknown) -> DataFrame:
         """Keys are planned before the snapshot so a new employee's manager resolves in one merge."""
         ids = self._latest("employees", "employee_id").select(F.col("employee_id").alias("Id"))
-        keys = plan_keys(prev, ids, "EmployeeKey").persist()
+        keys = stored(plan_keys(prev, ids, "EmployeeKey", size_bound=self.id_bound("dim_employee")),
+                      "silver-employee-keys")
         snap = self.snap_dim_employee(keys)
         return scd2_merge(prev, snap, "EmployeeKey", self.ts, self.actor, "dim_employee", unknown=unknown,
                           keys=keys)

@@ -54,3 +54,15 @@ def local_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructTyp
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*values)))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new folder of the checkpoint folder and read it back.
+
+    Like :func:`cut_lineage`, this ends the lineage; in addition the stored files
+    give the optimizer real sizes, so a small table read back is broadcast in
+    joins instead of shuffling the large side.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -115,3 +115,18 @@ def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header row; NULL written as an empty field."""
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("nullValue", "") \
         .csv(path)
+
+
+def staged_ingest(df: DataFrame, system: str, schema: str, table: str, staging_root: str, raw_root: str,
+                  run_id: str, processing_ts: _dt.datetime) -> DataFrame:
+    """Copy a table into a staging area first, then from the staged files into the raw layer.
+
+    The source is read once; the raw copy is made from the staged files, so a
+    failure after staging is retried without touching the source again.
+    """
+    namespace = raw_namespace(system, schema)
+    staged_path = f"{staging_root.rstrip('/')}/{namespace}/{table}"
+    bronze_ingest(df, run_id, processing_ts).write.mode("overwrite").parquet(staged_path)
+    raw = f"{raw_root.rstrip('/')}/{namespace}/{table}"
+    df.sparkSession.read.parquet(staged_path).write.mode("overwrite").parquet(raw)
+    return df.sparkSession.read.parquet(raw)

@@ -167,3 +167,20 @@ def test_date_key_bounds(spark):
     df = spark.createDataFrame([(dt.date(2014, 12, 31),), (dt.date(2015, 1, 1),), (None,), (dt.date(2037, 1, 1),)],
                                "d date")
     assert [r[0] for r in df.select(D.date_key("d")).collect()] == [-1, 20150101, -1, -1]
+
+
+def test_star_slice_rejects_day_filters_on_monthly_tables(spark, sf0001):
+    from starwright.jobs import Warehouse
+    from starwright.plans.measures import star_slice
+
+    gold = Warehouse(spark, sf0001).gold
+    with pytest.raises(ValueError, match="monthly"):
+        star_slice(gold, "agg_sales_monthly", ["date.DayOfMonth"], {"n": F.count(F.lit(1))})
+    with pytest.raises(ValueError, match="relationship"):
+        star_slice(gold, "agg_prescription_monthly", ["employee.Territory"], {"n": F.count(F.lit(1))})
+    out = star_slice(gold, "agg_sales_daily", ["client.Region", "warehouse.Region"],
+                     {"NetSales": F.sum("TotalNetAmount")}, where={"date.YearNum": 2025})
+    assert out.columns == ["client_Region", "warehouse_Region", "NetSales"]
+    total = gold.table("agg_sales_daily").where("SKDateID BETWEEN 20250101 AND 20251231") \
+        .agg(F.sum("TotalNetAmount")).first()[0]
+    assert out.agg(F.sum("NetSales")).first()[0] == total
