@@ -22,7 +22,7 @@ from starwright.plans import history_replay as H
 from starwright.plans import measures as M
 from starwright.plans import reports as R
 from starwright.plans.gold import MONEY_SUM, Gold
-from starwright.plans.lineage import closure, impact_report as _impact, table_registry
+from starwright.plans.lineage import closure, table_registry
 from starwright.plans.loads import (
     WarehouseStore, batch_before, gold_rebuild, load_report, silver_load, subset_reload, unstamp,
 )
@@ -454,15 +454,21 @@ def lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def impact_report(spark: SparkSession, source_dir: str, since: _dt.datetime = _dt.datetime(2025, 7, 1)) -> DataFrame:
-    """Silver tables to reload for the source tables that changed after ``since``, with their level."""
+    """Silver tables to reload for the source tables that changed after ``since``, with their level.
+
+    A source counts as changed when any row was updated after ``since``; each
+    table is probed with a filtered ``limit(1)``, and the probes and the closure
+    are combined in one plan.
+    """
     src = SourceTables(spark, source_dir)
-    changed = [t for t in ERP_TABLES
-               if not src[t].where(F.col("updated_at") > F.lit(since).cast("timestamp_ntz")).isEmpty()]
-    parts = [_impact(spark, t).withColumn("ChangedSource", F.lit(t)) for t in changed]
-    if not parts:
-        return table_registry(spark).limit(0).select("Name", "Layer", "Level", "Kind").withColumn(
-            "ChangedSource", F.lit(None).cast("string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    cut = F.lit(since).cast("timestamp_ntz")
+    probes = [src[t].where(F.col("updated_at") > cut).select(F.lit(t).alias("ChangedSource")).limit(1)
+              for t in ERP_TABLES]
+    changed = probes[0]
+    for p in probes[1:]:
+        changed = changed.unionByName(p)
+    reach = closure(spark).where(F.col("Root") != F.col("Dependent"))
+    silver = table_registry(spark).where((F.col("Layer") == "silver") & F.col("IsActive"))
+    out = changed.join(reach, changed["ChangedSource"] == reach["Root"]).join(
+        silver, reach["Dependent"] == silver["Name"])
     return out.select("ChangedSource", "Name", "Layer", "Level", "Kind").orderBy("ChangedSource", "Level", "Name")
