@@ -472,3 +472,8 @@ def impact_report(spark: SparkSession, source_dir: str, since: _dt.datetime = _d
     out = changed.join(reach, changed["ChangedSource"] == reach["Root"]).join(
         silver, reach["Dependent"] == silver["Name"])
     return out.select("ChangedSource", "Name", "Layer", "Level", "Kind").orderBy("ChangedSource", "Level", "Name")
+
+
+def sales_quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, how many silver sales lines carry each quality flag, and the flagged share."""
+    return R.sales_quality_flags(Warehouse(spark, source_dir).silver)

@@ -397,3 +397,34 @@ def visit_mix(src: SourceTables) -> DataFrame:
         F.count(F.lit(1)).alias("Visits"), F.count("duration_min").alias("Completed"),
         F.avg(F.col("duration_min").cast("double")).alias("AvgDurationMin"))
 
+
+
+def sales_quality_flags(silver) -> DataFrame:
+    """Quality flags of the sales fact per order month: how many lines carry each defect.
+
+    Lines are flagged, never dropped, in silver; this report counts the flags
+    per month ('N/A' for lines without a valid order date) and the share of
+    lines with at least one of them.
+    """
+    f = silver.table("fct_sales")
+    month = F.when(F.col("OrderDateKey") == -1, F.lit(NA)).otherwise(D.key_year_month("OrderDateKey"))
+    checks = {
+        "AmountInconsistent": ~F.col("IsAmountConsistent"),
+        "PeriodOutOfRange": F.col("IsPeriodOutOfRange"),
+        "SrcDuplicates": F.col("IsSrcDuplicate"),
+        "ForeignCurrency": F.col("CurrencyKey") != 1,
+        "UnknownStatus": F.col("OrderStatusKey") == -1,
+        "UnknownClient": F.col("ClientMapKey") == -1,
+        "UnknownProduct": F.col("ProductMapKey") == -1,
+        "UnknownRep": F.col("EmployeeMapKey") == -1,
+        "UnknownWarehouse": F.col("WarehouseMapKey") == -1,
+    }
+    any_flag = None
+    for c in checks.values():
+        any_flag = c if any_flag is None else any_flag | c
+    out = f.groupBy(month.alias("YearMonth")).agg(
+        F.count(F.lit(1)).alias("Lines"),
+        *[F.count_if(c).alias(n) for n, c in checks.items()],
+        F.count_if(any_flag).alias("__flagged"),
+    )
+    return out.select("YearMonth", "Lines", *checks, ratio(F.col("__flagged"), F.col("Lines")).alias("FlaggedShare"))

@@ -84,3 +84,36 @@ def test_impact_report_rejects_unknown_table(spark):
 def test_schema_check_is_valid_for_delivered_tables(spark, sf0001):
     rows = jobs.source_schema_check(spark, sf0001).collect()
     assert len(rows) == 10 and all(r.is_valid for r in rows)
+
+
+def test_staged_ingest_and_csv_export(spark, sf0001):
+    import csv
+    import glob
+
+    from starwright.sources.bronze import export_csv, staged_ingest
+
+    src = SourceTables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="staged-")
+    raw = staged_ingest(src["warehouses"], "ERP-Main", "erp", "warehouses", f"{root}/stage", f"{root}/raw",
+                        "run-x", dt.datetime(2026, 7, 1, 12, 0, 0))
+    assert os.path.isdir(f"{root}/raw/erp_main_erp/warehouses")
+    # 12:00 UTC on 1 July is 15:00 in Kyiv (UTC+3 in summer).
+    assert raw.select("TechProcessingDateTime").distinct().first()[0] == dt.datetime(2026, 7, 1, 15, 0, 0)
+    assert raw.count() == src["warehouses"].count()
+    export_csv(raw.drop(*LINEAGE_COLUMNS), f"{root}/csv")
+    lines = []
+    for f in glob.glob(f"{root}/csv/*.csv"):
+        with open(f, encoding="utf-8") as fh:
+            lines.extend(list(csv.reader(fh))[1:])
+    assert len(lines) == src["warehouses"].count()
+
+
+def test_add_columns_is_idempotent(spark):
+    from pyspark.sql import types as T
+
+    from starwright.operators.history import add_columns
+
+    df = spark.createDataFrame([(1,)], "a int")
+    wider = add_columns(df, [T.StructField("b", T.StringType()), T.StructField("A", T.IntegerType())])
+    assert wider.columns == ["a", "b"] and wider.first().b is None
+    assert add_columns(wider, [T.StructField("b", T.StringType())]).columns == ["a", "b"]
