@@ -1,12 +1,18 @@
 """Keep the silver sales fact current from a stream of sales lines.
 
-Each micro-batch is reduced per line key to its lowest and highest source
-``row_id`` (map-side combined, so a hot key costs one row per task). The
-target keeps, per line, the fact row built from the lowest ``row_id`` seen so
-far plus the lowest and highest ``row_id`` seen; a batch replaces a line only
-when it brings a lower ``row_id``, and the duplicate flag is "highest >
-lowest". Replaying a batch after a restart therefore changes nothing, and
-the final table does not depend on arrival order or batch sizes.
+Dedup state lives in Structured Streaming's state store: a streaming
+aggregation keyed by the line key keeps, across micro-batches, the source row
+with the lowest ``row_id`` seen so far and the lowest and highest ``row_id``.
+In update mode each micro-batch emits only the lines it changed, with their
+accumulated state; ``foreachBatch`` turns them into fact rows and upserts them
+into the month-partitioned target by ``ItemId``. A duplicate that arrives
+later therefore corrects the line emitted earlier (the duplicate flag is
+"highest row_id > lowest row_id"), the result does not depend on arrival order
+or batch sizes, and a replayed batch after a restart rewrites the same rows.
+
+The state holds one small row per line key for the life of the stream, since a
+duplicate may arrive at any time; use the RocksDB state store provider for
+large streams.
 """
 
 from __future__ import annotations
@@ -15,50 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import trimmed
-from starwright.operators.dedup import pick_row
-from starwright.operators.incremental import month_partition, read_table, replace_rows
+from starwright.operators.incremental import month_partition, replace_rows
 from starwright.plans.silver import Silver
 from starwright.sources.erp import SOURCE_SCHEMAS
 
-STATE_COLUMNS = ("SrcMinRowId", "SrcMaxRowId", "PeriodMonth")
+_SOURCE_COLUMNS = [c for c in SOURCE_SCHEMAS["sales_orders"].fieldNames()]
 
 
-def _batch_lines(batch: DataFrame) -> DataFrame:
-    """Per line key: the row with the lowest row_id, and the lowest / highest row_id of the batch."""
-    keyed = batch.withColumn("ItemId", trimmed("order_line_id"))
-    low = pick_row(keyed, "ItemId", ["row_id"], highest=False)
-    top = keyed.groupBy("ItemId").agg(F.max("row_id").alias("__bmax"))
-    return low.join(top, "ItemId")
+def line_state(stream: DataFrame) -> DataFrame:
+    """Per line key: the lowest-row_id source row and the lowest and highest row_id seen."""
+    keyed = stream.withColumn("ItemId", trimmed("order_line_id"))
+    row = F.struct(*[F.col(c) for c in _SOURCE_COLUMNS])
+    return keyed.groupBy("ItemId").agg(
+        F.min_by(row, F.col("row_id")).alias("src"),
+        F.min("row_id").alias("SrcMinRowId"),
+        F.max("row_id").alias("SrcMaxRowId"),
+    )
 
 
-def upsert_batch(silver: Silver, target_path: str, staging_root: str, batch: DataFrame, batch_id: int) -> int:
-    """Merge one micro-batch of raw sales rows into the target; returns lines rewritten."""
-    spark = batch.sparkSession
-    lines = _batch_lines(batch)
-    old = read_table(spark, target_path)
-    if old is None:
-        merged = lines.withColumn("__omin", F.lit(None).cast("long")).withColumn("__omax", F.lit(None).cast("long"))
-    else:
-        state = old.select("ItemId", F.col("SrcMinRowId").alias("__omin"), F.col("SrcMaxRowId").alias("__omax"))
-        merged = lines.join(state, "ItemId", "left")
-    new_min = F.least(F.col("row_id"), F.coalesce(F.col("__omin"), F.col("row_id")))
-    new_max = F.greatest(F.col("__bmax"), F.coalesce(F.col("__omax"), F.col("__bmax")))
-    changed = merged.where(F.col("__omin").isNull() | (F.col("row_id") < F.col("__omin"))
-                           | (F.col("__bmax") > F.col("__omax")))
-    changed = changed.withColumn("__min", new_min).withColumn("__max", new_max)
-    rebuilt = changed.where(F.col("__omin").isNull() | (F.col("row_id") < F.col("__omin")))
-    fresh = silver.sales_rows(rebuilt.withColumn("IsSrcDuplicate", F.col("__max") > F.col("__min"))
-                              .withColumnRenamed("__min", "SrcMinRowId").withColumnRenamed("__max", "SrcMaxRowId"))
-    fresh_state = rebuilt.select("ItemId", F.col("__min").alias("SrcMinRowId"), F.col("__max").alias("SrcMaxRowId"))
-    fresh = fresh.join(fresh_state, "ItemId")
-    if old is not None:
-        flag_only = changed.where(~(F.col("__omin").isNull() | (F.col("row_id") < F.col("__omin")))).select(
-            "ItemId", F.col("__max").alias("__nmax"))
-        kept = old.join(flag_only, "ItemId", "inner").withColumn("SrcMaxRowId", F.col("__nmax")).withColumn(
-            "IsSrcDuplicate", F.col("SrcMaxRowId") > F.col("SrcMinRowId")).drop("__nmax", "PeriodMonth")
-        fresh = fresh.unionByName(kept.select(*fresh.columns))
-    out = fresh.withColumn("PeriodMonth", month_partition("Period"))
-    return replace_rows(target_path, out, out.select("ItemId"), "ItemId", f"{staging_root}/batch-{batch_id}")
+def upsert_lines(silver: Silver, target_path: str, staging_root: str, changed: DataFrame, batch_id: int) -> int:
+    """Fact rows of the lines a micro-batch changed, upserted into the target; returns lines written."""
+    lines = changed.select("ItemId", "src.*", (F.col("SrcMaxRowId") > F.col("SrcMinRowId")).alias("IsSrcDuplicate"))
+    rows = silver.sales_rows(lines).withColumn("PeriodMonth", month_partition("Period"))
+    return replace_rows(target_path, rows, rows.select("ItemId"), "ItemId", f"{staging_root}/batch-{batch_id}")
 
 
 def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpoint: str, staging_root: str,
@@ -67,8 +52,9 @@ def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpo
     spark: SparkSession = silver.spark
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["sales_orders"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: upsert_batch(silver, target_path, staging_root, df, bid))
+    query = (line_state(stream).writeStream
+             .outputMode("update")
+             .foreachBatch(lambda df, bid: upsert_lines(silver, target_path, staging_root, df, bid))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -77,5 +63,4 @@ def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpo
 
 
 def final_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop(*STATE_COLUMNS)
-
+    return spark.read.parquet(target_path).drop("PeriodMonth")
