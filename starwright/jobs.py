@@ -9,6 +9,7 @@ session's checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,26 +106,34 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three sales batches loaded past a stored watermark; returns the target after the third."""
+    """Three sales batches loaded past a stored watermark; returns the target after the third.
+
+    Each run logs the rows it loaded (the load log sits next to the target).
+    """
     from starwright.operators.incremental import read_watermark, replace_rows, watermark_slice, write_watermark
     from starwright.plans.loads import stamp_fact
 
     root = scratch_path(spark, "sales-upsert")
+    store = WarehouseStore(spark, root)
     target, marks = f"{root}/fct_sales", f"{root}/_watermark"
     src = SourceTables(spark, source_dir)
     silver = Silver(src, DEFAULT_LOAD_TS)
     for i, cut in enumerate(BATCH_CUTOFFS):
+        started = time.time()
         batch = src["sales_orders"]
         if cut is not None:
             batch = batch.where(F.col("updated_at") < F.lit(cut).cast("timestamp_ntz"))
         mark = read_watermark(spark, marks, "fct_sales")
         part = watermark_slice(silver.sales_rows(silver.dedup_sales(batch)), mark).persist()
         top = part.agg(F.max("SrcModifiedAt")).first()[0]
+        loaded = 0
         if top is not None:
-            replace_rows(target, stamp_fact("fct_sales", part, f"batch-{i + 1}", DEFAULT_LOAD_TS),
-                         part.select("ItemId"), "ItemId", f"{root}/_staging/{i + 1}")
+            loaded = replace_rows(target, stamp_fact("fct_sales", part, f"batch-{i + 1}", DEFAULT_LOAD_TS),
+                                  part.select("ItemId"), "ItemId", f"{root}/_staging/{i + 1}")
             write_watermark(spark, marks, "fct_sales", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
         part.unpersist()
+        store.record(f"batch-{i + 1}", "fct_sales", "silver", 7, started, loaded)
+    store.flush_log()
     return unstamp(spark.read.parquet(target)).select(*silver.table("fct_sales").columns)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +147,8 @@ def silver_load(
                 rows = _load_fact(store, name, df, load_id, ts, in_place, current)
                 path = current[name] if in_place else store.folder("silver", load_id, name)
                 out = unstamp(spark.read.parquet(path))
+                if in_place:
+                    rows = out.count()
             else:
                 path = store.folder("silver", load_id, name)
                 rows = _write_counted(df, path)
@@ -209,8 +212,9 @@ def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.da
 
     gold = Gold(silver, keep)
     for level in sorted(GOLD_LEVELS):
-        for name in GOLD_LEVELS[level]:
-            gold.table(name)
+        # Tables of one gold level read only lower levels, so their writes run concurrently.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(gold.table, GOLD_LEVELS[level]))
     store.commit("gold", load_id, written, store.next_seq())
     return gold
 
@@ -230,6 +234,15 @@ def subset_reload(src: SourceTables, store: WarehouseStore, root: str, load_id:
     return names
 
 
+def ingest_and_reload(src: SourceTables, raw_root: str, store: WarehouseStore, table: str, run_id: str,
+                      processing_ts: _dt.datetime, load_id: str, ts: _dt.datetime) -> list[str]:
+    """Copy one changed source table into the raw layer, then reload the silver tables it feeds."""
+    from starwright.sources.bronze import ingest_registered, raw_as_source
+
+    ingest_registered(src, raw_root, run_id, processing_ts, source_table=table)
+    return subset_reload(raw_as_source(src.spark, raw_root), store, table, load_id, ts)
+
+
 def load_report(log: DataFrame, load_id: str | None = None, object_name: str | None = None) -> DataFrame:
     """The load log by load (in level order) or by table (newest first)."""
     out = log

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,18 +73,24 @@ def ingest_registered(
     executor_run_id: str | None = None,
     business_ts: _dt.datetime | None = None,
     registered: DataFrame | None = None,
+    parallel_copies: int = 4,
 ) -> list[str]:
-    """Copy every active registered table (or only ``source_table``) into ``raw_root``; returns the tables copied."""
+    """Copy every active registered table (or only ``source_table``) into ``raw_root``; returns the tables copied.
+
+    Up to ``parallel_copies`` tables are copied at once (each copy is its own Spark job).
+    """
     reg = registered if registered is not None else registry(src.spark)
     rows = reg.where(F.col("IsActive")).collect()
     chosen = [r for r in rows if not source_table or r["SourceTable"] == source_table]
-    done = []
-    for r in chosen:
+
+    def copy(r) -> str:
         out = bronze_ingest(src[r["SourceTable"]], run_id, processing_ts, executor_run_id, business_ts)
         path = f"{raw_root.rstrip('/')}/{raw_namespace(r['SourceSystem'], r['SourceSchema'])}/{r['SourceTable']}"
         out.write.mode("overwrite").option("compression", "zstd").parquet(path)
-        done.append(r["SourceTable"])
-    return done
+        return r["SourceTable"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_copies)) as pool:
+        return list(pool.map(copy, chosen))
 
 
 def raw_path(raw_root: str, table: str, system: str = "erp", schema: str = "erp") -> str:
