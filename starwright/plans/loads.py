@@ -37,6 +37,10 @@ FACT_TIME = {"fct_sales": "Period", "fct_inventory_movement": "Period", "fct_vis
              "fct_prescription": "Period", "fct_adverse_event": "Period"}
 
 
+def _utc(seconds: float) -> _dt.datetime:
+    return _dt.datetime.fromtimestamp(seconds, _dt.UTC).replace(tzinfo=None)
+
+
 class WarehouseStore:
     """Folders, manifest and control tables of one warehouse root."""
 
@@ -76,8 +80,7 @@ class WarehouseStore:
                error: str | None = None) -> None:
         finished = time.time()
         self.log.append((
-            load_id, name, kind, level, _dt.datetime.utcfromtimestamp(started),
-            _dt.datetime.utcfromtimestamp(finished), round(finished - started, 3), rows,
+            load_id, name, kind, level, _utc(started), _utc(finished), round(finished - started, 3), rows,
             "Failed" if error else "Success", (error or None) and error[:8000],
         ))
 
