@@ -1,49 +1,92 @@
 """Keep the silver sales fact current from a stream of sales lines.
 
-Dedup state lives in Structured Streaming's state store: a streaming
-aggregation keyed by the line key keeps, across micro-batches, the source row
-with the lowest ``row_id`` seen so far and the lowest and highest ``row_id``.
-In update mode each micro-batch emits only the lines it changed, with their
-accumulated state; ``foreachBatch`` turns them into fact rows and upserts them
-into the month-partitioned target by ``ItemId``. A duplicate that arrives
-later therefore corrects the line emitted earlier (the duplicate flag is
-"highest row_id > lowest row_id"), the result does not depend on arrival order
-or batch sizes, and a replayed batch after a restart rewrites the same rows.
-
-The state holds one small row per line key for the life of the stream, since a
-duplicate may arrive at any time; use the RocksDB state store provider for
-large streams.
+Dedup state lives in Structured Streaming's state store and holds only two
+numbers per line key: the lowest and the highest ``row_id`` seen so far. A
+custom stateful operator (``applyInPandasWithState``) compares each
+micro-batch with that state and emits, per changed line, either
+
+* ``row``: the batch brought a new lowest ``row_id`` (or the line is new), so
+  the fact row is rebuilt from that source row, which is in the batch; or
+* ``flag``: only a higher ``row_id`` arrived, so the stored fact row just
+  becomes a duplicate.
+
+``foreachBatch`` turns ``row`` outputs into fact rows, re-flags the stored rows
+of ``flag`` outputs and upserts both into the month-partitioned target by
+``ItemId``. The duplicate flag is "highest row_id > lowest row_id", so a
+duplicate that arrives later corrects the line emitted earlier, the result
+does not depend on arrival order or batch sizes, and a replayed batch after a
+restart rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starwright.functions.text import trimmed
-from starwright.operators.incremental import month_partition, replace_rows
+from starwright.operators.incremental import month_partition, read_table, replace_rows
 from starwright.plans.silver import Silver
 from starwright.sources.erp import SOURCE_SCHEMAS
 
-_SOURCE_COLUMNS = [c for c in SOURCE_SCHEMAS["sales_orders"].fieldNames()]
+STATE_SCHEMA = T.StructType([T.StructField("min_row", T.LongType()), T.StructField("max_row", T.LongType())])
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("ItemId", T.StringType()), T.StructField("Kind", T.StringType()),
+     T.StructField("SrcMinRowId", T.LongType()), T.StructField("SrcMaxRowId", T.LongType())]
+    + list(SOURCE_SCHEMAS["sales_orders"].fields)
+)
+_SOURCE_COLUMNS = SOURCE_SCHEMAS["sales_orders"].fieldNames()
+
+
+def track_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One line key: compare this micro-batch's rows with the (lowest, highest) row_id state."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    low, high = int(rows["row_id"].min()), int(rows["row_id"].max())
+    old_low, old_high = state.get if state.exists else (None, None)
+    new_low = low if old_low is None else min(low, old_low)
+    new_high = high if old_high is None else max(high, old_high)
+    state.update((new_low, new_high))
+    if old_low is None or low < old_low:
+        out = rows.loc[[rows["row_id"].idxmin()], _SOURCE_COLUMNS].reset_index(drop=True)
+        kind = "row"
+    elif high > old_high:
+        out = pd.DataFrame({c: [None] for c in _SOURCE_COLUMNS})
+        kind = "flag"
+    else:
+        return
+    out.insert(0, "SrcMaxRowId", new_high)
+    out.insert(0, "SrcMinRowId", new_low)
+    out.insert(0, "Kind", kind)
+    out.insert(0, "ItemId", key[0])
+    yield out
 
 
-def line_state(stream: DataFrame) -> DataFrame:
-    """Per line key: the lowest-row_id source row and the lowest and highest row_id seen."""
+def line_changes(stream: DataFrame) -> DataFrame:
+    """The stateful operator over raw sales rows: one output row per line a micro-batch changed."""
     keyed = stream.withColumn("ItemId", trimmed("order_line_id"))
-    row = F.struct(*[F.col(c) for c in _SOURCE_COLUMNS])
-    return keyed.groupBy("ItemId").agg(
-        F.min_by(row, F.col("row_id")).alias("src"),
-        F.min("row_id").alias("SrcMinRowId"),
-        F.max("row_id").alias("SrcMaxRowId"),
-    )
+    return keyed.groupBy("ItemId").applyInPandasWithState(
+        track_line, OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
 
 
-def upsert_lines(silver: Silver, target_path: str, staging_root: str, changed: DataFrame, batch_id: int) -> int:
+def upsert_lines(silver: Silver, target_path: str, staging_root: str, changes: DataFrame, batch_id: int) -> int:
     """Fact rows of the lines a micro-batch changed, upserted into the target; returns lines written."""
-    lines = changed.select("ItemId", "src.*", (F.col("SrcMaxRowId") > F.col("SrcMinRowId")).alias("IsSrcDuplicate"))
-    rows = silver.sales_rows(lines).withColumn("PeriodMonth", month_partition("Period"))
-    return replace_rows(target_path, rows, rows.select("ItemId"), "ItemId", f"{staging_root}/batch-{batch_id}")
+    spark = changes.sparkSession
+    changes = changes.persist()
+    fresh = changes.where(F.col("Kind") == "row").withColumn(
+        "IsSrcDuplicate", F.col("SrcMaxRowId") > F.col("SrcMinRowId"))
+    rows = silver.sales_rows(fresh).withColumn("PeriodMonth", month_partition("Period"))
+    old = read_table(spark, target_path)
+    if old is not None:
+        flagged = changes.where(F.col("Kind") == "flag").select("ItemId")
+        reflag = old.join(flagged, "ItemId", "left_semi").withColumn("IsSrcDuplicate", F.lit(True))
+        rows = rows.unionByName(reflag.select(*rows.columns))
+    written = replace_rows(target_path, rows, rows.select("ItemId"), "ItemId", f"{staging_root}/batch-{batch_id}")
+    changes.unpersist()
+    return written
 
 
 def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpoint: str, staging_root: str,
@@ -52,7 +95,7 @@ def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpo
     spark: SparkSession = silver.spark
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["sales_orders"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
-    query = (line_state(stream).writeStream
+    query = (line_changes(stream).writeStream
              .outputMode("update")
              .foreachBatch(lambda df, bid: upsert_lines(silver, target_path, staging_root, df, bid))
              .option("checkpointLocation", checkpoint)
