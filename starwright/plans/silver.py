@@ -30,7 +30,7 @@ from starwright.operators.history import current_rows, plan_keys, scd1_merge, sc
 from starwright.operators.keys import attach_source_system, resolve_key
 from starwright.plans.static import MOVEMENT_SYNONYMS, static_dimension
 from starwright.session import stored
-from starwright.sources.erp import SourceTables
+from starwright.sources.erp import ERP_TABLES, SourceTables
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 1, 1)
 
@@ -235,8 +235,7 @@ class Silver:
 
     def id_bound(self, name: str) -> int:
         """Upper bound on a table's ids: the rows of the source tables its ids come from."""
-        counts = self.src.row_counts()
-        return sum(counts.get(t, 0) for t in SILVER_DEPENDS_ON[name] if t in counts)
+        return sum(self.src.row_count(t) for t in SILVER_DEPENDS_ON[name] if t in ERP_TABLES)
 
     # -------------------------------------------------------- source helpers
     def _latest(self, table: str, key: str) -> DataFrame:

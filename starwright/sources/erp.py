@@ -11,7 +11,6 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -104,7 +103,8 @@ class SourceTables:
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._counts: dict[str, int] | None = None
+        self._counts: dict[str, int] = {}
+        self._count_locks: dict[str, threading.Lock] = {}
         self._lock = threading.Lock()
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -112,17 +112,18 @@ class SourceTables:
             self._frames[table] = read_source(self.spark, self.base_dir, table)
         return self._frames[table]
 
-    def row_counts(self) -> dict[str, int]:
-        """Rows per ERP table, counted in one job (no column is read) and kept for reuse."""
+    def row_count(self, table: str) -> int:
+        """Rows of one table (no column is read), counted once and kept for reuse.
+
+        Thread-safe: tables of one load level ask for their sources concurrently,
+        and each table is counted by its own job.
+        """
         with self._lock:
-            if self._counts is None:
-                parts = [self[t].select(F.lit(t).alias("t")) for t in ERP_TABLES]
-                stacked = parts[0]
-                for p in parts[1:]:
-                    stacked = stacked.unionByName(p)
-                counted = stacked.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()
-                self._counts = {t: 0 for t in ERP_TABLES} | {r["t"]: r["n"] for r in counted}
-        return self._counts
+            lock = self._count_locks.setdefault(table, threading.Lock())
+        with lock:
+            if table not in self._counts:
+                self._counts[table] = self[table].count()
+            return self._counts[table]
 
     def replace(self, **frames: DataFrame) -> "SourceTables":
         """A copy in which some tables are swapped for other frames (e.g. a batch cut-off)."""
