@@ -42,34 +42,45 @@ OUTPUT_SCHEMA = T.StructType(
 _SOURCE_COLUMNS = SOURCE_SCHEMAS["sales_orders"].fieldNames()
 
 
-def track_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One line key: compare this micro-batch's rows with the (lowest, highest) row_id state."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    low, high = int(rows["row_id"].min()), int(rows["row_id"].max())
-    old_low, old_high = state.get if state.exists else (None, None)
-    new_low = low if old_low is None else min(low, old_low)
-    new_high = high if old_high is None else max(high, old_high)
-    state.update((new_low, new_high))
-    if old_low is None or low < old_low:
-        out = rows.loc[[rows["row_id"].idxmin()], _SOURCE_COLUMNS].reset_index(drop=True)
-        kind = "row"
-    elif high > old_high:
-        out = pd.DataFrame({c: [None] for c in _SOURCE_COLUMNS})
-        kind = "flag"
-    else:
-        return
-    out.insert(0, "SrcMaxRowId", new_high)
-    out.insert(0, "SrcMinRowId", new_low)
-    out.insert(0, "Kind", kind)
-    out.insert(0, "ItemId", key[0])
-    yield out
+def line_tracker(columns: list[str]):
+    """The per-key function of the stateful operator.
+
+    It is built as a closure so that it travels to the Python workers by value,
+    with no import of this package needed there.
+    """
+
+    def track_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """One line key: compare this micro-batch's rows with the (lowest, highest) row_id state."""
+        import pandas
+
+        rows = pandas.concat(list(batches), ignore_index=True)
+        low, high = int(rows["row_id"].min()), int(rows["row_id"].max())
+        old_low, old_high = state.get if state.exists else (None, None)
+        new_low = low if old_low is None else min(low, old_low)
+        new_high = high if old_high is None else max(high, old_high)
+        state.update((new_low, new_high))
+        if old_low is None or low < old_low:
+            out = rows.loc[[rows["row_id"].idxmin()], columns].reset_index(drop=True)
+            kind = "row"
+        elif high > old_high:
+            out = pandas.DataFrame({c: [None] for c in columns})
+            kind = "flag"
+        else:
+            return
+        out.insert(0, "SrcMaxRowId", new_high)
+        out.insert(0, "SrcMinRowId", new_low)
+        out.insert(0, "Kind", kind)
+        out.insert(0, "ItemId", key[0])
+        yield out
+
+    return track_line
 
 
 def line_changes(stream: DataFrame) -> DataFrame:
     """The stateful operator over raw sales rows: one output row per line a micro-batch changed."""
     keyed = stream.withColumn("ItemId", trimmed("order_line_id"))
     return keyed.groupBy("ItemId").applyInPandasWithState(
-        track_line, OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
+        line_tracker(list(_SOURCE_COLUMNS)), OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
 
 
 def upsert_lines(silver: Silver, target_path: str, staging_root: str, changes: DataFrame, batch_id: int) -> int:
