@@ -117,3 +117,13 @@ def test_add_columns_is_idempotent(spark):
     wider = add_columns(df, [T.StructField("b", T.StringType()), T.StructField("A", T.IntegerType())])
     assert wider.columns == ["a", "b"] and wider.first().b is None
     assert add_columns(wider, [T.StructField("b", T.StringType())]).columns == ["a", "b"]
+
+
+def test_subset_reload_touches_only_downstream_tables(spark, sf0001):
+    log = jobs.silver_subset_reload(spark, sf0001).collect()
+    assert {r.ObjectName for r in log} == {
+        "dim_manufacturer", "dim_product", "ref_product", "fct_visit", "fct_prescription", "fct_adverse_event",
+        "fct_sales", "fct_inventory_movement"}
+    assert all(r.Status == "Success" for r in log)
+    levels = [r.LoadLevel for r in sorted(log, key=lambda r: r.StartedAt)]
+    assert levels == sorted(levels)
