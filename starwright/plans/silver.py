@@ -15,6 +15,7 @@ back, which also cuts the lineage).
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -70,16 +71,24 @@ UNKNOWN_OVERRIDES: dict[str, dict[str, object]] = {
 
 FACTS = ("fct_sales", "fct_inventory_movement", "fct_visit", "fct_prescription", "fct_adverse_event")
 
-# Dependency levels: a table only reads tables of lower levels.
+# Load levels: a table only reads tables of lower levels (a key map reads its dimension's planned keys).
 LOAD_LEVELS: dict[int, tuple[str, ...]] = {
     1: ("dim_region", "dim_territory", "dim_chain", "dim_legal_entity", "dim_manufacturer", "dim_specialty",
         "dim_activity_type", "dim_ae_seriousness", "dim_ae_outcome", "dim_report_source", "ref_movement_type"),
-    2: ("dim_city", "dim_product", "dim_employee"),
-    3: ("dim_client_account", "dim_lpu", "ref_product", "ref_employee"),
-    4: ("dim_doctor", "ref_client_account"),
-    5: ("dim_warehouse", "ref_doctor"),
-    6: ("fct_visit", "fct_prescription", "fct_adverse_event", "ref_warehouse"),
-    7: ("fct_sales", "fct_inventory_movement"),
+    2: ("dim_city", "dim_product", "dim_employee", "ref_product", "ref_employee"),
+    3: ("dim_client_account", "dim_lpu", "ref_client_account"),
+    4: ("dim_doctor", "dim_warehouse", "ref_doctor", "ref_warehouse"),
+    5: ("fct_visit", "fct_prescription", "fct_adverse_event", "fct_sales", "fct_inventory_movement"),
+}
+
+# Key maps and the dimension whose durable keys they carry. The dimension's keys are planned once from
+# its ids and shared by the dimension's merge and the map, so a map is built beside its dimension.
+KEY_MAP_OF: dict[str, str] = {
+    "ref_product": "dim_product",
+    "ref_employee": "dim_employee",
+    "ref_client_account": "dim_client_account",
+    "ref_doctor": "dim_doctor",
+    "ref_warehouse": "dim_warehouse",
 }
 
 
@@ -154,6 +163,9 @@ class Silver:
         self.period = period
         self._tables: dict[str, DataFrame] = {}
         self._static: dict[str, DataFrame] = {}
+        self._keys: dict[str, DataFrame] = {}
+        self._key_locks: dict[str, threading.Lock] = {}
+        self._keys_lock = threading.Lock()
 
     # ------------------------------------------------------------------ access
     def static(self, domain: str) -> DataFrame:
@@ -163,13 +175,20 @@ class Silver:
 
     def upstream(self, names) -> set[str]:
         """Silver tables the named tables read, directly or indirectly (the names excluded)."""
+        def inputs(n: str) -> list[str]:
+            deps = list(SILVER_DEPENDS_ON.get(n, ()))
+            if n in KEY_MAP_OF:
+                dim = KEY_MAP_OF[n]
+                deps = [d for d in deps if d != dim] + list(SILVER_DEPENDS_ON[dim])
+            return deps
+
         seen: set[str] = set()
-        stack = [d for n in names for d in SILVER_DEPENDS_ON.get(n, ())]
+        stack = [d for n in names for d in inputs(n)]
         while stack:
             n = stack.pop()
             if n in SILVER_DEPENDS_ON and n not in seen:
                 seen.add(n)
-                stack.extend(SILVER_DEPENDS_ON[n])
+                stack.extend(inputs(n))
         return seen
 
     def prepare(self, names, include_facts: bool = False) -> None:
@@ -230,9 +249,41 @@ class Silver:
         unknown = UNKNOWN_OVERRIDES.get(name)
         if name == "dim_employee":
             return self._merge_employee(prev, unknown)
+        if name in KEY_MAP_OF.values():
+            return scd2_merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown,
+                              keys=self.member_keys(name))
         merge = scd1_merge if name in TYPE1_TABLES else scd2_merge
         return merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown, size_bound=self.id_bound(name))
 
+    def member_ids(self, name: str) -> DataFrame:
+        """Natural keys (``Id``) of a dimension's members, straight from the source tables."""
+        if name == "dim_product":
+            return self._latest("products", "product_id").select(F.col("product_id").alias("Id"))
+        if name == "dim_employee":
+            return self._latest("employees", "employee_id").select(F.col("employee_id").alias("Id"))
+        if name == "dim_warehouse":
+            return self._latest("warehouses", "warehouse_id").select(F.col("warehouse_id").alias("Id"))
+        if name == "dim_client_account":
+            return self._golden_customers().where(F.col("IsGoldenRecord")).select(F.col("customer_id").alias("Id"))
+        if name == "dim_doctor":
+            return self._golden_doctors().where(F.col("IsGoldenRecord")).select(F.col("doctor_id").alias("Id"))
+        raise ValueError(f"{name} has no planned keys")
+
+    def member_keys(self, name: str) -> DataFrame:
+        """(Id, durable key) of a dimension's members, planned once and stored.
+
+        Both the dimension's merge and its key map use these keys, so the map
+        does not wait for the dimension to be built.
+        """
+        with self._keys_lock:
+            lock = self._key_locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._keys:
+                planned = plan_keys(self.previous.get(name), self.member_ids(name), TABLE_KEYS[name],
+                                    size_bound=self.id_bound(name))
+                self._keys[name] = stored(planned, f"silver-{name}-keys")
+            return self._keys[name]
+
     def id_bound(self, name: str) -> int:
         """Upper bound on a table's ids: the rows of the source tables its ids come from."""
         return sum(self.src.row_count(t) for t in SILVER_DEPENDS_ON[name] if t in ERP_TABLES)
@@ -359,9 +410,7 @@ class Silver:
 
     def _merge_employee(self, prev: DataFrame | None, unknown) -> DataFrame:
         """Keys are planned before the snapshot so a new employee's manager resolves in one merge."""
-        ids = self._latest("employees", "employee_id").select(F.col("employee_id").alias("Id"))
-        keys = stored(plan_keys(prev, ids, "EmployeeKey", size_bound=self.id_bound("dim_employee")),
-                      "silver-employee-keys")
+        keys = self.member_keys("dim_employee")
         snap = self.snap_dim_employee(keys)
         return scd2_merge(prev, snap, "EmployeeKey", self.ts, self.actor, "dim_employee", unknown=unknown,
                           keys=keys)
@@ -399,14 +448,14 @@ class Silver:
 
     def snap_ref_product(self) -> DataFrame:
         p = self._latest("products", "product_id")
-        p = resolve_key(p, self.lookup("dim_product"), "product_id", "Id", "ProductKey", "ProductKey")
+        p = resolve_key(p, self.member_keys("dim_product"), "product_id", "Id", "ProductKey", "ProductKey")
         p = attach_source_system(p, self.static("source_system").withColumnRenamed("Key", "Key"))
         return p.select(F.col("product_id").alias("Id"), "SrcSystemKey", or_na("sku_code").alias("RawSku"),
                         or_na("brand_name").alias("RawBrand"), "ProductKey")
 
     def snap_ref_employee(self) -> DataFrame:
         e = self._latest("employees", "employee_id")
-        e = resolve_key(e, self.lookup("dim_employee"), "employee_id", "Id", "EmployeeKey", "EmployeeKey")
+        e = resolve_key(e, self.member_keys("dim_employee"), "employee_id", "Id", "EmployeeKey", "EmployeeKey")
         e = attach_source_system(e, self.static("source_system"))
         return e.select(F.col("employee_id").alias("Id"), "SrcSystemKey", or_na("full_name").alias("RawName"),
                         "EmployeeKey")
@@ -440,7 +489,7 @@ class Silver:
 
     def snap_ref_client_account(self) -> DataFrame:
         g = self._golden_customers()
-        g = resolve_key(g, self.lookup("dim_client_account"), "GoldenId", "Id", "ClientAccountKey",
+        g = resolve_key(g, self.member_keys("dim_client_account"), "GoldenId", "Id", "ClientAccountKey",
                         "ClientAccountKey")
         g = attach_source_system(g, self.static("source_system"))
         return g.select(F.col("customer_id").alias("Id"), "SrcSystemKey", or_na("name").alias("RawName"),
@@ -464,7 +513,7 @@ class Silver:
 
     def snap_ref_doctor(self) -> DataFrame:
         g = self._golden_doctors()
-        g = resolve_key(g, self.lookup("dim_doctor"), "GoldenId", "Id", "DoctorKey", "DoctorKey")
+        g = resolve_key(g, self.member_keys("dim_doctor"), "GoldenId", "Id", "DoctorKey", "DoctorKey")
         g = attach_source_system(g, self.static("source_system"))
         return g.select(
             F.col("doctor_id").alias("Id"), "SrcSystemKey",
@@ -474,7 +523,7 @@ class Silver:
 
     def snap_ref_warehouse(self) -> DataFrame:
         w = self._latest("warehouses", "warehouse_id")
-        w = resolve_key(w, self.lookup("dim_warehouse"), "warehouse_id", "Id", "WarehouseKey", "WarehouseKey")
+        w = resolve_key(w, self.member_keys("dim_warehouse"), "warehouse_id", "Id", "WarehouseKey", "WarehouseKey")
         w = attach_source_system(w, self.static("source_system"))
         return w.select(F.col("warehouse_id").alias("Id"), "SrcSystemKey", or_na("name").alias("RawName"),
                         "WarehouseKey")
