@@ -23,7 +23,7 @@ from starwright.plans import history_replay as H
 from starwright.plans import measures as M
 from starwright.plans import reports as R
 from starwright.plans.gold import MONEY_SUM, Gold
-from starwright.plans.lineage import closure, table_registry
+from starwright.plans.lineage import closure, table_level, table_registry
 from starwright.plans.loads import (
     WarehouseStore, batch_before, gold_rebuild, load_report, silver_load, subset_reload, unstamp,
 )
@@ -57,7 +57,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw copy, then the whole silver layer in seven levels; returns the load log."""
+    """Raw copy, then the whole silver layer level by level; returns the load log."""
     src = SourceTables(spark, source_dir)
     root = scratch_path(spark, "warehouse")
     raw_root = f"{root}/raw"
@@ -132,7 +132,7 @@ def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
                                   part.select("ItemId"), "ItemId", f"{root}/_staging/{i + 1}")
             write_watermark(spark, marks, "fct_sales", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
         part.unpersist()
-        store.record(f"batch-{i + 1}", "fct_sales", "silver", 7, started, loaded)
+        store.record(f"batch-{i + 1}", "fct_sales", "silver", table_level("fct_sales"), started, loaded)
     store.flush_log()
     return unstamp(spark.read.parquet(target)).select(*silver.table("fct_sales").columns)
 

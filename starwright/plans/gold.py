@@ -30,6 +30,27 @@ GOLD_PROMO = ("agg_promo_effect_monthly",)
 GOLD_LEVELS = {1: GOLD_DIMENSIONS, 2: GOLD_AGGREGATES, 3: GOLD_PROMO}
 
 
+# Inputs read by each gold table's builder.
+GOLD_DEPENDS_ON: dict[str, tuple[str, ...]] = {
+    "gold_dim_date": ("fct_sales", "fct_inventory_movement", "fct_visit", "fct_prescription", "fct_adverse_event"),
+    "gold_dim_product": ("dim_product", "dim_manufacturer"),
+    "gold_dim_client_account": ("dim_client_account", "dim_chain", "dim_legal_entity", "dim_region", "dim_city"),
+    "gold_dim_doctor": ("dim_doctor", "dim_specialty", "dim_lpu", "dim_region", "dim_city"),
+    "gold_dim_employee": ("dim_employee", "dim_territory"),
+    "gold_dim_warehouse": ("dim_warehouse", "dim_client_account", "dim_region", "dim_city"),
+    "agg_sales_daily": ("fct_sales", "ref_product", "ref_client_account", "ref_employee", "ref_warehouse"),
+    "agg_sales_monthly": ("fct_sales", "ref_product", "ref_client_account", "ref_employee", "ref_warehouse",
+                          "gold_dim_client_account"),
+    "agg_visit_monthly": ("fct_visit", "ref_employee", "ref_product", "ref_doctor", "gold_dim_doctor",
+                          "dim_activity_type"),
+    "agg_prescription_monthly": ("fct_prescription", "ref_product", "ref_doctor", "gold_dim_doctor"),
+    "agg_inventory_monthly": ("fct_inventory_movement", "ref_warehouse", "ref_product", "ref_movement_type"),
+    "agg_adverse_event_monthly": ("fct_adverse_event", "ref_product", "dim_ae_seriousness", "dim_region",
+                                  "dim_ae_outcome"),
+    "agg_promo_effect_monthly": ("agg_visit_monthly", "agg_prescription_monthly", "agg_sales_monthly"),
+}
+
+
 def _lazy(name: str, df: DataFrame) -> DataFrame:
     """Gold tables of a query are plain plans over the stored silver tables."""
     return df
@@ -58,8 +79,22 @@ class Gold:
         self.keep = keep or _lazy
         self._tables: dict[str, DataFrame] = {}
 
+    def silver_inputs(self, name: str) -> set[str]:
+        """Silver tables a gold table reads, directly or through other gold tables."""
+        out: set[str] = set()
+        stack = list(GOLD_DEPENDS_ON.get(name, ()))
+        while stack:
+            n = stack.pop()
+            if n in GOLD_DEPENDS_ON:
+                stack.extend(GOLD_DEPENDS_ON[n])
+            else:
+                out.add(n)
+        return out
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
+            # Build every silver table this gold table needs up front, so independent ones run together.
+            self.silver.prepare(sorted(self.silver_inputs(name)))
             self._tables[name] = self.keep(name, getattr(self, name)())
         return self._tables[name]
 

@@ -11,32 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.lineage import downstream_closure, impact
-from starwright.plans.gold import GOLD_LEVELS
+from starwright.plans.gold import GOLD_DEPENDS_ON, GOLD_LEVELS
 from starwright.plans.silver import FACTS, LOAD_LEVELS, SILVER_DEPENDS_ON
 from starwright.session import local_rows
 from starwright.sources.erp import ERP_TABLES
 
-# Inputs read by each gold table's builder.
-GOLD_DEPENDS_ON: dict[str, tuple[str, ...]] = {
-    "gold_dim_date": ("fct_sales", "fct_inventory_movement", "fct_visit", "fct_prescription", "fct_adverse_event"),
-    "gold_dim_product": ("dim_product", "dim_manufacturer"),
-    "gold_dim_client_account": ("dim_client_account", "dim_chain", "dim_legal_entity", "dim_region", "dim_city"),
-    "gold_dim_doctor": ("dim_doctor", "dim_specialty", "dim_lpu", "dim_region", "dim_city"),
-    "gold_dim_employee": ("dim_employee", "dim_territory"),
-    "gold_dim_warehouse": ("dim_warehouse", "dim_client_account", "dim_region", "dim_city"),
-    "agg_sales_daily": ("fct_sales", "ref_product", "ref_client_account", "ref_employee", "ref_warehouse"),
-    "agg_sales_monthly": ("fct_sales", "ref_product", "ref_client_account", "ref_employee", "ref_warehouse",
-                          "gold_dim_client_account"),
-    "agg_visit_monthly": ("fct_visit", "ref_employee", "ref_product", "ref_doctor", "gold_dim_doctor",
-                          "dim_activity_type"),
-    "agg_prescription_monthly": ("fct_prescription", "ref_product", "ref_doctor", "gold_dim_doctor"),
-    "agg_inventory_monthly": ("fct_inventory_movement", "ref_warehouse", "ref_product", "ref_movement_type"),
-    "agg_adverse_event_monthly": ("fct_adverse_event", "ref_product", "dim_ae_seriousness", "dim_region",
-                                  "dim_ae_outcome"),
-    "agg_promo_effect_monthly": ("agg_visit_monthly", "agg_prescription_monthly", "agg_sales_monthly"),
-}
-
-
 DEPENDS_ON: dict[str, tuple[str, ...]] = {**SILVER_DEPENDS_ON, **GOLD_DEPENDS_ON}
 
 
