@@ -127,3 +127,21 @@ def test_subset_reload_touches_only_downstream_tables(spark, sf0001):
     assert all(r.Status == "Success" for r in log)
     levels = [r.LoadLevel for r in sorted(log, key=lambda r: r.StartedAt)]
     assert levels == sorted(levels)
+
+
+def test_changed_table_copy_then_reload(spark, sf0001):
+    from starwright.plans.loads import WarehouseStore, ingest_and_reload, silver_load
+    from starwright.sources.bronze import ingest_registered, raw_as_source
+
+    root = tempfile.mkdtemp(prefix="copy-reload-")
+    src = SourceTables(spark, sf0001)
+    ingest_registered(src, f"{root}/raw", "run-1", dt.datetime(2026, 1, 1))
+    store = WarehouseStore(spark, f"{root}/wh")
+    silver_load(raw_as_source(spark, f"{root}/raw"), store, "load-1", DEFAULT_LOAD_TS)
+    reloaded = ingest_and_reload(src, f"{root}/raw", store, "employees", "run-2", dt.datetime(2026, 1, 2),
+                                 "load-2", DEFAULT_LOAD_TS + dt.timedelta(days=1))
+    assert set(reloaded) == {"dim_territory", "dim_employee", "ref_employee", "fct_visit", "fct_prescription",
+                             "fct_sales", "fct_inventory_movement"}
+    current = store.current_paths("silver")
+    assert all("/load-2/" in current[n] for n in ("dim_territory", "dim_employee", "ref_employee"))
+    assert "/load-1/" in current["dim_product"]
