@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import byte_bpe, exact_dedup, packing
+from starwright.llm import byte_bpe, exact_dedup, near_dedup, packing
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -40,6 +40,11 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near-duplicates, named by the smallest id in it."""
+    return near_dedup.near_groups(table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4096 tokens."""
     tokens = packing.token_pieces(F.col("text"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
