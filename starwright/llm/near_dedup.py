@@ -15,7 +15,8 @@ component or every node outside has been compared. No bucket is too large and no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SIMILARITY_PERCENT = 75
 #: Two sets with a similarity of 0.75 share one of the bands with a probability of 0.9999.
 ROWS_PER_BAND = 5
 BANDS = 34
+#: A set's profile has a bit for each remainder of its hashes, in so many 64-bit words.
+PROFILE_WORDS = 16
 HASH_FUNCTIONS = BANDS * ROWS_PER_BAND // 2
 
 _BLANK = np.zeros(256, dtype=bool)
@@ -74,7 +77,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
         return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    up, down = _powers(1 << max(20, int(len(raw)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[raw] + np.uint64(1)) * up[: len(raw)], out=sums[1:])
     words = mixed((sums[ends] - sums[starts]) * down[starts])
@@ -117,7 +120,7 @@ def _set_ids(hashes: np.ndarray, starts: np.ndarray) -> list[bytes]:
 
 
 SIGNED = "struct<node: binary, n_shingles: long, bands: array<long>>"
-HASHED = "struct<node: binary, shingles: array<long>>"
+HASHED = "struct<node: binary, shingles: array<long>, profile: array<long>>"
 
 
 def _per_text(text: Column, returns: str, rows_of) -> Column:
@@ -141,7 +144,7 @@ def _per_text(text: Column, returns: str, rows_of) -> Column:
 
 def _arrow(returns: str) -> pa.DataType:
     last = pa.list_(pa.int64())
-    fields = {SIGNED: [("node", pa.binary()), ("n_shingles", pa.int64()), ("bands", last)], HASHED: [("node", pa.binary()), ("shingles", last)]}
+    fields = {SIGNED: [("node", pa.binary()), ("n_shingles", pa.int64()), ("bands", last)], HASHED: [("node", pa.binary()), ("shingles", last), ("profile", last)]}
     return pa.struct(fields[returns])
 
 
@@ -153,7 +156,11 @@ def _signed(hashes: np.ndarray, starts: np.ndarray) -> pa.StructArray:
 
 def _hashed(hashes: np.ndarray, starts: np.ndarray) -> pa.StructArray:
     sets = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64)))
-    return pa.StructArray.from_arrays([pa.array(_set_ids(hashes, starts)), sets], names=["node", "shingles"])
+    bits = np.zeros((len(sets), 64 * PROFILE_WORDS), dtype=bool)
+    bits[np.repeat(np.arange(len(sets)), np.diff(starts)), hashes % np.uint64(64 * PROFILE_WORDS)] = True
+    words = pa.array(np.packbits(bits).view(np.int64))
+    profiles = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * PROFILE_WORDS, pa.int32()), words)
+    return pa.StructArray.from_arrays([pa.array(_set_ids(hashes, starts)), sets, profiles], names=["node", "shingles", "profile"])
 
 
 def merged_labels(edges: DataFrame) -> DataFrame:
@@ -183,19 +190,44 @@ def merged_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def several_labels(members: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one label, with their bucket's best connected node and size."""
+    best = F.max(F.struct("weight", "node", "label")).alias("best")
+    buckets = members.drop("best", "rows").groupBy("band").agg(
+        best, F.count("*").alias("rows"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    return members.drop("best", "rows").join(buckets.where("low <> high").drop("low", "high"), "band")
+
+
+def may_link(size: str, profile: str, other_size: str, other_profile: str) -> Column:
+    """Whether two sets can still be similar enough, judged by their sizes and profiles.
+
+    Each bit that only the first profile has stands for at least one shingle that only this set has.
+    The others are at most what the two share, and sets link when they share s of a + b shingles with
+    100 * s >= percent * (a + b - s).
+    """
+    alone = reduce(add, (
+        F.bit_count(F.col(f"{profile}.w{i}").bitwiseAND(F.bitwise_not(f"{other_profile}.w{i}"))) for i in range(PROFILE_WORDS)
+    ))
+    needed = SIMILARITY_PERCENT * (F.col(size) + F.col(other_size))
+    return (100 + SIMILARITY_PERCENT) * (F.col(size) - alone) >= needed
+
+
+def _words(profile) -> Column:
+    return F.struct(*(profile(i).alias(f"w{i}") for i in range(PROFILE_WORDS))).alias("profile")
+
+
 def connected(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``label``: nodes with the same label are connected by links between similar sets.
 
     ``members`` has the buckets' rows (``band``, ``node``, ``n_shingles``), ``sets`` the nodes' ``shingles``.
     """
     weight = members.groupBy("node").agg(F.count("*").alias("weight"))
-    members = stored(members.join(weight, "node").withColumn("label", F.col("node")), "members")
+    members = stored(members.join(weight, "node").withColumns({"label": F.col("node"), "profile": _words(lambda i: F.lit(0).cast("long"))}), "members")
     labels = stored(members.select("node", "label").distinct(), "labels")
     compared, leaders = None, 0
     while True:
-        best = F.max(F.struct("weight", "node", "label")).alias("best")
-        buckets = members.groupBy("band").agg(best, F.count("*").alias("rows"), F.min("label").alias("low"), F.max("label").alias("high"))
-        rows = stored(members.join(buckets.where("low <> high").drop("low", "high"), "band"), "rows")
+        rows = stored(several_labels(members), "rows")
         if rows.isEmpty():
             return labels
         if leaders:
@@ -204,8 +236,10 @@ def connected(members: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             leads = F.col("node") == F.col("best.node")
         rows = rows.withColumn("leads", leads)
-        leading = rows.where("leads").select("band", F.col("node").alias("leader"), F.col("label").alias("leader_label"), F.col("n_shingles").alias("leader_size"))
-        likely = 100 * F.least("n_shingles", "leader_size") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "leader_size")
+        leading = rows.where("leads").select("band", F.col("node").alias("leader"), F.col("label").alias("leader_label"), F.col("n_shingles").alias("leader_size"), F.col("profile").alias("leader_profile"))
+        likely = may_link("n_shingles", "profile", "leader_size", "leader_profile") & may_link(
+            "leader_size", "leader_profile", "n_shingles", "profile"
+        )
         pairs = (
             rows.join(leading, "band").where((F.col("label") != F.col("leader_label")) & likely)
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -222,13 +256,16 @@ def connected(members: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"),
             "links",
         )
-        members = rows.where(~F.col("leads")).select("band", "node", "n_shingles", "weight", "label")
+        members = rows.where(~F.col("leads")).select("band", "node", "n_shingles", "profile", "weight", "label")
         if not links.isEmpty():
             of = {side: labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")) for side in "ab"}
             merged = merged_labels(links.join(of["a"], "a").join(of["b"], "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
             new_label = F.coalesce("merged", "label").alias("label")
             labels = stored(labels.join(merged, "label", "left").select("node", new_label), "labels")
-            members = members.join(merged, "label", "left").select("band", "node", "n_shingles", "weight", new_label)
+            members = members.join(merged, "label", "left").select("band", "node", "n_shingles", "profile", "weight", new_label)
+        if not leaders:
+            members = several_labels(members)
+            members = members.drop("profile").join(sets.select("node", _words(F.col("profile").getItem)), "node")
         leaders = 16 * leaders or 16
 
 
@@ -248,8 +285,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     sets = (
         docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
         .select(_per_text(F.col("text"), HASHED, _hashed).alias("s")).select("s.*")
-        .join(wanted.select("node"), "node").dropDuplicates(["node"])
     )
+    # Null-safe, so that no filter on the computed node goes below the join that picks the documents.
+    sets = sets.join(wanted.select(F.col("node").alias("wanted")), F.col("node").eqNullSafe(F.col("wanted"))).dropDuplicates(["node"])
     labels = connected(members, stored(sets, "sets"))
     groups = nodes.join(labels, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
     first = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import byte_bpe, exact_dedup, near_dedup, packing
+from starwright.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -56,3 +56,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
     )
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out quarter."""
+    docs, held_out = table(spark, folder, "documents"), language.held_out(F.col("doc_id"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), language.fit_languages(docs, ~held_out)).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of poor writing in every document, and whether it is kept."""
+    judged = quality.judge(table(spark, folder, "documents"))
+    return judged.select(
+        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.lines.n_dup_lines", "m.repeats.n_repeat_words", "base_failed", "kept", "p_poor"
+    )

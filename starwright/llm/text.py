@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 #: Text handed to one round of array work, in bytes. It bounds a task's memory, not its result:
 #: a longer text is a slice of its own.
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 600_000
 
 #: Unicode's White_Space characters.
 WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
