@@ -188,6 +188,12 @@ def _nothing(model: LanguageModel) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(names), pa.array(shares), spans], names=["lang", "score", "spans"]).slice(1)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
+    """``docs`` whose text has a language that ``least_share`` of its letters are in; all columns stay."""
+    found = identify(F.col("text"), model)
+    return docs.withColumn("_found", found).where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share)).drop("_found")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training, by a checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -296,3 +296,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     return signed.join(component, "node", "left").select(
         "doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept")
     )
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; all columns stay as they are.
+
+    Rows that repeat the id of a kept document stay with it, and so do rows without an id where one
+    of their groups has none.
+    """
+    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")

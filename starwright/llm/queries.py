@@ -7,11 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality
+from starwright.llm import (
+    byte_bpe, exact_dedup, html_text, language, license_scan, near_dedup, packing, quality, url_templates,
+)
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+#: Listed domains and paths; each also holds for subdomains, and the longest that fits decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,6 +33,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = table(spark, folder, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by the listed rules or else by its host's path templates."""
+    return url_templates.judge(table(spark, folder, "pages"), URL_RULES)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy of its text that stays: the one with the smallest id."""
     marked = exact_dedup.mark_copies(table(spark, folder, "documents"))
@@ -45,10 +67,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_groups(table(spark, folder, "documents"))
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and its similarity to the usual wording."""
+    notices = F.inline(license_scan.licence_notices(F.col("text")))
+    return table(spark, folder, "documents").select("doc_id", notices)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4096 tokens."""
+    return pack_documents(table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Tokenise ``docs`` and give every piece its place in a sequence of 4096 tokens."""
     tokens = packing.token_pieces(F.col("text"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    pieces = table(spark, folder, "documents").select("doc_id", F.posexplode(tokens).alias("piece", "ids")).select(
+    pieces = docs.select("doc_id", F.posexplode(tokens).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * SEQUENCE_TOKENS).alias("start"),
