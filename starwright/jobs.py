@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from starwright.plans.lineage import closure, table_level, table_registry
 from starwright.plans.loads import (
     WarehouseStore, batch_before, gold_rebuild, load_report, silver_load, subset_reload, unstamp,
 )
-from starwright.plans.silver import DEFAULT_LOAD_TS, Silver
+from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
 from starwright.plans.static import DOMAINS, static_dimension
-from starwright.session import local_rows, scratch_path
+from starwright.session import local_rows, scratch_path, stored, timestamp_literal
 from starwright.sources.bronze import ingest_registered, raw_as_source, read_raw
 from starwright.sources.erp import ERP_TABLES, SOURCE_SCHEMAS, SourceTables, business_key
 
@@ -86,6 +87,32 @@ def silver_subset_reload(spark: SparkSession, source_dir: str, root_table: str =
     return load_report(store.flush_log(), "silver-2")
 
 
+def silver_forced_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An old first load, a daily load, then all facts in full: unknown map keys before and after the last."""
+    src = SourceTables(spark, source_dir)
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    silver_load(batch_before(src, _dt.datetime(2025, 1, 1), ERP_TABLES), store, "first", _dt.datetime(2025, 1, 1))
+    silver_load(src, store, "daily", DEFAULT_LOAD_TS, incremental=True)
+
+    def unknown_keys(count: str) -> DataFrame:
+        parts = []
+        for name, path in store.current_paths("silver").items():
+            if name in FACTS:
+                fact = spark.read.parquet(path)
+                keys = [c for c in fact.columns if c.endswith("MapKey")]
+                sums = fact.agg(F.count(F.lit(1)).alias("RowCnt"), *[F.count_if(F.col(c) == -1).alias(c) for c in keys])
+                rows = F.inline(F.array(*[F.struct(F.lit(c).alias("KeyColumn"), F.col(c).alias(count)) for c in keys]))
+                parts.append(sums.select(F.lit("".join(p.title() for p in name.split("_"))).alias("FactName"), "RowCnt", rows))
+        return reduce(DataFrame.unionByName, parts)
+
+    before = stored(unknown_keys("UnknownBefore").drop("RowCnt"), "unknown-before")
+    silver_load(src, store, "forced", DEFAULT_LOAD_TS, incremental=True, full_facts=True, only=FACTS)
+    store.flush_log()
+    return unknown_keys("UnknownAfter").join(before, ["FactName", "KeyColumn"]).select(
+        "FactName", "KeyColumn", "RowCnt", "UnknownBefore", "UnknownAfter"
+    )
+
+
 def gold_full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver load, then the gold star in three levels with CSV export; returns the gold load log."""
     src = SourceTables(spark, source_dir)
@@ -122,7 +149,7 @@ def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         started = time.time()
         batch = src["sales_orders"]
         if cut is not None:
-            batch = batch.where(F.col("updated_at") < F.lit(cut).cast("timestamp_ntz"))
+            batch = batch.where(F.col("updated_at") < timestamp_literal(cut))
         mark = read_watermark(spark, marks, "fct_sales")
         part = watermark_slice(silver.sales_rows(silver.dedup_sales(batch)), mark).persist()
         top = part.agg(F.max("SrcModifiedAt")).first()[0]
@@ -149,9 +176,9 @@ def adverse_event_group_reload(spark: SparkSession, source_dir: str) -> DataFram
     for i, cut in enumerate(BATCH_CUTOFFS):
         batch = src["adverse_events"]
         if cut is not None:
-            batch = batch.where(F.col("updated_at") < F.lit(cut).cast("timestamp_ntz"))
+            batch = batch.where(F.col("updated_at") < timestamp_literal(cut))
         mark = read_watermark(spark, marks, "fct_adverse_event")
-        new = batch.where(F.col("updated_at") > F.lit(mark).cast("timestamp_ntz"))
+        new = batch.where(F.col("updated_at") > timestamp_literal(mark))
         if new.isEmpty():
             continue
         cases = new.select(trimmed("ae_id").alias("DocumentNumber")).distinct()
@@ -470,7 +497,7 @@ def impact_report(spark: SparkSession, source_dir: str, since: _dt.datetime = _d
     are combined in one plan.
     """
     src = SourceTables(spark, source_dir)
-    cut = F.lit(since).cast("timestamp_ntz")
+    cut = timestamp_literal(since)
     probes = [src[t].where(F.col("updated_at") > cut).select(F.lit(t).alias("ChangedSource")).limit(1)
               for t in ERP_TABLES]
     changed = probes[0]

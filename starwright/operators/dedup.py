@@ -1,19 +1,19 @@
 """Row selection per business key: latest version, first arrival, golden records.
 
-Every operator here is an aggregation, not a window: a ``groupBy`` combines
-map-side, so a business key that holds a large share of all rows is reduced
-to one row per task before the shuffle instead of landing whole in one task.
+A row is picked by its rank within its key, so the scan reads only the columns
+that are used later. Spark limits the ranks within each task before the shuffle,
+so a business key with a large share of all rows arrives as one row per task;
+only where the key's rows are also counted do they all meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PAYLOAD = "__row"
-_ORDER = "__ord"
+_RANK = "__rank"
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -34,15 +34,14 @@ def pick_row(
     Key columns must already hold the values to group by.
     """
     keys = _cols(key)
+    by_order = [F.col(o) if isinstance(o, str) else o for o in order]
+    rows_of_key = Window.partitionBy(*keys)
+    first = F.row_number().over(rows_of_key.orderBy(*[o.desc() if highest else o.asc() for o in by_order]))
     payload = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)]).alias(_ORDER)
-    row = F.struct(*[F.col(c) for c in payload]).alias(_PAYLOAD)
-    agg = (F.max_by if highest else F.min_by)(row, ranked).alias(_PAYLOAD)
-    aggs = [agg] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    out = df.groupBy(*keys).agg(*aggs)
-    extra = [count_as] if count_as else []
-    return out.select(*keys, *[F.col(f"{_PAYLOAD}.{c}").alias(c) for c in payload], *extra)
+    if count_as:
+        df = df.withColumn(count_as, F.count(F.lit(1)).over(rows_of_key))
+        payload.append(count_as)
+    return df.withColumn(_RANK, first).where(F.col(_RANK) == 1).select(*keys, *payload)
 
 
 def latest_version(

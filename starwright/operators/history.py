@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starwright.session import timestamp_literal
+
 from starwright.operators.keys import allocate_keys, row_key
 
 SYSTEM_COLUMNS = ("StartDate", "EndDate", "IsDeleted", "CreatedBy", "ModifiedBy", "CreatedAt", "ModifiedAt")
@@ -65,12 +67,12 @@ def unknown_member(
     cols = [
         F.lit(-1).cast("long").alias("RowKey"),
         F.lit(-1).cast("long").alias(key_col),
-        F.lit(UNKNOWN_START).cast("timestamp_ntz").alias("StartDate"),
+        timestamp_literal(UNKNOWN_START).alias("StartDate"),
         F.lit(None).cast("timestamp_ntz").alias("EndDate"),
         F.lit(False).alias("IsDeleted"),
         F.lit(UNKNOWN_ACTOR).alias("CreatedBy"),
         F.lit(None).cast("string").alias("ModifiedBy"),
-        F.lit(UNKNOWN_START).cast("timestamp_ntz").alias("CreatedAt"),
+        timestamp_literal(UNKNOWN_START).alias("CreatedAt"),
         F.lit(None).cast("timestamp_ntz").alias("ModifiedAt"),
     ]
     for f in snapshot.schema.fields:
@@ -135,12 +137,12 @@ def _sentinel(t: T.DataType) -> Column:
 
 def _system(ts, actor: str, **overrides) -> dict[str, Column]:
     base = {
-        "StartDate": F.lit(ts).cast("timestamp_ntz"),
+        "StartDate": timestamp_literal(ts),
         "EndDate": F.lit(None).cast("timestamp_ntz"),
         "IsDeleted": F.lit(False),
         "CreatedBy": F.lit(actor),
         "ModifiedBy": F.lit(None).cast("string"),
-        "CreatedAt": F.lit(ts).cast("timestamp_ntz"),
+        "CreatedAt": timestamp_literal(ts),
         "ModifiedAt": F.lit(None).cast("timestamp_ntz"),
     }
     base.update(overrides)
@@ -170,7 +172,7 @@ def first_load(
         keyed = snapshot.join(keys.select(nk, key_col), nk, "inner")
     sysc = _system(ts, actor)
     rows = keyed.select(
-        row_key(F.lit(table), F.col(nk), F.lit(ts).cast("timestamp_ntz")).alias("RowKey"),
+        row_key(F.lit(table), F.col(nk), timestamp_literal(ts)).alias("RowKey"),
         F.col(key_col),
         *[v.alias(k) for k, v in sysc.items()],
         F.col(nk),
@@ -225,7 +227,7 @@ def scd2_merge(
     require_same_columns(target, snapshot, key_col, table)
     attrs = attribute_columns(snapshot, nk)
     tracked = list(tracked if tracked is not None else tracked_columns(attrs))
-    t_ts = F.lit(ts).cast("timestamp_ntz")
+    t_ts = timestamp_literal(ts)
 
     layout = target.columns
     unknown_rows = target.where(F.col(key_col) == -1)
@@ -288,7 +290,7 @@ def scd1_merge(
     require_same_columns(target, snapshot, key_col, table)
     attrs = attribute_columns(snapshot, nk)
     tracked = list(tracked if tracked is not None else tracked_columns(attrs))
-    t_ts = F.lit(ts).cast("timestamp_ntz")
+    t_ts = timestamp_literal(ts)
     layout = target.columns
     unknown_rows = target.where(F.col(key_col) == -1)
     rows = target.where(F.col(key_col) != -1)

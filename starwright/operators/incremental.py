@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starwright.session import local_rows
+from starwright.session import local_rows, timestamp_literal
 
 PARTITION_COL = "PeriodMonth"
 START_WATERMARK = _dt.datetime(1900, 1, 1)
@@ -107,4 +107,4 @@ def replace_rows(
 def watermark_slice(rows: DataFrame, watermark: _dt.datetime, col: str = "SrcModifiedAt",
                     look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
     """Rows strictly after the watermark (minus an optional look-back)."""
-    return rows.where(F.col(col) > F.lit(watermark - look_back).cast("timestamp_ntz"))
+    return rows.where(F.col(col) > timestamp_literal(watermark - look_back))

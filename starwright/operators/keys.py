@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 SINGLE_TASK_KEYS = 4_000_000
 # Target bucket size when numbering is split.
 KEYS_PER_BUCKET = 2_000_000
-_MAX_BUCKETS = 4096
 
 
 def _bucket_expr(col: Column, bounds: Sequence[str], lo: int = 0) -> Column:
@@ -52,7 +51,7 @@ def allocate_keys(ids: DataFrame, id_col: str, key_col: str, start: int | Column
     if n <= SINGLE_TASK_KEYS:
         w = Window.orderBy(F.col(id_col))
         return ids.withColumn(key_col, (base + F.row_number().over(w)).cast("long"))
-    buckets = min(_MAX_BUCKETS, math.ceil(n / KEYS_PER_BUCKET))
+    buckets = math.ceil(n / KEYS_PER_BUCKET)
     fraction = min(1.0, 200.0 * buckets / n)
     sample = sorted(r[0] for r in ids.select(id_col).sample(fraction=fraction, seed=7).collect())
     step = max(1, len(sample) // buckets)

@@ -3,7 +3,7 @@
 The closure is computed as a fixpoint of frontier joins: each round joins the
 newest pairs to the edge list and keeps only pairs not seen before, so the
 work per round is bounded by the new pairs, and the loop stops when a round
-adds nothing (or after ``max_iter`` rounds). Intermediate results are
+adds nothing. Intermediate results are
 checkpointed so a long chain does not grow one lineage per round.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starwright.session import cut_lineage
 
 
-def downstream_closure(edges: DataFrame, active: DataFrame | None = None, max_iter: int = 50) -> DataFrame:
+def downstream_closure(edges: DataFrame, active: DataFrame | None = None) -> DataFrame:
     """Every (Root, Dependent) pair with Dependent reachable from Root, plus (x, x) for active tables.
 
     ``edges`` holds (Source, Target) meaning Target reads Source; ``active`` a
@@ -24,7 +24,7 @@ def downstream_closure(edges: DataFrame, active: DataFrame | None = None, max_it
     e = edges.select(F.col("Source").alias("__s"), F.col("Target").alias("__t")).distinct()
     closure = e.select(F.col("__s").alias("Root"), F.col("__t").alias("Dependent"))
     frontier = closure
-    for _ in range(max_iter):
+    while True:
         step = frontier.join(e, frontier["Dependent"] == e["__s"]).select("Root", F.col("__t").alias("Dependent"))
         new = step.distinct().join(closure, ["Root", "Dependent"], "left_anti")
         new = cut_lineage(new)

@@ -14,7 +14,7 @@ from starwright.operators.domain import fold_case_domain
 from starwright.operators.history import (
     as_of_join, collapse_history, require_same_columns, scd1_merge, scd2_merge, version_counts,
 )
-from starwright.session import stored
+from starwright.session import stored, timestamp_literal
 from starwright.sources.erp import SourceTables
 
 PRODUCT_REPLAY_TIMES = (_dt.datetime(2023, 7, 1), _dt.datetime(2024, 7, 1), _dt.datetime(2025, 7, 1),
@@ -28,7 +28,7 @@ PRODUCT_HISTORY_COLUMNS = ("ProductKey", "Id", "StartDate", "EndDate", "IsDelete
 
 def product_snapshot(src: SourceTables, as_of: _dt.datetime) -> DataFrame:
     """Active products as known before ``as_of``: latest row per trimmed id, inactive ones left out."""
-    rows = src["products"].where(F.col("updated_at") < F.lit(as_of).cast("timestamp_ntz"))
+    rows = src["products"].where(F.col("updated_at") < timestamp_literal(as_of))
     latest = latest_version(rows.withColumn("product_id", trimmed("product_id")), "product_id")
     return latest.where(F.coalesce(F.col("is_active"), F.lit(True))).select(
         F.col("product_id").alias("Id"), F.col("brand_name").alias("Name"), F.col("rx_otc").alias("RxOtc"),
@@ -54,7 +54,7 @@ def scd2_history_replay(src: SourceTables, times: Sequence[_dt.datetime] = PRODU
 
 def scd1_lpu_replay(src: SourceTables, times: Sequence[_dt.datetime] = CLINIC_REPLAY_TIMES) -> DataFrame:
     def snap(t: _dt.datetime) -> DataFrame:
-        rows = src["doctors"].where(F.col("created_at") < F.lit(t).cast("timestamp_ntz"))
+        rows = src["doctors"].where(F.col("created_at") < timestamp_literal(t))
         lpu = fold_case_domain(rows, "lpu_name", ["region", "city"])
         return lpu.select("Id", "Name", F.col("region").alias("Region"), F.col("city").alias("City"))
 

@@ -26,7 +26,7 @@ from starwright.operators.keys import row_key
 from starwright.plans.gold import GOLD_LEVELS, Gold
 from starwright.plans.lineage import affected_tables, table_level
 from starwright.plans.silver import FACTS, LOAD_LEVELS, Silver
-from starwright.session import local_rows
+from starwright.session import local_rows, timestamp_literal
 from starwright.sources.bronze import export_csv
 from starwright.sources.erp import SourceTables
 
@@ -81,7 +81,7 @@ class WarehouseStore:
         finished = time.time()
         self.log.append((
             load_id, name, kind, level, _utc(started), _utc(finished), round(finished - started, 3), rows,
-            "Failed" if error else "Success", (error or None) and error[:8000],
+            "Failed" if error else "Success", error or None,
         ))
 
     def flush_log(self) -> DataFrame:
@@ -106,11 +106,15 @@ def _write_counted(df: DataFrame, path: str, partition_by: str | None = None) ->
     return int(obs.get["rows"])
 
 
+#: Facts whose rows depend on one another: a change to one reloads all rows with its value here.
+RELOADED_TOGETHER = {"fct_adverse_event": "DocumentNumber"}
+
+
 def stamp_fact(name: str, df: DataFrame, load_id: str, ts: _dt.datetime) -> DataFrame:
     """Row key, load id and load time on every fact row, plus the month partition column."""
     return df.select(
         row_key(F.lit(name), F.col("ItemId")).alias("RowKey"),
-        F.lit(load_id).alias("CreatedBy"), F.lit(ts).cast("timestamp_ntz").alias("CreatedAt"),
+        F.lit(load_id).alias("CreatedBy"), timestamp_literal(ts).alias("CreatedAt"),
         "*", month_partition(FACT_TIME[name]).alias("PeriodMonth"),
     )
 
@@ -126,12 +130,14 @@ def silver_load(
     ts: _dt.datetime,
     incremental: bool = False,
     only: Iterable[str] | None = None,
+    full_facts: bool = False,
 ) -> Silver:
     """Build silver tables level by level into ``store``.
 
     Dimensions and maps are merged from full snapshots into their previous
     versions (first load when there is none). Facts are replaced in full, or
-    with ``incremental`` loaded past their watermark. ``only`` limits the load
+    with ``incremental`` loaded past their watermark; ``full_facts`` ignores the
+    watermarks, so that rows loaded before their customer or doctor find it. ``only`` limits the load
     to some tables (the others are read from their current versions).
     """
     spark = src.spark
@@ -146,7 +152,7 @@ def silver_load(
         started = time.time()
         try:
             if name in FACTS:
-                in_place = incremental and name in current
+                in_place = incremental and not full_facts and name in current
                 rows = _load_fact(store, name, df, load_id, ts, in_place, current)
                 path = current[name] if in_place else store.folder("silver", load_id, name)
                 out = unstamp(spark.read.parquet(path))
@@ -183,13 +189,15 @@ def _load_fact(store: WarehouseStore, name: str, rows: DataFrame, load_id: str,
         return n
     target = current[name]
     mark = read_watermark(spark, wm_root, name)
-    part = watermark_slice(rows, mark).persist()
+    key = RELOADED_TOGETHER.get(name, "ItemId")
+    changed = watermark_slice(rows, mark)
+    part = (changed if key == "ItemId" else rows.join(changed.select(key).distinct(), key, "left_semi").select(*rows.columns)).persist()
     top = part.agg(F.max("SrcModifiedAt")).first()[0]
     if top is None:
         part.unpersist()
         return 0
     staging = store.folder("_staging", load_id, name)
-    n = replace_rows(target, stamp_fact(name, part, load_id, ts), part.select("ItemId"), "ItemId", staging)
+    n = replace_rows(target, stamp_fact(name, part, load_id, ts), part.select(key), key, staging)
     write_watermark(spark, wm_root, name, top, load_id, ts)
     part.unpersist()
     return n
@@ -204,7 +212,7 @@ def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.da
     def keep(name: str, df: DataFrame) -> DataFrame:
         started = time.time()
         path = store.folder("gold", load_id, name)
-        stamped = df.select(F.lit(load_id).alias("CreatedBy"), F.lit(ts).cast("timestamp_ntz").alias("CreatedAt"), "*")
+        stamped = df.select(F.lit(load_id).alias("CreatedBy"), timestamp_literal(ts).alias("CreatedAt"), "*")
         rows = _write_counted(stamped, path)
         written[name] = path
         store.record(load_id, name, "gold", level_of_gold(name), started, rows)
@@ -258,5 +266,5 @@ def load_report(log: DataFrame, load_id: str | None = None, object_name: str | N
 
 def batch_before(src: SourceTables, cutoff: _dt.datetime, tables: Iterable[str]) -> SourceTables:
     """The given tables as of a cut-off: rows with ``updated_at`` before it."""
-    return src.replace(**{t: src[t].where(F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")) for t in tables})
+    return src.replace(**{t: src[t].where(F.col("updated_at") < timestamp_literal(cutoff)) for t in tables})
 

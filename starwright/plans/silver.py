@@ -236,8 +236,11 @@ class Silver:
         return self.current(name).select(key, *snap_cols)
 
     def lookup(self, name: str, id_col: str = "Id") -> DataFrame:
-        """(Id, key) of current rows, the unknown member included."""
-        return self.current(name).select(id_col, TABLE_KEYS[name])
+        """(Id, key) of current rows, without the unknown member.
+
+        An absent code resolves to the unknown member's key anyway, and its id could also be a source value.
+        """
+        return self.current(name).where(F.col(TABLE_KEYS[name]) != -1).select(id_col, TABLE_KEYS[name])
 
     def snapshot(self, name: str) -> DataFrame:
         return getattr(self, f"snap_{name}")()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def timestamp_literal(value: _dt.datetime | None) -> Column:
+    """A naive date and time as ``timestamp_ntz``, the same in every session and Python time zone."""
+    return F.lit(value.isoformat(" ") if value is not None else None).cast("timestamp_ntz")
+
+
+def _literal(value, kind: T.DataType) -> Column:
+    return timestamp_literal(value) if isinstance(kind, T.TimestampNTZType) else F.lit(value).cast(kind)
+
+
 def local_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
     """A small literal relation built on the JVM side (no Python worker round trip).
 
@@ -51,7 +61,7 @@ def local_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructTyp
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
     values = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+        F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*values)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.erp import ERP_TABLES, SourceTables
-from starwright.session import local_rows
+from starwright.session import local_rows, timestamp_literal
 
 LINEAGE_COLUMNS = ("TechExecutorRunID", "TechProcessorRunID", "TechProcessingDateTime", "TechBusinessDateTime")
 LOCAL_ZONE = "Europe/Kyiv"
@@ -24,7 +24,7 @@ LOCAL_ZONE = "Europe/Kyiv"
 
 def kyiv_wall_time(instant_utc: _dt.datetime) -> F.Column:
     """A UTC instant as Kyiv wall-clock time, truncated to whole seconds."""
-    utc = F.lit(instant_utc).cast("timestamp_ntz")
+    utc = timestamp_literal(instant_utc)
     return F.date_trunc("second", F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)).cast("timestamp_ntz")
 
 
@@ -42,7 +42,7 @@ def bronze_ingest(
     elif isinstance(business_ts, F.Column):
         business = business_ts
     else:
-        business = F.lit(business_ts).cast("timestamp_ntz")
+        business = timestamp_literal(business_ts)
     return df.select(
         F.lit(executor_run_id if executor_run_id is not None else run_id).alias("TechExecutorRunID"),
         F.lit(run_id).alias("TechProcessorRunID"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starwright import jobs
 from starwright.jobs import Warehouse
 
 
@@ -15,7 +16,7 @@ def test_sales_fact_plan(spark, sf0001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan
     assert "SortMergeJoin" not in plan  # dimension and map lookups are broadcast
-    assert plan.count("Exchange hashpartitioning") == 1  # the dedup aggregation only
+    assert plan.count("Exchange hashpartitioning") == 1  # the dedup only
 
 
 def test_gold_aggregate_plans(spark, sf0001):
@@ -23,3 +24,9 @@ def test_gold_aggregate_plans(spark, sf0001):
     for name in ("agg_sales_daily", "agg_sales_monthly", "agg_visit_monthly", "agg_promo_effect_monthly"):
         plan = _plan(gold.table(name))
         assert "CartesianProduct" not in plan and "EvalPython" not in plan, name
+
+
+def test_deduplicated_scans_read_only_the_columns_used(spark, sf0001):
+    scan = _plan(jobs.visit_mix(spark, sf0001)).split("doctor_visits")[-1]
+    assert "activity_type" in scan and "notes" not in scan
+    assert "address" not in _plan(jobs.sales_by_month_brand(spark, sf0001))
