@@ -8,6 +8,9 @@ size. Every piece then takes the slot planned for its rank among the pieces of i
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +25,12 @@ from starwright.llm.text import text_slices
 from starwright.session import stored
 
 #: Words whose ids a worker remembers; when full, it starts over.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+
+# The tokenizer ignores letter case and never joins a word with the mark that ends it, so one word
+# needs no more than one entry for its spellings.
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_CLOSED = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 
 #: Pieces of one length are ranked in cells of about so many rows, so that a frequent length is split.
 ROWS_PER_CELL = 1_000
@@ -32,13 +40,15 @@ class WordEncoder:
     """Token ids of whole texts by a tokenizer that drops white space, so that each word stands alone."""
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.packed: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        words = text.encode("utf-8", "surrogatepass").split()  # of bytes: at ASCII white space only
+        lower = text.encode("utf-8", "surrogatepass").translate(_LOWER)
+        words = _CLOSED.sub(rb" \1", lower).split()  # of bytes: at ASCII white space only
         packed = list(map(self.packed.get, words))
         if None in packed:
             new = list({w for w, ids in zip(words, packed) if ids is None})
@@ -46,7 +56,7 @@ class WordEncoder:
                 self.packed.clear()
                 new = list(set(words))
             encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.packed.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, encoded))
+            self.packed.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
             packed = list(map(self.packed.__getitem__, words))
         return b"".join(packed)
 

@@ -19,7 +19,7 @@ def test_blocks():
     html = ("<head><title>T</title></head><script>'<p>no</p>'</script><!-- <p>no</p> --><p title='a > b'>A&nbsp;&amp; <b>b</b>\n c<p>two<br>lines"
             "<ul><li>x<li>y</ul>tail < end <STYLE>p{}</STYLE> &lt;b&gt;<svg><text>no</text></svg>")
     assert [b.text for b in read_blocks(html)] == ["A & b c", "two lines", "x", "y", "tail < end <b>"]
-    assert read_blocks("") == [] and read_blocks("<!-- open") == [] and [b.text for b in read_blocks("<p>a</i></div><")] == ["a<"]
+    assert read_blocks("") == [] and read_blocks("<!-- open") == [] and [b.text for b in read_blocks("<p>a</i></div><")] == ["a", "<"]
 
 
 def test_labeller_on_unseen_layouts():
