@@ -72,6 +72,11 @@ class TokenTree:
 
     def edit(self, start: int, removed: int, inserted: str) -> None:
         """Replace ``removed`` characters from ``start`` on; what lies beyond the text is ignored."""
+        first, last, text = self.spliced(start, removed, inserted)
+        self.replace(first, last, text, len(self.encoder.encode([text])[0]))
+
+    def spliced(self, start: int, removed: int, inserted: str) -> tuple[int, int, str]:
+        """The first and last segment that an edit changes, and the text that takes their place."""
         length = int(self.sums[1, 0])
         start = min(max(start, 0), length)
         stop = min(start + max(removed, 0), length)
@@ -83,8 +88,12 @@ class TokenTree:
             first, text = left, self.segments[left] + text
         while (right := self._beside(last, 1)) is not None and not _CUT.fullmatch(text[-1:] + self.segments[right][:1]):
             last, text = right, text + self.segments[right]
+        return first, last, text
+
+    def replace(self, first: int, last: int, text: str, tokens: int) -> None:
+        """Put a text and its number of tokens in the place of some segments."""
         self.encoded_chars += len(text)
-        self._set(first, text, len(self.encoder.encode([text])[0]))
+        self._set(first, text, tokens)
         for leaf in range(first + 1, last + 1):
             if self.segments[leaf]:
                 self._set(leaf, "", 0)
@@ -100,6 +109,23 @@ def token_trees(texts: list[str], encoder: PieceEncoder) -> Iterator[TokenTree]:
         at += len(segments)
 
 
+def edit_all(trees: list[TokenTree], edits: list[list[dict]], encoder: PieceEncoder) -> list[list[int]]:
+    """Apply each document's edits in order; returns its tokens after each.
+
+    Documents take turns: what their first edits changed is encoded in one go, then the second edits, and so on.
+    """
+    after: list[list[int]] = [[] for _ in trees]
+    for turn in range(max(map(len, edits), default=0)):
+        edited = [i for i, own in enumerate(edits) if turn < len(own)]
+        changes = [edits[i][turn] for i in edited]
+        spliced = [trees[i].spliced(c["start"] or 0, c["removed"] or 0, c["inserted"] or "") for i, c in zip(edited, changes)]
+        tokens = np.diff(encoder.encode([text for _, _, text in spliced])[1]).tolist()
+        for i, (first, last, text), count in zip(edited, spliced, tokens):
+            trees[i].replace(first, last, text, count)
+            after[i].append(trees[i].tokens)
+    return after
+
+
 COUNTS = pa.struct([("n_tokens", pa.int64()), ("after_edits", pa.list_(pa.int64())), ("encoded_chars", pa.int64())])
 
 
@@ -115,14 +141,13 @@ def edited_token_counts(text: Column, edits: Column, rank_file: str) -> Column:
     def counts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = piece_encoder(rank_file)
         for texts, edits in batches:
-            rows, changes = [], iter(edits)
+            rows = []
             for part in text_slices(texts):
-                for tree in token_trees(part, encoder):
-                    before, after = tree.tokens, []
-                    for change in next(changes).as_py() or []:
-                        tree.edit(change["start"] or 0, change["removed"] or 0, change["inserted"] or "")
-                        after.append(tree.tokens)
-                    rows.append({"n_tokens": before, "after_edits": after, "encoded_chars": tree.encoded_chars})
+                trees = list(token_trees(part, encoder))
+                before = [tree.tokens for tree in trees]
+                changes = [own or [] for own in edits.slice(len(rows), len(trees)).to_pylist()]
+                after = edit_all(trees, changes, encoder)
+                rows += [{"n_tokens": n, "after_edits": a, "encoded_chars": tree.encoded_chars} for n, a, tree in zip(before, after, trees)]
             yield pa.array(rows, COUNTS)
 
     return counts(text, edits)
