@@ -1,70 +1,34 @@
 """Durable keys, row keys and key lookups.
 
 Durable keys are dense integers handed out in ascending order of the natural
-key. Numbering a large set in one global order would run in a single task, so
-beyond a size limit the ids are cut into ordered buckets at sampled
-boundaries, numbered inside each bucket and shifted by the sizes of the
-buckets before them. The bucket of an id is a pure function of its value, so a
-recomputed partition gets exactly the same keys.
+key. The ids are dealt into ordered ranges and stored, numbered within each
+range and shifted by the sizes of the ranges before it, so no task sees them all
+and a recomputed task finds the same ranges.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many new ids are numbered in one ordered task.
-SINGLE_TASK_KEYS = 4_000_000
-# Target bucket size when numbering is split.
-KEYS_PER_BUCKET = 2_000_000
-
+from starwright.session import stored
 
-def _bucket_expr(col: Column, bounds: Sequence[str], lo: int = 0) -> Column:
-    """Balanced comparison tree: index of the first bound greater than the value."""
-    if not bounds:
-        return F.lit(lo)
-    mid = len(bounds) // 2
-    return F.when(
-        col < F.lit(bounds[mid]),
-        _bucket_expr(col, bounds[:mid], lo),
-    ).otherwise(_bucket_expr(col, bounds[mid + 1:], lo + mid + 1))
 
-
-def allocate_keys(ids: DataFrame, id_col: str, key_col: str, start: int | Column = 0,
-                  size_bound: int | None = None) -> DataFrame:
+def allocate_keys(ids: DataFrame, id_col: str, key_col: str, start: int = 0) -> DataFrame:
     """Number distinct ids ``start + 1 .. start + n`` in ascending binary order of ``id_col``.
 
-    ``ids`` must hold each id once. ``start`` is usually the largest key issued so
-    far (0 for an empty table). ``size_bound``, when given, is a proven upper
-    bound on the number of ids (for example the row count of the source they
-    come from); at or below the single-task limit it spares counting them.
+    ``ids`` must hold each id once; its other columns are kept. ``start`` is usually the largest key
+    issued so far (0 for an empty table).
     """
-    base = F.lit(start) if not isinstance(start, Column) else start
-    if size_bound is not None and size_bound <= SINGLE_TASK_KEYS:
-        return ids.withColumn(key_col, (base + F.row_number().over(Window.orderBy(F.col(id_col)))).cast("long"))
-    n = ids.count()
-    if n == 0:
-        return ids.withColumn(key_col, F.lit(None).cast("long")).limit(0)
-    if n <= SINGLE_TASK_KEYS:
-        w = Window.orderBy(F.col(id_col))
-        return ids.withColumn(key_col, (base + F.row_number().over(w)).cast("long"))
-    buckets = math.ceil(n / KEYS_PER_BUCKET)
-    fraction = min(1.0, 200.0 * buckets / n)
-    sample = sorted(r[0] for r in ids.select(id_col).sample(fraction=fraction, seed=7).collect())
-    step = max(1, len(sample) // buckets)
-    bounds = sorted(set(sample[step::step]))
-    keyed = ids.withColumn("__b", _bucket_expr(F.col(id_col), bounds))
-    sizes = dict(keyed.groupBy("__b").count().collect())
-    offsets, acc = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(acc)
-        acc += sizes.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__b") + 1)
-    w = Window.partitionBy("__b").orderBy(F.col(id_col))
-    return keyed.withColumn(key_col, (base + offset + F.row_number().over(w)).cast("long")).drop("__b")
+    ranges = stored(ids.select(id_col).repartitionByRange(id_col).withColumn("__range", F.spark_partition_id()), "ids")
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so neither the ordered window nor the broadcast grows with the ids.
+    sizes = ranges.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    rank = F.row_number().over(Window.partitionBy("__range").orderBy(id_col))
+    keys = ranges.withColumn("__rank", rank).join(F.broadcast(sizes), "__range").select(
+        id_col, (F.lit(start) + F.col("__before") + F.col("__rank")).cast("long").alias(key_col)
+    )
+    return ids.join(keys, id_col).select(*ids.columns, key_col)
 
 
 def row_key(*cols: str | Column) -> Column:

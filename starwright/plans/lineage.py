@@ -29,6 +29,11 @@ def table_level(name: str) -> int:
     return 0
 
 
+def dependency_level(name: str) -> int:
+    """How many silver tables in a row lead to this one, itself included."""
+    return 1 + max((dependency_level(n) for n in SILVER_DEPENDS_ON[name] if n in SILVER_DEPENDS_ON), default=0)
+
+
 def edges(spark: SparkSession) -> DataFrame:
     rows = [(src, dst) for dst, srcs in DEPENDS_ON.items() for src in srcs]
     return local_rows(spark, rows, "Source string, Target string")

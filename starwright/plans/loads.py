@@ -12,13 +12,15 @@ incrementally with keyed partition rewrites (see
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import time
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.text import trimmed
 from starwright.operators.incremental import (
     month_partition, read_table, read_watermark, replace_rows, watermark_slice, write_watermark,
 )
@@ -26,9 +28,10 @@ from starwright.operators.keys import row_key
 from starwright.plans.gold import GOLD_LEVELS, Gold
 from starwright.plans.lineage import affected_tables, table_level
 from starwright.plans.silver import FACTS, LOAD_LEVELS, Silver
+from starwright.plans.static import DOMAINS, calendar, static_dimension
 from starwright.session import local_rows, timestamp_literal
 from starwright.sources.bronze import export_csv
-from starwright.sources.erp import SourceTables
+from starwright.sources.erp import SourceTables, business_key
 
 LOG_SCHEMA = ("LoadId string, ObjectName string, ObjectType string, LoadLevel int, StartedAt timestamp_ntz, "
               "FinishedAt timestamp_ntz, Seconds double, TableRows long, Status string, ErrorMessage string")
@@ -48,6 +51,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log: list[tuple] = []
+        self._log_lock = threading.Lock()
 
     def folder(self, layer: str, load_id: str, name: str) -> str:
         return f"{self.root}/{layer}/{load_id}/{name}"
@@ -79,16 +83,17 @@ class WarehouseStore:
     def record(self, load_id: str, name: str, kind: str, level: int, started: float, rows: int | None,
                error: str | None = None) -> None:
         finished = time.time()
-        self.log.append((
-            load_id, name, kind, level, _utc(started), _utc(finished), round(finished - started, 3), rows,
-            "Failed" if error else "Success", error or None,
-        ))
+        row = (load_id, name, kind, level, _utc(started), _utc(finished), round(finished - started, 3), rows,
+               "Failed" if error else "Success", error or None)
+        with self._log_lock:
+            self.log.append(row)
 
     def flush_log(self) -> DataFrame:
         """Append the collected log rows to the load log table and return them."""
-        df = local_rows(self.spark, self.log, LOG_SCHEMA)
+        with self._log_lock:
+            rows, self.log = self.log, []
+        df = local_rows(self.spark, rows, LOG_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_control/load_log")
-        self.log = []
         return self.spark.read.parquet(f"{self.root}/_control/load_log")
 
     def watermark_root(self) -> str:
@@ -101,11 +106,16 @@ def _write_counted(df: DataFrame, path: str, partition_by: str | None = None) ->
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # Few files for each month, and several tasks for a month with many rows.
+        writer = observed.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
 
 
+#: The source table of each fact.
+FACT_SOURCES = {"fct_sales": "sales_orders", "fct_inventory_movement": "inventory_movements", "fct_visit": "doctor_visits",
+                "fct_prescription": "prescriptions", "fct_adverse_event": "adverse_events"}
+
 #: Facts whose rows depend on one another: a change to one reloads all rows with its value here.
 RELOADED_TOGETHER = {"fct_adverse_event": "DocumentNumber"}
 
@@ -123,6 +133,23 @@ def unstamp(df: DataFrame) -> DataFrame:
     return df.drop("RowKey", "CreatedBy", "CreatedAt", "PeriodMonth")
 
 
+def display_name(name: Column) -> Column:
+    """A table's name as reports show it: ``DimCity`` for ``dim_city`` and ``DimDate`` for ``gold_dim_date``."""
+    words = F.translate(F.regexp_replace(name, "^gold_", ""), "_", " ")
+    return F.replace(F.initcap(words), F.lit(" "), F.lit(""))
+
+
+def rows_of_changed_keys(rows: DataFrame, key: str, mark: _dt.datetime) -> DataFrame:
+    """All rows of the business keys that have a row updated after ``mark``."""
+    changed = rows.where(F.col("updated_at") > timestamp_literal(mark)).select(trimmed(key).alias("__key")).distinct()
+    return rows.join(changed, trimmed(key) == F.col("__key"), "left_semi")
+
+
+def fixed_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
+    """The dimensions that no source table feeds: managed vocabularies and the day calendar."""
+    return {f"dim_{domain}": static_dimension(spark, domain) for domain in DOMAINS} | {"dim_date": calendar(spark)}
+
+
 def silver_load(
     src: SourceTables,
     store: WarehouseStore,
@@ -144,11 +171,15 @@ def silver_load(
     current = store.current_paths("silver")
     previous = {n: spark.read.parquet(p) for n, p in current.items() if n not in FACTS}
     chosen = set(only) if only is not None else None
+    untouched = {} if chosen is None else {n: t for n, t in stored_tables(store).items() if n not in chosen}
+    facts_from = src
+    if incremental and not full_facts:
+        marks = {t: read_watermark(spark, store.watermark_root(), n) for n, t in FACT_SOURCES.items()
+                 if n in current and n not in untouched}
+        facts_from = src.replace(**{t: rows_of_changed_keys(src[t], business_key(t), m) for t, m in marks.items()})
     written: dict[str, str] = {}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        if chosen is not None and name not in chosen and name in current:
-            return spark.read.parquet(current[name])
         started = time.time()
         try:
             if name in FACTS:
@@ -163,20 +194,32 @@ def silver_load(
                 rows = _write_counted(df, path)
                 out = spark.read.parquet(path)
         except Exception as exc:
-            store.record(load_id, name, "silver", table_level(name), started, None, str(exc))
-            store.flush_log()
+            store.record(load_id, name, "silver", table_level(name), started, None, str(exc) or repr(exc))
             raise
         written[name] = path
         store.record(load_id, name, "silver", table_level(name), started, rows)
         return out
 
-    silver = Silver(src, ts, load_id, previous=previous, keep=keep)
+    silver = Silver(src, ts, load_id, previous=previous, keep=keep, built=untouched, fact_src=facts_from)
     names = [n for level in sorted(LOAD_LEVELS) for n in LOAD_LEVELS[level] if chosen is None or n in chosen]
-    silver.prepare(names, include_facts=True)
+    try:
+        if chosen is None:
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                list(pool.map(lambda fixed: keep(*fixed), fixed_dimensions(spark).items()))
+        silver.prepare(names, include_facts=True)
+    except Exception:
+        store.flush_log()
+        raise
     store.commit("silver", load_id, written, store.next_seq())
     return silver
 
 
+def stored_tables(store: WarehouseStore) -> dict[str, DataFrame]:
+    """The silver tables as last loaded, facts without their load columns."""
+    read = {n: store.spark.read.parquet(p) for n, p in store.current_paths("silver").items()}
+    return {n: unstamp(t) if n in FACTS else t for n, t in read.items()}
+
+
 def _load_fact(store: WarehouseStore, name: str, rows: DataFrame, load_id: str, ts: _dt.datetime,
                incremental: bool, current: dict[str, str]) -> int:
     spark = rows.sparkSession
@@ -205,7 +248,10 @@ def _load_fact(store: WarehouseStore, name: str, rows: DataFrame, load_id: str,
 
 def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.datetime,
                  csv_root: str | None = None) -> Gold:
-    """Rebuild every gold table in full, level by level, stamping load id and time; optional CSV export."""
+    """Rebuild every gold table in full, level by level, stamping load id and time; optional CSV export.
+
+    A failed table is logged, its level is finished and its error raised; the tables built earlier stay current.
+    """
     spark = silver.spark
     written: dict[str, str] = {}
 
@@ -222,10 +268,23 @@ def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.da
         return out
 
     gold = Gold(silver, keep)
+
+    def build(name: str) -> Exception | None:
+        started = time.time()
+        try:
+            gold.table(name)
+        except Exception as exc:
+            store.record(load_id, name, "gold", level_of_gold(name), started, None, str(exc) or repr(exc))
+            return exc
+        return None
+
     for level in sorted(GOLD_LEVELS):
         # Tables of one gold level read only lower levels, so their writes run concurrently.
         with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(gold.table, GOLD_LEVELS[level]))
+            errors = [e for e in pool.map(build, GOLD_LEVELS[level]) if e is not None]
+        if errors:
+            store.flush_log()
+            raise errors[0]
     store.commit("gold", load_id, written, store.next_seq())
     return gold
 

@@ -31,7 +31,7 @@ from starwright.operators.history import current_rows, plan_keys, scd1_merge, sc
 from starwright.operators.keys import attach_source_system, resolve_key
 from starwright.plans.static import MOVEMENT_SYNONYMS, static_dimension
 from starwright.session import stored
-from starwright.sources.erp import ERP_TABLES, SourceTables
+from starwright.sources.erp import SourceTables
 
 DEFAULT_LOAD_TS = _dt.datetime(2026, 1, 1)
 
@@ -143,6 +143,8 @@ class Silver:
 
     ``previous`` holds the historised tables of an earlier load, keyed by table
     name; a table without a previous version is a first load (keys 1..n).
+    ``built`` holds tables to use as they are. Facts read their rows from
+    ``fact_src``, which may hold only what a load has to look at.
     """
 
     def __init__(
@@ -153,15 +155,18 @@ class Silver:
         previous: dict[str, DataFrame] | None = None,
         keep: Callable[[str, DataFrame], DataFrame] | None = None,
         period: tuple[_dt.date, _dt.date] = (Q.PERIOD_START, Q.PERIOD_END),
+        built: dict[str, DataFrame] | None = None,
+        fact_src: SourceTables | None = None,
     ):
         self.src = src
+        self.fact_src = fact_src or src
         self.spark = src.spark
         self.ts = load_ts
         self.actor = actor
         self.previous = dict(previous or {})
         self.keep = keep or _materialise
         self.period = period
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(built or {})
         self._static: dict[str, DataFrame] = {}
         self._keys: dict[str, DataFrame] = {}
         self._key_locks: dict[str, threading.Lock] = {}
@@ -224,6 +229,10 @@ class Silver:
             self._tables[name] = self.keep(name, df)
         return self._tables[name]
 
+    def built(self) -> dict[str, DataFrame]:
+        """The tables built so far."""
+        return dict(self._tables)
+
     def current(self, name: str) -> DataFrame:
         return current_rows(self.table(name))
 
@@ -256,7 +265,7 @@ class Silver:
             return scd2_merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown,
                               keys=self.member_keys(name))
         merge = scd1_merge if name in TYPE1_TABLES else scd2_merge
-        return merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown, size_bound=self.id_bound(name))
+        return merge(prev, snap, key, self.ts, self.actor, name, unknown=unknown)
 
     def member_ids(self, name: str) -> DataFrame:
         """Natural keys (``Id``) of a dimension's members, straight from the source tables."""
@@ -282,15 +291,10 @@ class Silver:
             lock = self._key_locks.setdefault(name, threading.Lock())
         with lock:
             if name not in self._keys:
-                planned = plan_keys(self.previous.get(name), self.member_ids(name), TABLE_KEYS[name],
-                                    size_bound=self.id_bound(name))
+                planned = plan_keys(self.previous.get(name), self.member_ids(name), TABLE_KEYS[name])
                 self._keys[name] = stored(planned, f"silver-{name}-keys")
             return self._keys[name]
 
-    def id_bound(self, name: str) -> int:
-        """Upper bound on a table's ids: the rows of the source tables its ids come from."""
-        return sum(self.src.row_count(t) for t in SILVER_DEPENDS_ON[name] if t in ERP_TABLES)
-
     # -------------------------------------------------------- source helpers
     def _latest(self, table: str, key: str) -> DataFrame:
         """Current row per trimmed business key (latest updated_at, ties highest row_id)."""
@@ -396,7 +400,7 @@ class Silver:
                         "TerritoryKey")
         if keys is None:
             keys = plan_keys(self.previous.get("dim_employee"), e.select(F.col("employee_id").alias("Id")),
-                             "EmployeeKey", size_bound=self.id_bound("dim_employee"))
+                             "EmployeeKey")
         current_ids = keys.join(e.select(F.col("employee_id").alias("Id")), "Id", "left_semi")
         e = resolve_key(e, current_ids, trimmed("manager_id"), "Id", "EmployeeKey", "ManagerKey")
         return e.select(
@@ -575,10 +579,10 @@ class Silver:
         return dedup_first(sales.withColumn("ItemId", trimmed("order_line_id")), "ItemId")
 
     def fct_sales(self) -> DataFrame:
-        return self.sales_rows(self.dedup_sales(self.src["sales_orders"]))
+        return self.sales_rows(self.dedup_sales(self.fact_src["sales_orders"]))
 
     def fct_inventory_movement(self) -> DataFrame:
-        m = dedup_first(self.src["inventory_movements"].withColumn("ItemId", trimmed("movement_id")), "ItemId")
+        m = dedup_first(self.fact_src["inventory_movements"].withColumn("ItemId", trimmed("movement_id")), "ItemId")
         m = self._map(m, "ref_warehouse", "warehouse_id", "WarehouseMapKey")
         m = self._map(m, "ref_product", "product_id", "ProductMapKey")
         m = self._map(m, "ref_employee", "employee_id", "EmployeeMapKey")
@@ -603,7 +607,7 @@ class Silver:
         )
 
     def fct_visit(self) -> DataFrame:
-        v = dedup_first(self.src["doctor_visits"].withColumn("ItemId", trimmed("visit_id")), "ItemId")
+        v = dedup_first(self.fact_src["doctor_visits"].withColumn("ItemId", trimmed("visit_id")), "ItemId")
         v = self._map(v, "ref_doctor", "doctor_id", "DoctorMapKey")
         v = self._map(v, "ref_employee", "employee_id", "EmployeeMapKey")
         v = self._map(v, "ref_product", "product_id", "ProductMapKey")
@@ -622,7 +626,7 @@ class Silver:
         )
 
     def fct_prescription(self) -> DataFrame:
-        p = dedup_first(self.src["prescriptions"].withColumn("ItemId", trimmed("prescription_id")), "ItemId")
+        p = dedup_first(self.fact_src["prescriptions"].withColumn("ItemId", trimmed("prescription_id")), "ItemId")
         p = self._map(p, "ref_doctor", "doctor_id", "DoctorMapKey")
         p = self._map(p, "ref_product", "product_id", "ProductMapKey")
         p = self._map(p, "ref_employee", "entered_by_employee_id", "EmployeeMapKey")
@@ -662,4 +666,4 @@ class Silver:
         )
 
     def fct_adverse_event(self) -> DataFrame:
-        return self.adverse_event_rows(self.src["adverse_events"])
+        return self.adverse_event_rows(self.fact_src["adverse_events"])

@@ -8,11 +8,11 @@ instead of silently changing types downstream.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starwright.operators.history import SchemaMismatch
+
 _S = T.StringType()
 _TS = T.TimestampNTZType()
 _MONEY = T.DecimalType(18, 4)
@@ -78,6 +78,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("target_month", T.DateType()), ("employee_id", _S), ("doctor_id", _S), ("planned_visits", T.IntegerType()),
     ),
 }
+# The customer table's next full extract.
+SOURCE_SCHEMAS["customers_next"] = SOURCE_SCHEMAS["customers"]
 
 # The ten tables copied into the raw layer and loaded into silver.
 ERP_TABLES: tuple[str, ...] = (
@@ -92,8 +94,16 @@ def business_key(table: str) -> str:
 
 
 def read_source(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Read one source table (``<base_dir>/<table>.parquet``) with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
+    """Read one source table (``<base_dir>/<table>.parquet``) with its declared schema.
+
+    Columns that the files lack would read as NULL and pass for changed values, so they are an error.
+    """
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    have = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in SOURCE_SCHEMAS[table].fieldNames() if c not in have]
+    if missing:
+        raise SchemaMismatch(f"source table {table} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
 
 
 class SourceTables:
@@ -103,28 +113,12 @@ class SourceTables:
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._counts: dict[str, int] = {}
-        self._count_locks: dict[str, threading.Lock] = {}
-        self._lock = threading.Lock()
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             self._frames[table] = read_source(self.spark, self.base_dir, table)
         return self._frames[table]
 
-    def row_count(self, table: str) -> int:
-        """Rows of one table (no column is read), counted once and kept for reuse.
-
-        Thread-safe: tables of one load level ask for their sources concurrently,
-        and each table is counted by its own job.
-        """
-        with self._lock:
-            lock = self._count_locks.setdefault(table, threading.Lock())
-        with lock:
-            if table not in self._counts:
-                self._counts[table] = self[table].count()
-            return self._counts[table]
-
     def replace(self, **frames: DataFrame) -> "SourceTables":
         """A copy in which some tables are swapped for other frames (e.g. a batch cut-off)."""
         merged = dict(self._frames)

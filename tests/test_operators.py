@@ -118,15 +118,12 @@ def test_allocate_keys_dense_in_order(spark):
     assert keys == {"A": 11, "a": 12, "b": 13, "c": 14, "Я": 15}
 
 
-def test_allocate_keys_bucketed_matches_single_task(spark, monkeypatch):
-    import starwright.operators.keys as K
-
-    ids = spark.range(5000).select(F.format_string("id%05d", "id").alias("Id"))
-    single = {r.Id: r.K for r in K.allocate_keys(ids, "Id", "K", 0).collect()}
-    monkeypatch.setattr(K, "SINGLE_TASK_KEYS", 100)
-    monkeypatch.setattr(K, "KEYS_PER_BUCKET", 700)
-    split = {r.Id: r.K for r in K.allocate_keys(ids, "Id", "K", 0).collect()}
-    assert split == single and sorted(single.values()) == list(range(1, 5001))
+def test_allocate_keys_over_many_ranges(spark):
+    ids = spark.range(5000).select(F.format_string("id%05d", (F.col("id") * 7919) % 5000).alias("Id"), F.col("id").alias("other"))
+    keys = allocate_keys(ids, "Id", "K", 3)
+    assert keys.columns == ["Id", "other", "K"]
+    assert [r.K for r in keys.orderBy("Id").collect()] == list(range(4, 5004))
+    assert allocate_keys(ids.limit(0), "Id", "K").count() == 0
 
 
 def test_resolve_key_never_drops_or_multiplies(spark):
