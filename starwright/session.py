@@ -6,9 +6,11 @@ import datetime as _dt
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,22 +50,14 @@ def timestamp_literal(value: _dt.datetime | None) -> Column:
     return F.lit(value.isoformat(" ") if value is not None else None).cast("timestamp_ntz")
 
 
-def _literal(value, kind: T.DataType) -> Column:
-    return timestamp_literal(value) if isinstance(kind, T.TimestampNTZType) else F.lit(value).cast(kind)
-
-
 def local_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
-    """A small literal relation built on the JVM side (no Python worker round trip).
+    """A small local relation, handed over as one Arrow table.
 
-    For fixed vocabularies and control rows only; it is planned as a local relation.
+    For fixed vocabularies and control rows only.
     """
     struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
-    values = [
-        F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*values)))
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
