@@ -1,15 +1,19 @@
-"""Licence notices in text, by the Dice coefficient over word bigrams.
+"""Licence notices in text, by the Dice coefficient over word pairs.
 
-Sentences, lines and paragraphs are normalised to lower-case words and compared with licence
-templates. Two sets of bigrams can only be similar when their sizes are, so a template's size bounds
-rule out nearly all passages before any bigram is compared.
+Every window of a text is compared with licence templates: full licence texts (``licences/``), the
+headers of source files and short statements. Two texts can only be similar when they share enough
+word pairs, so windows are only compared where a template's pairs lie close enough together.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from importlib.resources import files
+from itertools import chain, product, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,76 +22,205 @@ from starwright.llm.text import text_slices
 
 SIMILARITY = 0.75
 
-#: Usual wordings of licence notices, by SPDX identifier.
-TEMPLATES = {
+#: Headers and usual extracts of licences, by SPDX identifier. A notice must hold what stands in braces.
+NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
-        "Released under the MIT License.",
+        "Released {under the MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
         "subject to the following conditions:",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
+    "BSL-1.0": [
+        "Distributed under the {Boost Software License, Version 1.0}. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
+GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+GNU_VERSIONS = {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
+GNU_HEADERS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}}} as published "
+    "by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the {{GNU {name} version {version}}} "
+    "as published by the Free Software Foundation.",
+)
+#: What licences are called in short statements.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache Software License 2.0", "Apache v2"],
+    "MIT": ["MIT License", "MIT Licence", "MIT"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "ISC": ["ISC License", "ISC"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero v1.0", "Creative Commons CC0 1.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0", "Boost Software License"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License - v 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+} | {
+    f"{kind}-{v}": [f"{name} {form}{v}" for name in ("Mozilla Public License", "MPL") for form in ("", "Version ", "v. ", "v")]
+    for kind, v in (("MPL", "1.1"), ("MPL", "2.0"))
+} | {
+    f"GFDL-{v}": [f"{name} {form}{v}" for name in ("GNU Free Documentation License", "GFDL") for form in ("", "Version ", "v")] for v in ("1.1", "1.2", "1.3")
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+STATEMENTS = (
+    "Licensed {{under the {}}}", "Released {{under the {}}}", "Licensed {{under {}}}", "Licensed {{under a {}}}", "Licensed {{under an {}}}",
+    "Licensed {{under the terms of the {}}}", "{{OSI Approved {}}}",
+)
 
 WORD = re.compile(r"[^\W_]+")
-PARAGRAPH = re.compile(r"[^\n]*\S[^\n]*(?:\n[^\n]*\S[^\n]*)*")
-LINE = re.compile(r"[^\n]+")
-SENTENCE = re.compile(r"[^.!?\n]+(?:[.!?]+(?![\s.!?]|\Z)[^.!?\n]*)*")
-
-
-def bigrams(words: list[str]) -> set[tuple[str, str]]:
-    """Pairs of neighbouring words, with both ends marked."""
-    return set(zip(["", *words], [*words, ""]))
+TELLING = re.compile(r"\{([^}]*)\}")
+
+
+def _templates() -> dict[str, list[str]]:
+    """All templates by SPDX identifier: notices, GNU headers, short statements and full texts."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    names = {name: list(own) for name, own in NAMES.items()}
+    for kind, title in GNU.items():
+        titles = [f"GNU {title}", f"GNU {kind}", kind, f"GNU {title} ({kind})"]
+        for version in GNU_VERSIONS[kind]:
+            short = version.removesuffix(".0")
+            forms = {f"{form}{v}" for form in ("version ", "v", "") for v in (short, version)}
+            own = [f"{t} {form}" for t in titles for form in sorted(forms)] + [f"version {short} of the {t}" for t in titles]
+            names[f"{kind}-{version}"] = own + [f"{kind}v{short}"]
+            headers = [h.format(name=t, version=short) for h in GNU_HEADERS for t in (title, "Library General Public License")[: 1 + (kind == "LGPL")]]
+            found.setdefault(f"{kind}-{version}", []).extend(headers)
+        # Without a version, the licence lets the recipient choose any that was published.
+        names.setdefault(f"{kind}-{GNU_VERSIONS[kind][0]}" + "-or-later" * (kind != "AGPL"), []).extend(titles)
+    for (kind, title), version in product(CREATIVE_COMMONS.items(), ("1.0", "2.0", "2.5", "3.0", "4.0")):
+        area = {"3.0": " Unported", "4.0": " International"}.get(version, "")
+        names[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", f"Creative Commons {title} {version}", f"Creative Commons {title} {version}{area} License"]
+    for name, own in names.items():
+        tag = "{SPDX-License-Identifier: " + name + "}"
+        found.setdefault(name, []).extend([tag, *(s.format(n) for n in dict.fromkeys(own) for s in STATEMENTS)])
+    for file in files(__package__).joinpath("licences").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(re.sub(r"[{}]", " ", file.read_text("utf-8")))
+    # The Affero licence is the general one but for its name and a section.
+    found["AGPL-3.0"].append("{GNU Affero General}" + re.sub(r"(?i)\bGNU\s+General\b", "GNU Affero General", found["GPL-3.0"][-1]).split("GNU Affero General", 1)[1])
+    return found
+
+
+TEMPLATES = _templates()
+
+
+@dataclass
+class Template:
+    licence: str
+    pairs: np.ndarray  # its different word pairs
+    times: np.ndarray  # how often each occurs
+    telling: list[np.ndarray]  # the pairs of each phrase that a notice must hold
+    size: int
 
 
 class LicenceScanner:
     def __init__(self, templates: dict[str, list[str]], similarity: float) -> None:
         self.similarity = similarity
-        self.templates = [(name, bigrams(WORD.findall(text.lower()))) for name, texts in templates.items() for text in texts]
-        #: By number of bigrams, the templates that a passage of this size can be similar to.
-        self.by_size: dict[int, list[tuple[str, set]]] = {}
-        for name, own in self.templates:
-            low, high = len(own) * similarity / (2 - similarity), len(own) * (2 - similarity) / similarity
-            for size in range(int(low), int(high) + 2):
-                if low <= size <= high:
-                    self.by_size.setdefault(size, []).append((name, own))
-
-    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """Licence, similarity, start and length of each notice; of overlapping passages, the most similar."""
-        found = []
-        for unit in (PARAGRAPH, LINE, SENTENCE):
-            for passage in unit.finditer(text):
-                words = WORD.findall(passage[0].lower())
-                if not words:
-                    continue
-                own = bigrams(words)
-                scored = [(2 * len(own & t) / (len(own) + len(t)), name) for name, t in self.by_size.get(len(own), ())]
-                score, name = max(scored, default=(0.0, ""))
-                if score >= self.similarity:
-                    found.append((-score, passage.end() - passage.start(), passage.start(), name))
-        kept: list[tuple[str, float, int, int]] = []
-        for score, length, start, name in sorted(found):
-            if all(start + length <= s or s + n <= start for _, _, s, n in kept):
-                kept.append((name, -score, start, length))
-        return sorted(kept, key=lambda notice: notice[2])
+        self.words: dict[str, int] = {}
+        parsed = []
+        for name, text in ((name, text) for name, texts in templates.items() for text in texts):
+            telling = [self._pairs(part) for part in TELLING.findall(text)]
+            parsed.append((name, self._pairs(text), telling))
+        self.pairs = np.unique(np.concatenate([own for _, own, _ in parsed]))
+        self.templates = []
+        for name, own, telling in parsed:
+            pairs, times = np.unique(np.searchsorted(self.pairs, own), return_counts=True)
+            self.templates.append(Template(name, pairs, times, [np.searchsorted(self.pairs, t) for t in telling], len(own)))
+
+    def _pairs(self, text: str) -> np.ndarray:
+        ids = np.array([self.words.setdefault(w.lower(), len(self.words) + 1) for w in WORD.findall(text)], np.int64)
+        return ids[:-1] << 32 | ids[1:]
+
+    def scan(self, texts: list[str]) -> list[list[tuple[str, float, int, int]]]:
+        """Licence, similarity, start and length of each text's notices.
+
+        Of overlapping windows, the one that shares most word pairs with its template is the notice.
+        """
+        words = [WORD.findall(text) for text in texts]
+        ends = np.cumsum([len(own) + 1 for own in words])
+        spaced = chain.from_iterable(chain(own, ("",)) for own in words)
+        ids = np.fromiter(map(self.words.get, map(str.lower, spaced), repeat(0)), np.int64, ends[-1] if len(ends) else 0)
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        codes = ids[at] << 32 | ids[at + 1]
+        pairs = np.searchsorted(self.pairs, codes)
+        known = self.pairs[np.minimum(pairs, len(self.pairs) - 1)] == codes
+        at, pairs = at[known], pairs[known]
+        present = np.zeros(len(self.pairs), dtype=bool)
+        present[pairs] = True
+        windows = [w for t in self.templates if all(present[phrase].all() for phrase in t.telling) for w in self._windows(t, at, pairs, ends)]
+        kept: list[list[tuple[int, int, str, float]]] = [[] for _ in texts]
+        for _, score, first, last, name in sorted(windows):
+            own = kept[np.searchsorted(ends, first, side="right")]
+            if all(last < a or b < first for a, b, _, _ in own):
+                own.append((first, last, name, -score))
+        out = []
+        for text, end, own, notices in zip(texts, ends.tolist(), words, kept):
+            places = [m.span() for m in WORD.finditer(text)] if notices else []
+            begin = end - len(own) - 1
+            spans = [(name, score, places[a - begin][0], places[b - begin][1]) for a, b, name, score in sorted(notices)]
+            out.append([(name, score, start, stop - start) for name, score, start, stop in spans])
+        return out
+
+    @staticmethod
+    def _places(phrase: np.ndarray, at: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Where the pairs of a phrase follow each other."""
+        found = np.flatnonzero(pairs[: max(len(pairs) - len(phrase) + 1, 0)] == phrase[0])
+        for n in range(1, len(phrase)):
+            found = found[(pairs[found + n] == phrase[n]) & (at[found + n] == at[found] + n)]
+        return found
+
+    def _windows(self, template: Template, at: np.ndarray, pairs: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, float, int, int, str]]:
+        """For each place where a similar window can start, the most similar one: shared pairs and similarity (both negative), first and last word, licence."""
+        times = np.zeros(len(self.pairs), np.int64)
+        times[template.pairs] = template.times
+        own = times[pairs] > 0
+        at, pairs = at[own], pairs[own]
+        least = template.size * self.similarity / (2 - self.similarity)
+        if len(at) < least:
+            return
+        longest = int(template.size * (2 - self.similarity) / self.similarity)
+        phrases = [self._places(phrase, at, pairs) for phrase in template.telling]
+        if not all(map(len, phrases)):
+            return
+        stops = np.searchsorted(at, np.minimum(at + longest, ends[np.searchsorted(ends, at, side="right")]))
+        starts = np.flatnonzero(stops - np.arange(len(at)) >= least)
+        if not len(starts):
+            return
+        # A pair counts as shared as often as the template has it: not where that many came before it in the window.
+        order = np.argsort(pairs, kind="stable")
+        earlier = np.arange(len(order)) - times[pairs[order]]
+        repeats = (earlier >= 0) & (pairs[order][earlier] == pairs[order])
+        before, after = np.full(len(at), -1), np.full(len(at), np.iinfo(np.int64).max)
+        before[order[repeats]] = at[order[earlier[repeats]]]
+        after[order[earlier[repeats]]] = at[order[repeats]]
+        # A window that could take in one more shared pair on its left is not the most similar one.
+        grows = np.zeros(len(at), dtype=bool)
+        grows[1:] = (at[1:] == at[:-1] + 1) & (after[:-1] > at[:-1] + longest)
+        for k in starts[~grows[starts]].tolist():
+            span = slice(k, stops[k])
+            shared = np.cumsum(before[span] < at[k])
+            scores = 2 * shared / (at[span] - at[k] + 1 + template.size)
+            for phrase, places in zip(template.telling, phrases):
+                following = np.searchsorted(places, k)
+                scores[: places[following] - k + len(phrase) - 1 if following < len(places) else None] = 0
+            best = int(scores.argmax())
+            if scores[best] >= self.similarity:
+                yield -int(shared[best]), -float(scores[best]), int(at[k]), int(at[k + best]) + 1, template.licence
 
 
 def licence_notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, similarity: float = SIMILARITY) -> Column:
@@ -100,7 +233,7 @@ def licence_notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, s
         row = pa.struct([("licence", pa.string()), ("similarity", pa.float64()), ("start", pa.int32()), ("length", pa.int32())])
         names = [f.name for f in row]
         for column in batches:
-            rows = [[dict(zip(names, n)) for n in scanner.scan(text)] for texts in text_slices(column) for text in texts]
+            rows = [[dict(zip(names, n)) for n in found] for texts in text_slices(column) for found in scanner.scan(texts)]
             yield pa.array(rows, pa.list_(row))
 
     return notices(text)

@@ -1,10 +1,14 @@
-"""Licence notices against a comparison with every template."""
+"""Licence notices in made-up texts, and windows against a comparison of every window with every template."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from importlib.resources import files
+
 from pyspark.sql import functions as F
 
-from starwright.llm.license_scan import LINE, SIMILARITY, TEMPLATES, WORD, LicenceScanner, bigrams, licence_notices
+from starwright.llm.license_scan import SIMILARITY, TEMPLATES, LicenceScanner, licence_notices
 
 
 def test_notices(spark):
@@ -25,11 +29,42 @@ def test_notices(spark):
     assert docs.limit(0).select(licence_notices(F.col("text"))).count() == 0
 
 
-def test_size_bounds_lose_nothing():
-    scanner = LicenceScanner(TEMPLATES, SIMILARITY)
-    for _, own in scanner.templates:
-        words = [a for a, _ in own if a]
-        for line in LINE.findall("\n".join(" ".join(words[:n]) for n in range(1, len(words)))):
-            found = bigrams(WORD.findall(line))
-            best = max(2 * len(found & t) / (len(found) + len(t)) for _, t in scanner.templates)
-            assert (best >= SIMILARITY) == any(2 * len(found & t) / (len(found) + len(t)) >= SIMILARITY for _, t in scanner.by_size.get(len(found), ()))
+def test_common_notices():
+    mit = files("starwright.llm").joinpath("licences", "MIT.txt").read_text("utf-8")
+    # Notices made up for this test.
+    texts = {
+        "Licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Licensed under the GNU General Public License v3.0.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "// SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "/*\n" + "".join(f" * {line}\n" for line in mit.splitlines()) + " */\nint main() {}": ["MIT"],
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# It comes without any warranty.": ["GPL-3.0"],
+        "Licensed under the MIT License. Licensed under the ISC License.": ["MIT", "ISC"],
+        "It falls under the terms of the agreement. The MIT License is popular.": [],
+    }
+    found = LicenceScanner(TEMPLATES, SIMILARITY).scan(list(texts))
+    assert [[name for name, *_ in notices] for notices in found] == list(texts.values())
+
+
+def test_full_texts_have_their_own_name():
+    stored = {f.name.removesuffix(".txt"): "Some prose.\n" + f.read_text("utf-8") + "\nMore." for f in files("starwright.llm").joinpath("licences").iterdir()}
+    found = LicenceScanner(TEMPLATES, SIMILARITY).scan(list(stored.values()))
+    assert [[name for name, *_ in notices] for notices in found] == [[name] for name in stored]
+
+
+def test_bounds_lose_no_window():
+    draw = random.Random(0)
+    template = "a b c a b d e a"
+    own = Counter(zip(template.split(), template.split()[1:]))
+    scanner, hits = LicenceScanner({"x": [template]}, SIMILARITY), 0
+    for _ in range(3000):
+        words = draw.choices("abcdez", k=4) + [w for w in template.split() if draw.random() < 0.9] + draw.choices("abcdez", k=4)
+        pairs = list(zip(words, words[1:]))
+        best = max(2 * (Counter(pairs[i:j]) & own).total() / (j - i + 7) for i in range(len(pairs)) for j in range(i + 1, len(pairs) + 1))
+        found = scanner.scan([" ".join(words)])[0]
+        assert bool(found) == (best >= SIMILARITY)
+        hits += bool(found)
+    assert 300 < hits < 2900
