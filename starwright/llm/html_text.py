@@ -37,12 +37,27 @@ TAG = re.compile(
 )
 #: Class, id and role, whose words say what an element is for.
 PURPOSE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-INLINE = frozenset(
+#: Parts of a formula; those with text of their own are set apart by blanks.
+FORMULA_TEXT = frozenset("mi mn mo ms mtext".split())
+FORMULA = FORMULA_TEXT | frozenset(
+    "math menclose merror mfenced mfrac mmultiscripts mover mpadded mphantom mprescripts mroot mrow mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtr munder munderover semantics".split()
+)
+INLINE = FORMULA | frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no page text, and is skipped up to their end tag.
-SKIPPED = frozenset("head iframe math noscript object script style svg template textarea title".split())
+#: Elements whose content is no markup and no page text, and is skipped up to their end tag.
+SKIPPED = frozenset("iframe script style textarea title".split())
+#: Elements whose content is markup, but no page text.
+HIDDEN = frozenset("annotation annotation-xml noscript object svg template".split())
+#: Elements that can stand in a page's head; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that end an open drawing, as they cannot stand in it.
+NOT_DRAWN = frozenset(
+    "article aside b blockquote body br center code dd div dl dt em embed footer form h1 h2 h3 h4 h5 h6 header hr i img li main menu nav ol p pre "
+    "s section small span strong sub sup table u ul var".split()
+)
 #: Elements that the next one of their kind closes.
 SIBLINGS = frozenset("dd dt li option td th tr".split())
 
@@ -61,11 +76,14 @@ class _Reader:
     parts: list[str] = field(default_factory=list)
     path: tuple[str, ...] = ()
     linked: int = 0
+    hidden: int | None = None  # where the stack has its outermost hidden element
 
     def text(self, raw: str) -> None:
-        if not raw or not self.parts and raw.isspace():
+        if not raw or self.hidden is not None or not self.parts and raw.isspace():
             return
         if not self.parts:
+            if self.stack and self.stack[-1][0] == "head":
+                self.cut(len(self.stack) - 1)
             self.path = tuple(label for _, label in self.stack[-PATH_DEPTH:])
         self.parts.append(raw)
         if any(tag == "a" for tag, _ in self.stack[-3:]):
@@ -77,11 +95,27 @@ class _Reader:
             self.blocks.append(Block(text, self.path, self.linked))
         self.parts, self.linked = [], 0
 
+    def cut(self, depth: int) -> None:
+        """Close the elements from a depth on."""
+        del self.stack[depth:]
+        if self.hidden is not None and depth <= self.hidden:
+            self.hidden = None
+
+    def end_by(self, tag: str) -> None:
+        """Close the head or drawing that an element cannot stand in."""
+        if self.stack and self.stack[-1][0] == "head" and tag not in HEAD:
+            self.cut(len(self.stack) - 1)
+        if self.in_drawing() and tag in NOT_DRAWN and all(own != "foreignobject" for own, _ in self.stack[self.hidden :]):
+            self.cut(self.hidden)
+
+    def in_drawing(self) -> bool:
+        return self.hidden is not None and self.stack[self.hidden][0] == "svg"
+
     def leave(self, tags: frozenset[str] | set[str], within: frozenset[str] | None = None) -> None:
         """Close the innermost open element of ``tags``, looking only through elements of ``within``."""
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] in tags:
-                del self.stack[i:]
+                self.cut(i)
                 return
             if within is not None and self.stack[i][0] not in within:
                 return
@@ -89,28 +123,40 @@ class _Reader:
 
 def read_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space collapsed."""
-    page, at = _Reader(), 0
+    page, at, endless = _Reader(), 0, set()
     while match := TAG.search(html, at):
         page.text(html[at : match.start()])
         at = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
-        if tag == "br":
+        attributes = match[3] or match[4] or ""
+        if match[1]:
+            page.leave({tag})
+        else:
+            page.end_by(tag)
+        if tag == "br" or tag in FORMULA_TEXT and not match[1]:
             page.text(" ")
-        if tag not in INLINE and tag not in SKIPPED:
+        if page.hidden is None and tag not in INLINE and tag not in SKIPPED and tag not in HIDDEN:
             page.close_block()
         if match[1]:
-            page.leave({tag})
-        elif tag in SKIPPED:
-            end = re.compile(rf"</{tag}\b[^>]*>" if tag != "head" else r"</head\b[^>]*>|(?=<body\b)", re.I).search(html, at)
-            at = end.end() if end else len(html)
-        elif tag not in EMPTY:
-            if tag not in INLINE:
+            continue
+        if tag in SKIPPED:
+            end = None if tag in endless else re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):
+                at = len(html)
+            else:
+                endless.add(tag)  # without an end tag, what follows is the page
+        elif tag not in EMPTY and not (attributes.endswith("/") and (tag == "svg" or tag in FORMULA or page.in_drawing())):
+            if tag not in INLINE and tag not in HIDDEN:
                 page.leave({"p"}, within=INLINE)
             if tag in SIBLINGS:
                 page.leave({tag}, within=INLINE | {"p"})
-            words = " ".join(chain.from_iterable(PURPOSE.findall(match[3] or match[4] or ""))).lower()
+            words = " ".join(chain.from_iterable(PURPOSE.findall(attributes))).lower()
+            if tag in HIDDEN and page.hidden is None:
+                page.hidden = len(page.stack)
             page.stack.append((tag, f"{tag} {words}"))
     page.text(html[at:])
     page.close_block()

@@ -22,6 +22,21 @@ def test_blocks():
     assert read_blocks("") == [] and read_blocks("<!-- open") == [] and [b.text for b in read_blocks("<p>a</i></div><")] == ["a", "<"]
 
 
+def test_elements_without_end_tag():
+    # Markup made up for this test.
+    pages = {
+        '<p>a <svg class="icon"/> b</p><p>c</p>': ["a b", "c"],
+        "<p>a<svg><path d='M0'><text>no</text><p>b": ["a", "b"],
+        "<p>a<svg><foreignObject><div>no</div></foreignObject><svg><g/></svg>no</svg>b": ["ab"],
+        "<head><title>no</title><meta charset=utf-8><h1>a</h1><p>b": ["a", "b"],
+        "<html><head><link rel=x><style>no</style>a": ["a"],
+        "<div><object data=x>no</div><p>a<iframe src=x><p>b": ["a", "b"],
+        "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn><mspace/><annotation>no</annotation></math> then": ["If x = 2 then"],
+    }
+    for html, texts in pages.items():
+        assert [b.text for b in read_blocks(html)] == texts
+
+
 def test_labeller_on_unseen_layouts():
     assert accuracy(block_labeller().weights) > 0.99
 
