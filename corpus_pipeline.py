@@ -15,7 +15,7 @@ from starwright.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that have a main language."""
+    """Keep documents that are written in some language, or in several."""
     return language.keep_identified(docs, language.fit_languages(docs, F.lit(True)))
 
 

@@ -25,6 +25,8 @@ SAMPLE_DOCUMENTS = 400
 FEATURES = 1 << 16
 #: What a switch of language between two words costs, in natural log units.
 SWITCH_PENALTY = 12.0
+#: So many words of one language in a row are credible in a text that has no main language.
+CREDIBLE_WORDS = 3
 #: A language is a candidate for a script that at least this share of its letters is written in.
 SCRIPT_SHARE = 0.01
 
@@ -189,9 +191,15 @@ def _nothing(model: LanguageModel) -> pa.Array:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """``docs`` whose text has a language that ``least_share`` of its letters are in; all columns stay."""
-    found = identify(F.col("text"), model)
-    return docs.withColumn("_found", found).where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share)).drop("_found")
+    """``docs`` whose text has a credible language; all columns stay.
+
+    That is one that ``least_share`` of the letters are in, or one of several that has
+    ``CREDIBLE_WORDS`` words in a row. A model that knows no language keeps every text with letters.
+    """
+    main = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share)
+    span = F.exists("_found.spans", lambda s: (s["lang"] != UNDETERMINED) & (s["words"] >= CREDIBLE_WORDS))
+    credible = F.col("_found.score") > 0 if model.languages == [UNDETERMINED] else main | span
+    return docs.withColumn("_found", identify(F.col("text"), model)).where(credible).drop("_found")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.llm.language import SWITCH_PENALTY, LanguageModel, fit_languages, held_out, identify, words_of
+from starwright.llm.language import SWITCH_PENALTY, LanguageModel, fit_languages, held_out, identify, keep_identified, words_of
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,15 @@ def test_mixed_text_and_odd_rows(spark, docs, model):
     assert fit_languages(table.where("lang is null"), F.lit(True)).identify(["abc"])[0] == ["und"]
 
 
+def test_kept_texts(spark, docs, model):
+    texts = {r.lang: " ".join(r.text.split()[:40]) for r in docs.where((F.length("text") > 600) & (F.length("text") < 3000)).orderBy("doc_id").collect()}
+    mixed = " ".join(texts[lang] for lang in sorted(texts)[:4])
+    table = spark.createDataFrame([(1, mixed, None), (2, "123 ... $$", None), (3, None, None), (4, texts["en"], None)], "doc_id long, text string, lang string")
+    assert table.where("doc_id = 1").select(identify(F.col("text"), model)["score"]).first()[0] < 0.5
+    for fitted in (model, fit_languages(table, F.lit(True))):
+        assert {r.doc_id for r in keep_identified(table, fitted).collect()} == {1, 4}
+
+
 def test_decoding_equals_the_best_of_all_paths():
     # Words made up for this test.
     model = LanguageModel.fit(["aba abab baba", "cdc dcdc cdcd", "efe fefe efef"], ["x", "y", "z"])
