@@ -2,7 +2,7 @@
 
 Rules decide the URLs that they fit, and those URLs are the labels of the rest. For each host, paths
 become templates: numbers and segments that vary too much are wildcards. The templates form a tree
-whose nodes count the URLs below them. Branches that are statistically like their siblings are
+whose nodes count the URLs below them; only labelled URLs count for their shares. Branches that are statistically like their siblings are
 judged together with them, and a branch is rejected when its share of blocked URLs, smoothed, is high.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: A segment is a wildcard where its parent has more than this many different ones and it is rare among them.
 LITERAL_CHILDREN = 20
 LITERAL_SHARE = 0.05
-#: An unlabelled URL, and each of a node's prior URLs, counts as blocked by half.
+#: A node's share is smoothed by so many URLs, half of them blocked.
 PRIOR_URLS = 2.0
 #: Branches within so many standard errors of their parent's share are alike.
 ALIKE_ERRORS = 2.0
@@ -63,24 +63,32 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 
 def rejected_shapes(urls: DataFrame) -> DataFrame:
-    """``host``, ``shape``, ``blocked_share`` of the shapes whose branch of the host's tree is rejected."""
-    totals = (F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
-    shapes = urls.groupBy("host", "shape").agg(
-        F.count("*").alias("urls"), F.sum(F.coalesce("label", F.lit(0.5))).alias("blocked")
+    """``host``, ``shape``, ``blocked_share`` of the shapes whose branch of the host's tree is rejected.
+
+    Each different URL counts once. A page above several branches is only as surely blocked as they are:
+    there, a branch without any labelled URL counts as blocked by half.
+    """
+    totals = (F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    shapes = urls.select("host", "shape", "path", "label").distinct().groupBy("host", "shape").agg(
+        F.count("*").alias("urls"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")
     )
     templates = with_templates(shapes)
     parts = F.split("template", "/")
     upward = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    nodes = templates.select("host", F.explode(upward).alias("node"), "urls", "blocked").groupBy("host", "node").agg(*totals)
-    parents = nodes.select("host", F.col("node").alias("parent"), F.col("urls").alias("all_urls"), F.col("blocked").alias("all_blocked"))
-    nodes = nodes.withColumn("parent", F.regexp_replace("node", r"/[^/]*$", "")).join(parents, ["host", "parent"])
-    share, all_share = F.col("blocked") / F.col("urls"), F.col("all_blocked") / F.col("all_urls")
-    alike = F.abs(share - all_share) <= ALIKE_ERRORS * F.sqrt(all_share * (1 - all_share) / F.col("urls"))
-
-    def smoothed(blocked: str, urls: str) -> Column:
-        return (F.col(blocked) + PRIOR_URLS / 2) / (F.col(urls) + PRIOR_URLS)
-
-    judged = nodes.select("host", F.col("node").alias("template"), F.when(alike, smoothed("all_blocked", "all_urls")).otherwise(smoothed("blocked", "urls")).alias("blocked_share"))
+    nodes = templates.select("host", F.explode(upward).alias("node"), "labelled", "blocked").groupBy("host", "node").agg(*totals)
+    nodes = nodes.withColumn("parent", F.regexp_replace("node", r"/[^/]*$", ""))
+    known = F.avg(F.when(F.col("labelled") > 0, 1.0).otherwise(0.5)).alias("known")
+    branches = nodes.where(F.col("node") != F.col("parent")).groupBy("host", F.col("parent").alias("node")).agg(known)
+    parents = nodes.select("host", F.col("node").alias("parent"), F.col("labelled").alias("all_labelled"), F.col("blocked").alias("all_blocked"))
+    nodes = nodes.join(parents, ["host", "parent"]).join(branches, ["host", "node"], "left")
+    share, all_share = F.try_divide(F.col("blocked"), F.col("labelled")), F.try_divide(F.col("all_blocked"), F.col("all_labelled"))
+    alike = F.abs(share - all_share) <= ALIKE_ERRORS * F.sqrt(F.try_divide(all_share * (1 - all_share), F.col("labelled")))
+
+    def smoothed(blocked: str, labelled: str) -> Column:
+        return (F.col(blocked) + PRIOR_URLS / 2) / (F.col(labelled) + PRIOR_URLS)
+
+    purity = F.when(alike, smoothed("all_blocked", "all_labelled")).otherwise(smoothed("blocked", "labelled"))
+    judged = nodes.select("host", F.col("node").alias("template"), F.least(purity, "known").alias("blocked_share"))
     return templates.join(judged.where(F.col("blocked_share") >= REJECTED_SHARE), ["host", "template"]).select("host", "shape", "blocked_share")
 
 

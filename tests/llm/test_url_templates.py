@@ -31,3 +31,11 @@ def test_rules_and_templates(spark):
         assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == expected
     assert {found[1000 + i].verdict for i in range(60)} == {"block"} and {found[2000 + i].verdict for i in range(60)} == {"allow"}
     assert judge(pages.limit(0), RULES).count() == 0
+
+
+def test_repeats_change_no_verdict(spark):
+    below = [(i, f"http://a.net/es/{i}.html", "x") for i in range(60)]
+    for repeats in (1, 20, 500):
+        pages = spark.createDataFrame(below + [(1000 + i, "http://a.net/es", "x") for i in range(repeats)], "page_id long, url string, host string")
+        found = [r.verdict for r in judge(pages, RULES).where("page_id >= 1000").collect()]
+        assert found == ["block"] * repeats
