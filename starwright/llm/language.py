@@ -19,7 +19,7 @@ from starwright.llm.text import code_points, general_categories, text_slices
 
 UNDETERMINED = "und"
 
-#: A model is fitted on about so many documents of each language at most.
+#: A model is fitted on about so many different texts of each language at most.
 SAMPLE_DOCUMENTS = 400
 #: Trigrams are counted by hash.
 FEATURES = 1 << 16
@@ -154,15 +154,15 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of the rows where ``training`` holds and ``lang`` is known.
 
-    About ``SAMPLE_DOCUMENTS`` documents of each language are used, drawn by a hash of the text.
+    About ``SAMPLE_DOCUMENTS`` texts of each language are used, drawn by a hash; copies count once.
     """
-    known = docs.where(training & F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.where(training & F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["count"] for r in known.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([UNDETERMINED], np.zeros((FEATURES, 1), np.float32), np.ones((len(SCRIPTS) + 1, 1), bool))
     size = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))[F.col("lang")]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) * size < SAMPLE_DOCUMENTS
-    sample = known.where(drawn | (size <= SAMPLE_DOCUMENTS)).toArrow()
+    drawn = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30) * size < SAMPLE_DOCUMENTS
+    sample = known.where(drawn | (size <= SAMPLE_DOCUMENTS)).dropDuplicates(["lang", "hash"]).toArrow()
     return LanguageModel.fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 

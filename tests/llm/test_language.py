@@ -49,6 +49,13 @@ def test_kept_texts(spark, docs, model):
         assert {r.doc_id for r in keep_identified(table, fitted).collect()} == {1, 4}
 
 
+def test_copies_are_learnt_once(spark):
+    # Texts made up for this test.
+    texts = [("xx", "aba abab"), ("xx", "baba"), ("yy", "cdc dcdc")]
+    once, copied = (spark.createDataFrame(texts + texts[:1] * n, "lang string, text string") for n in (0, 2000))
+    assert np.array_equal(fit_languages(once, F.lit(True)).weights, fit_languages(copied, F.lit(True)).weights)
+
+
 def test_decoding_equals_the_best_of_all_paths():
     # Words made up for this test.
     model = LanguageModel.fit(["aba abab baba", "cdc dcdc cdcd", "efe fefe efef"], ["x", "y", "z"])
