@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import (
-    byte_bpe, exact_dedup, html_text, language, license_scan, near_dedup, packing, quality, url_templates,
+    byte_bpe, exact_dedup, html_text, language, license_scan, near_dedup, packing, quality, stream_packing,
+    url_templates,
 )
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_IN_STREAM = 2
 
 #: Listed domains and paths; each also holds for subdomains, and the longest that fits decides.
 URL_RULES = {
@@ -91,6 +93,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def packed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Join every document's tokens into one stream and cut it into sequences of 4096 tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return stream_packing.pack_stream(docs, tokenizer_file("word_bpe_49k.json"), END_IN_STREAM, SEQUENCE_TOKENS)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
     docs, held_out = table(spark, folder, "documents"), language.held_out(F.col("doc_id"))
