@@ -15,6 +15,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ END, SPACE, BLANK, QUOTE, OTHER, NUMBER, LETTER, STMD, R, V, E, L = range(12)
 # open a contraction; the next three: its first letter has been read; SHORT: a whole contraction.
 S_END, S_SPACE, S_BLANK, S_OTHER, S_NUMBER, S_WORD, QUOTED, Q_R, Q_V, Q_L, SHORT = range(11)
 
-#: Pieces whose encoding a worker remembers; when full, it starts over.
-CACHED_PIECES = 400_000
+#: Pieces whose encoding a worker remembers; when full, it starts over. Longer pieces are rare and are not
+#: remembered, so that the memory held has a bound too.
+CACHED_PIECES = 300_000
+CACHED_LENGTH = 48
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -146,18 +149,33 @@ def piece_starts(points: np.ndarray, ends: np.ndarray | None = None) -> np.ndarr
     return np.flatnonzero(start & ~inside)
 
 
-class PieceEncoder:
-    """Encodes texts pre-token by pre-token: each distinct one is merged once and then remembered."""
+class TokenBytes:
+    """The bytes that each token id stands for."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        # The pattern takes a whole pre-token as one match, so that only the pair merging is left to do.
-        self.merging = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         vocabulary = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             vocabulary[rank] = token
         self.token_bytes = np.frombuffer(b"".join(vocabulary), dtype=np.uint8)
         self.token_ends = np.cumsum([len(t) for t in vocabulary])
         self.token_sizes = np.diff(self.token_ends, prepend=0)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All texts' bytes in a row, and the offset at which each text's start."""
+        sizes = self.token_sizes[ids]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        shift = self.token_ends[ids] - ends[1:]
+        data = self.token_bytes[np.repeat(shift, sizes) + np.arange(ends[-1])]
+        return data.tobytes(), ends[offsets]
+
+
+class PieceEncoder(TokenBytes):
+    """Encodes texts pre-token by pre-token: each distinct one is merged once and then remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__(ranks)
+        # The pattern takes a whole pre-token as one match, so that only the pair merging is left to do.
+        self.merging = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.packed: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,25 +200,28 @@ class PieceEncoder:
         packed = list(map(known.get, pieces))
         for i in [i for i, ids in enumerate(packed) if ids is None]:
             piece = pieces[i]
-            if piece not in known:
-                known[piece] = array("i", self.merging.encode_ordinary(piece)).tobytes()
-            packed[i] = known[piece]
+            packed[i] = known.get(piece) or array("i", self.merging.encode_ordinary(piece)).tobytes()
+            if len(piece) <= CACHED_LENGTH:
+                known[piece] = packed[i]
         return packed
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The reverse of :meth:`encode`: all bytes in a row, and the offset at which each text's start."""
-        sizes = self.token_sizes[ids]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        shift = self.token_ends[ids] - ends[1:]
-        data = self.token_bytes[np.repeat(shift, sizes) + np.arange(ends[-1])]
-        return data.tobytes(), ends[offsets]
+
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """The tokens of a rank file, whose lines hold a base64 token and its rank."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def piece_encoder(rank_file: str) -> PieceEncoder:
-    """The encoder of a rank file (lines of a base64 token and its rank); one for each worker."""
-    with open(rank_file, "rb") as lines:
-        return PieceEncoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)})
+    """The encoder of a rank file; one for each worker."""
+    return PieceEncoder(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: str) -> TokenBytes:
+    """The decoder of a rank file; one for each worker."""
+    return TokenBytes(read_ranks(rank_file))
 
 
 def encode(text: Column, rank_file: str) -> Column:
@@ -226,15 +247,41 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = piece_encoder(rank_file)
+        decoder = token_bytes(rank_file)
         for column in batches:
             texts = []
             for start in range(0, len(column), 256):
                 part = column.slice(start, 256).fill_null([])
                 flat = part.flatten().to_numpy(zero_copy_only=False)
                 offsets = part.offsets.to_numpy() - part.offsets[0].as_py()
-                data, at = encoder.decode(flat, offsets)
+                data, at = decoder.decode(flat, offsets)
                 texts += [data[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.array(texts, pa.binary())
 
     return bytes_of(ids)
+
+
+def round_trip(text: Column, rank_file: str) -> Column:
+    """Encode the text, decode its ids again, and digest both, without passing either on.
+
+    Returns a struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by blanks) and
+    ``decoded_sha256`` (of the decoded bytes). A null counts as an empty text.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(rank_file)
+        names = [str(i) for i in range(len(encoder.token_ends))]
+        for column in batches:
+            counts, encoded, decoded = [], [], []
+            for texts in text_slices(column):
+                ids, offsets = encoder.encode(texts)
+                data, at = encoder.decode(ids, offsets)
+                for a, b, c, d in zip(offsets[:-1].tolist(), offsets[1:].tolist(), at[:-1].tolist(), at[1:].tolist()):
+                    counts.append(b - a)
+                    encoded.append(sha256(" ".join(map(names.__getitem__, ids[a:b].tolist())).encode()).hexdigest())
+                    decoded.append(sha256(data[c:d]).hexdigest())
+            columns = [pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests_of(text)

@@ -54,14 +54,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode it again, and digest both."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    found = byte_bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

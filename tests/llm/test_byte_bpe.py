@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starwright.llm.byte_bpe import decode, encode, piece_encoder
+from starwright.llm.byte_bpe import decode, encode, piece_encoder, round_trip
 
 RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 #: The split pattern that the vocabulary was made with.
@@ -60,3 +61,11 @@ def test_columns(spark, library):
         assert row.ids == library.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
     assert docs.limit(0).withColumn("ids", encode(F.col("text"), RANK_FILE)).count() == 0
+
+
+def test_round_trip_digests(spark, library):
+    docs = spark.createDataFrame([(t,) for t in [*TEXTS, None]], "text string").repartition(3)
+    for text, found in docs.select("text", round_trip(F.col("text"), RANK_FILE)).collect():
+        ids = library.encode_ordinary(text or "")
+        expected = (len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())
+        assert tuple(found) == expected
