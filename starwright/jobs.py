@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,16 @@ from starwright.plans import measures as M
 from starwright.plans import reports as R
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.lineage import closure, table_level, table_registry
+from starwright.operators.incremental import rows_of_changed_keys
 from starwright.plans.loads import (
-    WarehouseStore, batch_before, gold_rebuild, load_report, silver_load, subset_reload, unstamp,
+    FACT_SOURCES, batch_before, gold_rebuild, load_fact, load_report, silver_load, subset_reload, unstamp,
 )
 from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
 from starwright.plans.static import DOMAINS, static_dimension
 from starwright.session import local_rows, scratch_path, stored, timestamp_literal
 from starwright.sources.bronze import ingest_registered, raw_as_source, read_raw
 from starwright.sources.erp import ERP_TABLES, SOURCE_SCHEMAS, SourceTables, business_key
+from starwright.store import WarehouseStore
 
 RUN_ID = "run-0001"
 PROCESSING_TS = _dt.datetime(2026, 1, 1, 6, 0, 0)
@@ -96,9 +99,9 @@ def silver_forced_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def unknown_keys(count: str) -> DataFrame:
         parts = []
-        for name, path in store.current_paths("silver").items():
+        for name in store.names("silver"):
             if name in FACTS:
-                fact = spark.read.parquet(path)
+                fact = store.read("silver", name)
                 keys = [c for c in fact.columns if c.endswith("MapKey")]
                 sums = fact.agg(F.count(F.lit(1)).alias("RowCnt"), *[F.count_if(F.col(c) == -1).alias(c) for c in keys])
                 rows = F.inline(F.array(*[F.struct(F.lit(c).alias("KeyColumn"), F.col(c).alias(count)) for c in keys]))
@@ -132,64 +135,30 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_report(store.flush_log())
 
 
-def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three sales batches loaded past a stored watermark; returns the target after the third.
+def _in_batches(spark: SparkSession, source_dir: str, fact: str, rows: Callable[[Silver, DataFrame], DataFrame]) -> DataFrame:
+    """Load a fact in three batches, each past the watermark that the one before it left; returns the stored fact."""
+    src, store = SourceTables(spark, source_dir), WarehouseStore(spark, scratch_path(spark, fact))
+    silver, table = Silver(src, DEFAULT_LOAD_TS), FACT_SOURCES[fact]
+    silver.prepare([fact])
+    for number, cut in enumerate(BATCH_CUTOFFS, 1):
+        started, load = time.time(), store.begin(f"batch-{number}")
+        batch = src[table] if cut is None else src[table].where(F.col("updated_at") < timestamp_literal(cut))
+        changed = rows_of_changed_keys(batch, business_key(table), load.watermark("silver", fact))
+        load_fact(load, fact, rows(silver, changed), DEFAULT_LOAD_TS)
+        load.commit()
+        store.record(load.load_id, fact, "silver", table_level(fact), started, load.tables["silver", fact].rows)
+    store.flush_log()
+    return unstamp(store.read("silver", fact))
 
-    Each run logs the rows it loaded (the load log sits next to the target).
-    """
-    from starwright.operators.incremental import read_watermark, replace_rows, watermark_slice, write_watermark
-    from starwright.plans.loads import stamp_fact
 
-    root = scratch_path(spark, "sales-upsert")
-    store = WarehouseStore(spark, root)
-    target, marks = f"{root}/fct_sales", f"{root}/_watermark"
-    src = SourceTables(spark, source_dir)
-    silver = Silver(src, DEFAULT_LOAD_TS)
-    for i, cut in enumerate(BATCH_CUTOFFS):
-        started = time.time()
-        batch = src["sales_orders"]
-        if cut is not None:
-            batch = batch.where(F.col("updated_at") < timestamp_literal(cut))
-        mark = read_watermark(spark, marks, "fct_sales")
-        part = watermark_slice(silver.sales_rows(silver.dedup_sales(batch)), mark).persist()
-        top = part.agg(F.max("SrcModifiedAt")).first()[0]
-        loaded = 0
-        if top is not None:
-            loaded = replace_rows(target, stamp_fact("fct_sales", part, f"batch-{i + 1}", DEFAULT_LOAD_TS),
-                                  part.select("ItemId"), "ItemId", f"{root}/_staging/{i + 1}")
-            write_watermark(spark, marks, "fct_sales", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
-        part.unpersist()
-        store.record(f"batch-{i + 1}", "fct_sales", "silver", table_level("fct_sales"), started, loaded)
-    store.flush_log()
-    return unstamp(spark.read.parquet(target)).select(*silver.table("fct_sales").columns)
+def sales_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three sales batches loaded past a stored watermark; returns the sales fact after the third."""
+    return _in_batches(spark, source_dir, "fct_sales", lambda silver, lines: silver.sales_rows(silver.dedup_sales(lines)))
 
 
 def adverse_event_group_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three adverse-event batches; every version of a case with a new row is reloaded together."""
-    from starwright.operators.incremental import read_watermark, replace_rows, write_watermark
-    from starwright.plans.loads import stamp_fact
-
-    root = scratch_path(spark, "ae-reload")
-    target, marks = f"{root}/fct_adverse_event", f"{root}/_watermark"
-    src = SourceTables(spark, source_dir)
-    silver = Silver(src, DEFAULT_LOAD_TS)
-    for i, cut in enumerate(BATCH_CUTOFFS):
-        batch = src["adverse_events"]
-        if cut is not None:
-            batch = batch.where(F.col("updated_at") < timestamp_literal(cut))
-        mark = read_watermark(spark, marks, "fct_adverse_event")
-        new = batch.where(F.col("updated_at") > timestamp_literal(mark))
-        if new.isEmpty():
-            continue
-        cases = new.select(trimmed("ae_id").alias("DocumentNumber")).distinct()
-        top = batch.agg(F.max("updated_at")).first()[0]
-        group = batch.join(cases.withColumnRenamed("DocumentNumber", "__case"),
-                           trimmed("ae_id") == F.col("__case"), "left_semi")
-        rows = silver.adverse_event_rows(group)
-        replace_rows(target, stamp_fact("fct_adverse_event", rows, f"batch-{i + 1}", DEFAULT_LOAD_TS),
-                     cases, "DocumentNumber", f"{root}/_staging/{i + 1}")
-        write_watermark(spark, marks, "fct_adverse_event", top, f"batch-{i + 1}", DEFAULT_LOAD_TS)
-    return unstamp(spark.read.parquet(target)).select(*silver.table("fct_adverse_event").columns)
+    return _in_batches(spark, source_dir, "fct_adverse_event", Silver.adverse_event_rows)
 
 
 def sales_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,8 +169,7 @@ def sales_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = Silver(SourceTables(spark, source_dir), DEFAULT_LOAD_TS)
     # A glob over the extract folder: a file stream source watches folders, and the extract keeps
     # each table in one file.
-    out = run_sales_stream(silver, f"{source_dir.rstrip('/')}/sales_orders*.parquet", f"{root}/fct_sales",
-                           f"{root}/_checkpoint", f"{root}/_staging")
+    out = run_sales_stream(silver, f"{source_dir.rstrip('/')}/sales_orders*.parquet", f"{root}/warehouse", f"{root}/_checkpoint")
     return out.select(*silver.table("fct_sales").columns)
 
 

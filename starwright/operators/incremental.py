@@ -1,110 +1,23 @@
-"""Incremental loading of month-partitioned Parquet tables: watermarks and keyed upserts.
-
-Plain Parquet has no row-level update, so an upsert rewrites only the month
-partitions it touches: the partitions of the replaced rows (an updated line
-may have changed month) and of the new rows. The new content is staged first
-and then swapped in with Spark's dynamic partition overwrite, which replaces
-exactly the partitions present in the staged data. A partition left empty is
-overwritten by an empty write. The watermark is stored only after the data,
-so a run stopped halfway is repeated in full and, being keyed, harmlessly.
-"""
+"""Picking the source rows that an incremental load has to look at."""
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from starwright.session import local_rows, timestamp_literal
-
-PARTITION_COL = "PeriodMonth"
-START_WATERMARK = _dt.datetime(1900, 1, 1)
-
-
-def month_partition(period: str | Column) -> Column:
-    """yyyymm of a date or timestamp; -1 when NULL."""
-    p = F.col(period) if isinstance(period, str) else period
-    return F.coalesce((F.year(p) * 100 + F.month(p)).cast("int"), F.lit(-1))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local disk, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
-
-def read_watermark(spark: SparkSession, path: str, table: str) -> _dt.datetime:
-    df = read_table(spark, f"{path.rstrip('/')}/{table}")
-    if df is None:
-        return START_WATERMARK
-    row = df.agg(F.max("Watermark")).first()
-    return row[0] if row and row[0] is not None else START_WATERMARK
-
-
-def write_watermark(spark: SparkSession, path: str, table: str, value: _dt.datetime, load_id: str,
-                    at: _dt.datetime) -> None:
-    """Store a fact's watermark (one-row table, replaced)."""
-    local_rows(
-        spark, [(table, value, load_id, at)],
-        "TableName string, Watermark timestamp_ntz, LoadId string, UpdatedAt timestamp_ntz",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{table}")
-
-
-def replace_rows(
-    target_path: str,
-    new_rows: DataFrame,
-    delete_keys: DataFrame,
-    key: str | Sequence[str],
-    staging_path: str,
-    partition_col: str = PARTITION_COL,
-) -> int:
-    """Delete target rows whose ``key`` is in ``delete_keys``, insert ``new_rows``; returns rows inserted.
-
-    Only touched month partitions are read and rewritten (their list is bounded
-    by the number of months, so it is collected to plan partition pruning).
-    """
-    spark = new_rows.sparkSession
-    keys = [key] if isinstance(key, str) else list(key)
-    new_rows = new_rows.persist()
-    inserted = new_rows.count()
-    old = read_table(spark, target_path)
-    if old is None:
-        new_rows.write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
-        new_rows.unpersist()
-        return inserted
-    old_hit = old.join(delete_keys.select(*keys).distinct(), keys, "left_semi")
-    months = {r[0] for r in old_hit.select(partition_col).distinct().collect()}
-    months |= {r[0] for r in new_rows.select(partition_col).distinct().collect()}
-    touched = old.where(F.col(partition_col).isin(sorted(months)))
-    kept = touched.join(delete_keys.select(*keys).distinct(), keys, "left_anti").select(*old.columns)
-    out = kept.unionByName(new_rows.select(*old.columns))
-    out.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col) \
-        .parquet(target_path)
-    still = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    empty = old.limit(0).drop(partition_col)
-    for m in sorted(months - still):
-        empty.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{partition_col}={m}")
-    new_rows.unpersist()
-    return inserted
+from starwright.functions.text import trimmed
+from starwright.session import timestamp_literal
 
 
 def watermark_slice(rows: DataFrame, watermark: _dt.datetime, col: str = "SrcModifiedAt",
                     look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
     """Rows strictly after the watermark (minus an optional look-back)."""
     return rows.where(F.col(col) > timestamp_literal(watermark - look_back))
+
+
+def rows_of_changed_keys(rows: DataFrame, key: str, mark: _dt.datetime) -> DataFrame:
+    """All rows of the business keys that have a row updated after ``mark``."""
+    changed = rows.where(F.col("updated_at") > timestamp_literal(mark)).select(trimmed(key).alias("__key")).distinct()
+    return rows.join(changed, trimmed(key) == F.col("__key"), "left_semi")

@@ -1,116 +1,31 @@
 """Warehouse loads: raw copy, silver full / incremental / subset loads, gold rebuild, load log.
 
-A load writes every table it builds into its own folder under the warehouse
-root (``<root>/<layer>/<load id>/<table>``) and, only after all data is
-written, appends one manifest row per table naming that folder. Readers take
-the newest manifest row of each table, so a load that stops halfway is
-invisible and is simply run again. Facts are partitioned by month and loaded
-incrementally with keyed partition rewrites (see
-:mod:`starwright.operators.incremental`).
+Each load writes its tables into new folders of a :class:`~starwright.store.WarehouseStore` and makes them
+current with one commit, watermarks included. A load that stops halfway is invisible and is simply run again.
+Facts are kept by month, and an incremental load writes only the months that it changes.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import threading
 import time
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import trimmed
-from starwright.operators.incremental import (
-    month_partition, read_table, read_watermark, replace_rows, watermark_slice, write_watermark,
-)
+from starwright.operators.incremental import rows_of_changed_keys, watermark_slice
 from starwright.operators.keys import row_key
 from starwright.plans.gold import GOLD_LEVELS, Gold
 from starwright.plans.lineage import affected_tables, table_level
 from starwright.plans.silver import FACTS, LOAD_LEVELS, Silver
 from starwright.plans.static import DOMAINS, calendar, static_dimension
-from starwright.session import local_rows, timestamp_literal
-from starwright.sources.bronze import export_csv
-from starwright.sources.erp import SourceTables, business_key
-
-LOG_SCHEMA = ("LoadId string, ObjectName string, ObjectType string, LoadLevel int, StartedAt timestamp_ntz, "
-              "FinishedAt timestamp_ntz, Seconds double, TableRows long, Status string, ErrorMessage string")
-
-FACT_TIME = {"fct_sales": "Period", "fct_inventory_movement": "Period", "fct_visit": "Period",
-             "fct_prescription": "Period", "fct_adverse_event": "Period"}
-
-
-def _utc(seconds: float) -> _dt.datetime:
-    return _dt.datetime.fromtimestamp(seconds, _dt.UTC).replace(tzinfo=None)
-
-
-class WarehouseStore:
-    """Folders, manifest and control tables of one warehouse root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log: list[tuple] = []
-        self._log_lock = threading.Lock()
-
-    def folder(self, layer: str, load_id: str, name: str) -> str:
-        return f"{self.root}/{layer}/{load_id}/{name}"
-
-    def manifest(self) -> DataFrame | None:
-        return read_table(self.spark, f"{self.root}/_manifest")
-
-    def current_paths(self, layer: str) -> dict[str, str]:
-        m = self.manifest()
-        if m is None:
-            return {}
-        latest = m.where(F.col("Layer") == layer).groupBy("Name").agg(F.max_by("Path", "CommittedSeq").alias("Path"))
-        return {r["Name"]: r["Path"] for r in latest.collect()}
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_paths(layer)[name])
-
-    def commit(self, layer: str, load_id: str, paths: dict[str, str], seq: int) -> None:
-        rows = [(layer, n, p, load_id, seq) for n, p in paths.items()]
-        local_rows(self.spark, rows, "Layer string, Name string, Path string, LoadId string, CommittedSeq long") \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
-
-    def next_seq(self) -> int:
-        m = self.manifest()
-        if m is None:
-            return 1
-        return int(m.agg(F.max("CommittedSeq")).first()[0] or 0) + 1
-
-    def record(self, load_id: str, name: str, kind: str, level: int, started: float, rows: int | None,
-               error: str | None = None) -> None:
-        finished = time.time()
-        row = (load_id, name, kind, level, _utc(started), _utc(finished), round(finished - started, 3), rows,
-               "Failed" if error else "Success", error or None)
-        with self._log_lock:
-            self.log.append(row)
-
-    def flush_log(self) -> DataFrame:
-        """Append the collected log rows to the load log table and return them."""
-        with self._log_lock:
-            rows, self.log = self.log, []
-        df = local_rows(self.spark, rows, LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_control/load_log")
-        return self.spark.read.parquet(f"{self.root}/_control/load_log")
-
-    def watermark_root(self) -> str:
-        return f"{self.root}/_control/watermark"
-
-
-def _write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write ``df`` and return its row count, observed during the write (no second scan)."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        # Few files for each month, and several tasks for a month with many rows.
-        writer = observed.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
+from starwright.session import stored, timestamp_literal
+from starwright.sources.bronze import LINEAGE_COLUMNS, bronze_ingest, export_csv
+from starwright.sources.erp import ERP_TABLES, SourceTables, business_key
+from starwright.store import MONTH, START_WATERMARK, Load, WarehouseStore, month_partition
 
 #: The source table of each fact.
 FACT_SOURCES = {"fct_sales": "sales_orders", "fct_inventory_movement": "inventory_movements", "fct_visit": "doctor_visits",
@@ -125,12 +40,13 @@ def stamp_fact(name: str, df: DataFrame, load_id: str, ts: _dt.datetime) -> Data
     return df.select(
         row_key(F.lit(name), F.col("ItemId")).alias("RowKey"),
         F.lit(load_id).alias("CreatedBy"), timestamp_literal(ts).alias("CreatedAt"),
-        "*", month_partition(FACT_TIME[name]).alias("PeriodMonth"),
+        "*", month_partition("Period").alias(MONTH),
     )
 
 
 def unstamp(df: DataFrame) -> DataFrame:
-    return df.drop("RowKey", "CreatedBy", "CreatedAt", "PeriodMonth")
+    """A stored fact's own columns."""
+    return df.drop("RowKey", "CreatedBy", "CreatedAt", MONTH, "UnresolvedCodes")
 
 
 def display_name(name: Column) -> Column:
@@ -139,12 +55,6 @@ def display_name(name: Column) -> Column:
     return F.replace(F.initcap(words), F.lit(" "), F.lit(""))
 
 
-def rows_of_changed_keys(rows: DataFrame, key: str, mark: _dt.datetime) -> DataFrame:
-    """All rows of the business keys that have a row updated after ``mark``."""
-    changed = rows.where(F.col("updated_at") > timestamp_literal(mark)).select(trimmed(key).alias("__key")).distinct()
-    return rows.join(changed, trimmed(key) == F.col("__key"), "left_semi")
-
-
 def fixed_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
     """The dimensions that no source table feeds: managed vocabularies and the day calendar."""
     return {f"dim_{domain}": static_dimension(spark, domain) for domain in DOMAINS} | {"dim_date": calendar(spark)}
@@ -158,6 +68,7 @@ def silver_load(
     incremental: bool = False,
     only: Iterable[str] | None = None,
     full_facts: bool = False,
+    load: Load | None = None,
 ) -> Silver:
     """Build silver tables level by level into ``store``.
 
@@ -165,42 +76,30 @@ def silver_load(
     versions (first load when there is none). Facts are replaced in full, or
     with ``incremental`` loaded past their watermark; ``full_facts`` ignores the
     watermarks, so that rows loaded before their customer or doctor find it. ``only`` limits the load
-    to some tables (the others are read from their current versions).
+    to some tables (the others are read from their current versions). The tables become current at the end,
+    or, if they are part of a larger ``load``, when its caller commits it.
     """
-    spark = src.spark
-    current = store.current_paths("silver")
-    previous = {n: spark.read.parquet(p) for n, p in current.items() if n not in FACTS}
+    spark, part = src.spark, load or store.begin(load_id)
+    current = part.layer("silver")
+    previous = {n: t for n, t in current.items() if n not in FACTS}
     chosen = set(only) if only is not None else None
-    untouched = {} if chosen is None else {n: t for n, t in stored_tables(store).items() if n not in chosen}
-    facts_from = src
-    if incremental and not full_facts:
-        marks = {t: read_watermark(spark, store.watermark_root(), n) for n, t in FACT_SOURCES.items()
-                 if n in current and n not in untouched}
+    untouched = {} if chosen is None else {n: unstamp(t) if n in FACTS else t for n, t in current.items() if n not in chosen}
+    facts_from, by_change = src, incremental and not full_facts
+    if by_change:
+        marks = {t: part.watermark("silver", n) for n, t in FACT_SOURCES.items() if n in current and n not in untouched}
         facts_from = src.replace(**{t: rows_of_changed_keys(src[t], business_key(t), m) for t, m in marks.items()})
-    written: dict[str, str] = {}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         started = time.time()
         try:
-            if name in FACTS:
-                in_place = incremental and not full_facts and name in current
-                rows = _load_fact(store, name, df, load_id, ts, in_place, current)
-                path = current[name] if in_place else store.folder("silver", load_id, name)
-                out = unstamp(spark.read.parquet(path))
-                if in_place:
-                    rows = out.count()
-            else:
-                path = store.folder("silver", load_id, name)
-                rows = _write_counted(df, path)
-                out = spark.read.parquet(path)
+            out = load_fact(part, name, df, ts, by_change) if name in FACTS else part.write("silver", name, df)
         except Exception as exc:
             store.record(load_id, name, "silver", table_level(name), started, None, str(exc) or repr(exc))
             raise
-        written[name] = path
-        store.record(load_id, name, "silver", table_level(name), started, rows)
+        store.record(load_id, name, "silver", table_level(name), started, part.tables["silver", name].rows)
         return out
 
-    silver = Silver(src, ts, load_id, previous=previous, keep=keep, built=untouched, fact_src=facts_from)
+    silver = Silver(src, ts, load_id, previous=previous, keep=keep, built=untouched, fact_src=facts_from, keep_codes=True)
     names = [n for level in sorted(LOAD_LEVELS) for n in LOAD_LEVELS[level] if chosen is None or n in chosen]
     try:
         if chosen is None:
@@ -210,59 +109,63 @@ def silver_load(
     except Exception:
         store.flush_log()
         raise
-    store.commit("silver", load_id, written, store.next_seq())
+    if load is None:
+        part.commit()
     return silver
 
 
 def stored_tables(store: WarehouseStore) -> dict[str, DataFrame]:
     """The silver tables as last loaded, facts without their load columns."""
-    read = {n: store.spark.read.parquet(p) for n, p in store.current_paths("silver").items()}
-    return {n: unstamp(t) if n in FACTS else t for n, t in read.items()}
-
-
-def _load_fact(store: WarehouseStore, name: str, rows: DataFrame, load_id: str, ts: _dt.datetime,
-               incremental: bool, current: dict[str, str]) -> int:
-    spark = rows.sparkSession
-    wm_root = store.watermark_root()
-    if not incremental:
-        path = store.folder("silver", load_id, name)
-        n = _write_counted(stamp_fact(name, rows, load_id, ts), path, "PeriodMonth")
-        top = spark.read.parquet(path).agg(F.max("SrcModifiedAt")).first()[0]
-        write_watermark(spark, wm_root, name, top or _dt.datetime(1900, 1, 1), load_id, ts)
-        return n
-    target = current[name]
-    mark = read_watermark(spark, wm_root, name)
-    key = RELOADED_TOGETHER.get(name, "ItemId")
-    changed = watermark_slice(rows, mark)
-    part = (changed if key == "ItemId" else rows.join(changed.select(key).distinct(), key, "left_semi").select(*rows.columns)).persist()
-    top = part.agg(F.max("SrcModifiedAt")).first()[0]
-    if top is None:
-        part.unpersist()
-        return 0
-    staging = store.folder("_staging", load_id, name)
-    n = replace_rows(target, stamp_fact(name, part, load_id, ts), part.select(key), key, staging)
-    write_watermark(spark, wm_root, name, top, load_id, ts)
-    part.unpersist()
-    return n
+    return {n: unstamp(store.read("silver", n)) if n in FACTS else store.read("silver", n) for n in store.names("silver")}
+
+
+def load_fact(load: Load, name: str, rows: DataFrame, ts: _dt.datetime, by_change: bool = True) -> DataFrame:
+    """Write a fact's rows, by month, and move its watermark; returns the whole fact.
+
+    With ``by_change`` a fact that exists takes in only rows changed after its watermark, by their key. Pass
+    all rows of each changed key then (see :func:`rows_of_changed_keys`).
+    """
+    mark, months = load.watermark("silver", name), None
+    rows = stamp_fact(name, rows, load.load_id, ts)
+    if by_change and ("silver", name) in load.tables:
+        key = RELOADED_TOGETHER.get(name)
+        rows = stored(rows if key else watermark_slice(rows, mark), f"{name}-changes")
+        newest = rows.agg(F.max("SrcModifiedAt")).first()[0]
+        months = load.upsert("silver", name, rows, key or "ItemId") if newest else set()
+    else:
+        newest = load.write("silver", name, rows, by_month=True).agg(F.max("SrcModifiedAt")).first()[0]
+        mark = START_WATERMARK
+    load.set_watermark("silver", name, max(mark, newest or mark))
+    if "UnresolvedCodes" in rows.columns:
+        index_unresolved(load, name, months)
+    return unstamp(load.read("silver", name))
+
+
+def index_unresolved(load: Load, name: str, months: set[int] | None = None) -> None:
+    """Note which source codes a fact's months hold that no key map knew: all months, or the given ones."""
+    if months is None or ("unresolved", name) in load.tables:
+        fact = load.read("silver", name, months).select(month_partition("Period").alias(MONTH), F.explode("UnresolvedCodes").alias("KeyColumn", "Code"))
+        found = fact.groupBy(MONTH, "KeyColumn", "Code").agg(F.count(F.lit(1)).alias("Lines"))
+        if months is None:
+            load.write("unresolved", name, found, by_month=True)
+        elif months:
+            load.write_months("unresolved", name, found, months)
 
 
 def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.datetime,
-                 csv_root: str | None = None) -> Gold:
+                 csv_root: str | None = None, load: Load | None = None) -> Gold:
     """Rebuild every gold table in full, level by level, stamping load id and time; optional CSV export.
 
     A failed table is logged, its level is finished and its error raised; the tables built earlier stay current.
+    As part of a larger ``load`` the tables become current when its caller commits it.
     """
-    spark = silver.spark
-    written: dict[str, str] = {}
+    part = load or store.begin(load_id)
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         started = time.time()
-        path = store.folder("gold", load_id, name)
         stamped = df.select(F.lit(load_id).alias("CreatedBy"), timestamp_literal(ts).alias("CreatedAt"), "*")
-        rows = _write_counted(stamped, path)
-        written[name] = path
-        store.record(load_id, name, "gold", level_of_gold(name), started, rows)
-        out = spark.read.parquet(path).drop("CreatedBy", "CreatedAt")
+        out = part.write("gold", name, stamped).drop("CreatedBy", "CreatedAt")
+        store.record(load_id, name, "gold", level_of_gold(name), started, part.tables["gold", name].rows)
         if csv_root:
             export_csv(out, f"{csv_root.rstrip('/')}/{name}")
         return out
@@ -285,7 +188,8 @@ def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.da
         if errors:
             store.flush_log()
             raise errors[0]
-    store.commit("gold", load_id, written, store.next_seq())
+    if load is None:
+        part.commit()
     return gold
 
 
@@ -296,6 +200,41 @@ def level_of_gold(name: str) -> int:
     return 0
 
 
+def copy_sources(src: SourceTables, load: Load, run_id: str, processing_ts: _dt.datetime) -> SourceTables:
+    """Copy the ten source tables into the raw layer of a load; returns the copies as source tables."""
+
+    def copy(table: str) -> tuple[str, DataFrame]:
+        started = time.time()
+        try:
+            raw = load.write("bronze", table, bronze_ingest(src[table], run_id, processing_ts))
+        except Exception as exc:
+            load.store.record(load.load_id, table, "bronze", 0, started, None, str(exc) or repr(exc))
+            raise
+        load.store.record(load.load_id, table, "bronze", 0, started, load.tables["bronze", table].rows)
+        return table, raw.drop(*LINEAGE_COLUMNS)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return SourceTables(src.spark, src.base_dir, dict(pool.map(copy, ERP_TABLES)))
+
+
+def refresh_warehouse(src: SourceTables, store: WarehouseStore, load_id: str, ts: _dt.datetime) -> None:
+    """Bring all three layers up to date with the sources, in one commit.
+
+    The first run fills an empty store. Later ones replace the raw copies, merge dimensions and maps from full
+    snapshots, load facts past their watermarks and rebuild gold. A run that stops, wherever it does, changes
+    nothing that readers see but the load log, and is repeated as it was.
+    """
+    load = store.begin(load_id)
+    try:
+        raw = copy_sources(src, load, load_id, ts)
+        silver = silver_load(raw, store, load_id, ts, incremental=True, load=load)
+        gold_rebuild(silver, store, load_id, ts, load=load)
+        load.commit()
+    finally:
+        if store.log:
+            store.flush_log()
+
+
 def subset_reload(src: SourceTables, store: WarehouseStore, root: str, load_id: str,
                   ts: _dt.datetime) -> list[str]:
     """Reload only the silver tables downstream of ``root``, in level order; returns them."""

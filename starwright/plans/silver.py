@@ -144,7 +144,9 @@ class Silver:
     ``previous`` holds the historised tables of an earlier load, keyed by table
     name; a table without a previous version is a first load (keys 1..n).
     ``built`` holds tables to use as they are. Facts read their rows from
-    ``fact_src``, which may hold only what a load has to look at.
+    ``fact_src``, which may hold only what a load has to look at. With
+    ``keep_codes`` a fact row remembers the source codes that no map knows, in
+    ``UnresolvedCodes`` (by key column; null if there are none).
     """
 
     def __init__(
@@ -157,6 +159,7 @@ class Silver:
         period: tuple[_dt.date, _dt.date] = (Q.PERIOD_START, Q.PERIOD_END),
         built: dict[str, DataFrame] | None = None,
         fact_src: SourceTables | None = None,
+        keep_codes: bool = False,
     ):
         self.src = src
         self.fact_src = fact_src or src
@@ -166,6 +169,7 @@ class Silver:
         self.previous = dict(previous or {})
         self.keep = keep or _materialise
         self.period = period
+        self.keep_codes = keep_codes
         self._tables: dict[str, DataFrame] = dict(built or {})
         self._static: dict[str, DataFrame] = {}
         self._keys: dict[str, DataFrame] = {}
@@ -538,7 +542,16 @@ class Silver:
     # ------------------------------------------------------------------ facts
     def _map(self, df: DataFrame, ref: str, code: str | F.Column, out: str) -> DataFrame:
         c = trimmed(code) if isinstance(code, str) else code
-        return resolve_key(df, self.lookup(ref), c, "Id", "MapKey", out)
+        found = resolve_key(df, self.lookup(ref), c, "Id", "MapKey", out)
+        return found.withColumn(f"__code_{out}", F.when((F.col(out) == -1) & (c != ""), c)) if self.keep_codes else found
+
+    def _unresolved(self, df: DataFrame) -> list[F.Column]:
+        """The codes that :meth:`_map` did not find, as one more column of a fact."""
+        codes = [c for c in df.columns if c.startswith("__code_")]
+        if not codes:
+            return []
+        known = F.map_filter(F.create_map(*[x for c in codes for x in (F.lit(c.removeprefix("__code_")), F.col(c))]), lambda _, code: code.isNotNull())
+        return [F.when(F.size(known) > 0, known).alias("UnresolvedCodes")]
 
     def sales_rows(self, sales: DataFrame) -> DataFrame:
         """fct_sales rows from already deduplicated sales lines (ItemId, IsSrcDuplicate present)."""
@@ -573,6 +586,7 @@ class Silver:
             Q.period_out_of_range("order_date", lo, hi).alias("IsPeriodOutOfRange"),
             "IsSrcDuplicate",
             F.col("updated_at").alias("SrcModifiedAt"),
+            *self._unresolved(s),
         )
 
     def dedup_sales(self, sales: DataFrame) -> DataFrame:
@@ -604,6 +618,7 @@ class Silver:
             Q.qty_outlier("quantity").alias("IsQtyOutlier"),
             "IsSrcDuplicate",
             F.col("updated_at").alias("SrcModifiedAt"),
+            *self._unresolved(m),
         )
 
     def fct_visit(self) -> DataFrame:
@@ -623,6 +638,7 @@ class Silver:
             F.lit(1).alias("VisitCnt"),
             "IsSrcDuplicate",
             F.col("updated_at").alias("SrcModifiedAt"),
+            *self._unresolved(v),
         )
 
     def fct_prescription(self) -> DataFrame:
@@ -639,6 +655,7 @@ class Silver:
             F.col("prescriptions_count").alias("PrescriptionsCnt"),
             "IsSrcDuplicate",
             F.col("updated_at").alias("SrcModifiedAt"),
+            *self._unresolved(p),
         )
 
     def adverse_event_rows(self, events: DataFrame) -> DataFrame:
@@ -663,6 +680,7 @@ class Silver:
             Q.logical_error("seriousness", "outcome").alias("IsLogicalError"),
             F.lit(1).alias("CaseCnt"),
             F.col("updated_at").alias("SrcModifiedAt"),
+            *self._unresolved(a),
         )
 
     def fct_adverse_event(self) -> DataFrame:

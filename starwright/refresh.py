@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import CALENDAR_END, CALENDAR_START
 from starwright.operators.history import current_rows
-from starwright.operators.incremental import read_table, read_watermark, replace_rows, watermark_slice, write_watermark
+from starwright.operators.incremental import rows_of_changed_keys
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.lineage import dependency_level
-from starwright.plans.loads import WarehouseStore, display_name, ingest_and_reload, load_report, silver_load, stamp_fact, unstamp
+from starwright.plans.loads import display_name, ingest_and_reload, load_fact, load_report, silver_load, unstamp
 from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
-from starwright.session import local_rows, scratch_path, stored, timestamp_literal
+from starwright.session import scratch_path, timestamp_literal
 from starwright.sources.bronze import ingest_registered, raw_as_source
 from starwright.sources.erp import SourceTables
+from starwright.store import MONTH, Load, WarehouseStore
 
 NEXT_LOAD_TS = DEFAULT_LOAD_TS + _dt.timedelta(days=1)
 
@@ -40,9 +41,9 @@ def changed_table_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_load(raw_as_source(spark, f"{root}/raw"), store, "first", DEFAULT_LOAD_TS)
     changed = src.replace(customers=src["customers_next"])
     names = ingest_and_reload(changed, f"{root}/raw", store, "customers", "run-2", NEXT_LOAD_TS, "reload", NEXT_LOAD_TS)
-    paths, counts = store.current_paths("silver"), []
+    counts = []
     for name in names:
-        rows = spark.read.parquet(paths[name])
+        rows = store.read("silver", name)
         if name not in FACTS:
             rows = current_rows(rows).where("not IsDeleted")
         level = F.lit(dependency_level(name)).alias("LoadLevel")
@@ -107,39 +108,39 @@ def dim_city_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 SALES_BATCHES = (_dt.datetime(2025, 1, 1), _dt.datetime(2026, 1, 1), None)
 
 
-def _month(date_key: str) -> Column:
-    """Year and month of a date key; the unknown day is a month of its own."""
-    return F.floor(F.col(date_key) / 100).cast("int")
-
-
 def agg_sales_daily_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sales aggregate, of which each batch rebuilds only the months whose lines it changed.
 
-    Each run writes its months to a folder of its own and then becomes their latest run, so a stopped run
-    leaves no half-written month, and a month that lost all lines is empty.
+    Fact, aggregate and watermark change with one commit, and the store remembers which run wrote each month, so
+    the next session goes on from there.
     """
-    src, root = SourceTables(spark, source_dir), scratch_path(spark, "daily-sales")
-    target, marks, latest = f"{root}/fct_sales", f"{root}/_watermark", {}
+    src, store = SourceTables(spark, source_dir), WarehouseStore(spark, scratch_path(spark, "daily-sales"))
     silver = Silver(src)
+    silver.prepare(["fct_sales"])
     for run, cut in enumerate(SALES_BATCHES, 1):
-        batch = src["sales_orders"]
-        if cut is not None:
-            batch = batch.where(F.col("updated_at") < timestamp_literal(cut))
-        new = watermark_slice(silver.sales_rows(silver.dedup_sales(batch)), read_watermark(spark, marks, "fct_sales"))
-        new = stored(new, "new-sales")
-        old, lines = read_table(spark, target), new.select("ItemId", "OrderDateKey")
-        if old is not None:
-            lines = lines.union(old.join(new, "ItemId", "left_semi").select("ItemId", "OrderDateKey"))
-        months = [r[0] for r in lines.select(_month("OrderDateKey")).distinct().collect()]
-        if not months:
-            continue
-        replace_rows(target, stamp_fact("fct_sales", new, f"run-{run}", DEFAULT_LOAD_TS), new.select("ItemId"), "ItemId", f"{root}/_staging/{run}")
-        changed = reduce(or_, [F.col("OrderDateKey").between(100 * m, 100 * m + 99) for m in months])
-        sales = unstamp(spark.read.parquet(target)).where(changed)
-        daily = Gold(Silver(src, built={**silver.built(), "fct_sales": sales})).agg_sales_daily()
-        daily.write.parquet(f"{root}/daily/RefreshRun={run}")
-        write_watermark(spark, marks, "fct_sales", new.agg(F.max("SrcModifiedAt")).first()[0], f"run-{run}", DEFAULT_LOAD_TS)
-        latest |= dict.fromkeys(months, run)
-    runs = local_rows(spark, list(latest.items()), "Month int, RefreshRun int")
-    daily = spark.read.parquet(f"{root}/daily")
-    return daily.withColumn("Month", _month("SKDateID")).join(F.broadcast(runs), ["Month", "RefreshRun"]).select(*daily.columns)
+        load = store.begin(f"run-{run}")
+        batch = src["sales_orders"] if cut is None else src["sales_orders"].where(F.col("updated_at") < timestamp_literal(cut))
+        changed = rows_of_changed_keys(batch, "order_line_id", load.watermark("silver", "fct_sales"))
+        load_fact(load, "fct_sales", silver.sales_rows(silver.dedup_sales(changed)), DEFAULT_LOAD_TS)
+        refresh_daily_sales(load, silver, run)
+        load.commit()
+    return store.read("gold", "agg_sales_daily")
+
+
+def refresh_daily_sales(load: Load, silver: Silver, run: int) -> None:
+    """Rebuild the daily sales of the months whose sales lines ``load`` wrote, marked with ``RefreshRun``.
+
+    Lines dated outside the calendar share the unknown day, so a change to any of them reads them all.
+    """
+    fact, daily = ("silver", "fct_sales"), ("gold", "agg_sales_daily")
+    changed, known = load.written.get(fact, set()), range(CALENDAR_START.year * 100, CALENDAR_END.year * 100 + 13)
+    if not changed:
+        return
+    undated = {m for m in load.tables[fact].folders if m not in known} if any(m not in known for m in changed) else set()
+    sales = unstamp(load.read(*fact, months=changed | undated))
+    rows = Gold(Silver(silver.src, built={**silver.built(), "fct_sales": sales})).agg_sales_daily()
+    rows = rows.select("*", F.lit(run).alias("RefreshRun"), F.floor(F.col("SKDateID") / 100).cast("int").alias(MONTH))
+    if daily in load.tables:
+        load.write_months(*daily, rows, {m if m in known else -1 for m in changed})
+    else:
+        load.write(*daily, rows, by_month=True)

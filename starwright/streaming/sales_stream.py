@@ -11,8 +11,8 @@ micro-batch with that state and emits, per changed line, either
   becomes a duplicate.
 
 ``foreachBatch`` turns ``row`` outputs into fact rows, re-flags the stored rows
-of ``flag`` outputs and upserts both into the month-partitioned target by
-``ItemId``. The duplicate flag is "highest row_id > lowest row_id", so a
+of ``flag`` outputs and upserts both into the stored fact by ``ItemId``, with one
+commit for each micro-batch. The duplicate flag is "highest row_id > lowest row_id", so a
 duplicate that arrives later corrects the line emitted earlier, the result
 does not depend on arrival order or batch sizes, and a replayed batch after a
 restart rewrites the same rows.
@@ -23,15 +23,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starwright.functions.text import trimmed
-from starwright.operators.incremental import month_partition, read_table, replace_rows
 from starwright.plans.silver import Silver
+from starwright.session import stored
 from starwright.sources.erp import SOURCE_SCHEMAS
+from starwright.store import MONTH, WarehouseStore, month_partition
 
 STATE_SCHEMA = T.StructType([T.StructField("min_row", T.LongType()), T.StructField("max_row", T.LongType())])
 OUTPUT_SCHEMA = T.StructType(
@@ -83,38 +84,36 @@ def line_changes(stream: DataFrame) -> DataFrame:
         line_tracker(list(_SOURCE_COLUMNS)), OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
 
 
-def upsert_lines(silver: Silver, target_path: str, staging_root: str, changes: DataFrame, batch_id: int) -> int:
-    """Fact rows of the lines a micro-batch changed, upserted into the target; returns lines written."""
-    spark = changes.sparkSession
-    changes = changes.persist()
+def upsert_lines(silver: Silver, store: WarehouseStore, changes: DataFrame, batch_id: int) -> None:
+    """Write the fact rows of the lines that a micro-batch changed."""
+    load, fact = store.begin(f"batch-{batch_id}"), ("silver", "fct_sales")
+    changes = stored(changes, "line-changes")
     fresh = changes.where(F.col("Kind") == "row").withColumn(
         "IsSrcDuplicate", F.col("SrcMaxRowId") > F.col("SrcMinRowId"))
-    rows = silver.sales_rows(fresh).withColumn("PeriodMonth", month_partition("Period"))
-    old = read_table(spark, target_path)
-    if old is not None:
+    rows = silver.sales_rows(fresh).withColumn(MONTH, month_partition("Period"))
+    if fact in load.tables:
         flagged = changes.where(F.col("Kind") == "flag").select("ItemId")
-        reflag = old.join(flagged, "ItemId", "left_semi").withColumn("IsSrcDuplicate", F.lit(True))
-        rows = rows.unionByName(reflag.select(*rows.columns))
-    written = replace_rows(target_path, rows, rows.select("ItemId"), "ItemId", f"{staging_root}/batch-{batch_id}")
-    changes.unpersist()
-    return written
+        reflag = load.read(*fact).join(flagged, "ItemId", "left_semi").withColumn("IsSrcDuplicate", F.lit(True))
+        rows = rows.unionByName(reflag.withColumn(MONTH, month_partition("Period")))
+        load.upsert(*fact, stored(rows, "changed-lines"), "ItemId")
+    else:
+        load.write(*fact, rows, by_month=True)
+    load.commit()
 
 
-def run_sales_stream(silver: Silver, source_path: str, target_path: str, checkpoint: str, staging_root: str,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Consume every sales file available now (micro-batches of ``files_per_batch`` files) and return the target."""
-    spark: SparkSession = silver.spark
+def run_sales_stream(silver: Silver, source_path: str, root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Consume every sales file available now (micro-batches of ``files_per_batch`` files).
+
+    Returns the sales fact of the warehouse below ``root``.
+    """
+    spark, store = silver.spark, WarehouseStore(silver.spark, root)
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["sales_orders"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
     query = (line_changes(stream).writeStream
              .outputMode("update")
-             .foreachBatch(lambda df, bid: upsert_lines(silver, target_path, staging_root, df, bid))
+             .foreachBatch(lambda df, bid: upsert_lines(silver, store, df, bid))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return final_table(spark, target_path)
-
-
-def final_table(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop("PeriodMonth")
+    return store.read("silver", "fct_sales")

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright import jobs
-from starwright.operators.incremental import read_watermark, write_watermark
 from starwright.operators.lineage import downstream_closure
-from starwright.plans.loads import WarehouseStore, batch_before, silver_load, unstamp
+from starwright.plans.loads import batch_before, silver_load
 from starwright.plans.silver import DEFAULT_LOAD_TS, Silver
 from starwright.session import scratch_path
 from starwright.sources.erp import ERP_TABLES, SourceTables
+from starwright.store import WarehouseStore
 
 
 def test_cases_keep_one_latest_version_and_forced_facts_equal_a_first_load(spark, sf001):
@@ -21,7 +21,7 @@ def test_cases_keep_one_latest_version_and_forced_facts_equal_a_first_load(spark
     store = WarehouseStore(spark, scratch_path(spark, "daily"))
     silver_load(batch_before(src, dt.datetime(2025, 1, 1), ERP_TABLES), store, "first", dt.datetime(2025, 1, 1))
     silver_load(src, store, "daily", DEFAULT_LOAD_TS, incremental=True)
-    cases = spark.read.parquet(store.current_paths("silver")["fct_adverse_event"])
+    cases = store.read("silver", "fct_adverse_event")
     latest = cases.groupBy("DocumentNumber").agg(F.count_if("IsLatestVersion").alias("n")).where("n > 1")
     assert latest.count() == 0 and cases.count() == Silver(src, DEFAULT_LOAD_TS).table("fct_adverse_event").count()
 
@@ -48,9 +48,11 @@ def test_watermarks_do_not_shift_with_the_time_zone(spark, zone):
     before, at = spark.conf.get("spark.sql.session.timeZone"), dt.datetime(2025, 3, 30, 3, 30)
     try:
         spark.conf.set("spark.sql.session.timeZone", zone)
-        folder = scratch_path(spark, "marks")
-        write_watermark(spark, folder, "fct_sales", at, "load", at)
-        assert read_watermark(spark, folder, "fct_sales") == at
+        load = WarehouseStore(spark, scratch_path(spark, "marks")).begin("load")
+        load.write("silver", "fct_sales", spark.range(1))
+        load.set_watermark("silver", "fct_sales", at)
+        load.commit()
+        assert WarehouseStore(spark, load.store.root).begin("next").watermark("silver", "fct_sales") == at
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 

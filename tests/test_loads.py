@@ -57,10 +57,10 @@ def test_stream_upsert_is_order_and_batch_independent(spark, sf0001):
             .coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part-{part}"))
     silver = Silver(SourceTables(spark, sf0001), DEFAULT_LOAD_TS)
     root = tempfile.mkdtemp(prefix="sales-stream-out-")
-    out = run_sales_stream(silver, os.path.join(folder, "*"), f"{root}/t", f"{root}/ck", f"{root}/st")
+    out = run_sales_stream(silver, os.path.join(folder, "*"), f"{root}/t", f"{root}/ck")
     full = silver.table("fct_sales")
     assert not diff(out.select(*full.columns).collect(), full.collect())
-    again = run_sales_stream(silver, os.path.join(folder, "*"), f"{root}/t", f"{root}/ck", f"{root}/st")
+    again = run_sales_stream(silver, os.path.join(folder, "*"), f"{root}/t", f"{root}/ck")
     assert again.count() == full.count()
 
 
@@ -130,8 +130,9 @@ def test_subset_reload_touches_only_downstream_tables(spark, sf0001):
 
 
 def test_changed_table_copy_then_reload(spark, sf0001):
-    from starwright.plans.loads import WarehouseStore, ingest_and_reload, silver_load
+    from starwright.plans.loads import ingest_and_reload, silver_load
     from starwright.sources.bronze import ingest_registered, raw_as_source
+    from starwright.store import WarehouseStore
 
     root = tempfile.mkdtemp(prefix="copy-reload-")
     src = SourceTables(spark, sf0001)
@@ -143,5 +144,5 @@ def test_changed_table_copy_then_reload(spark, sf0001):
     assert set(reloaded) == {"dim_territory", "dim_employee", "ref_employee", "fct_visit", "fct_prescription",
                              "fct_sales", "fct_inventory_movement"}
     current = store.current_paths("silver")
-    assert all("/load-2/" in current[n] for n in ("dim_territory", "dim_employee", "ref_employee"))
-    assert "/load-1/" in current["dim_product"]
+    assert all("/load-2/" in current[n][0] for n in ("dim_territory", "dim_employee", "ref_employee"))
+    assert "/load-1/" in current["dim_product"][0]

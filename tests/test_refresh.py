@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starwright import jobs, refresh
 from starwright.operators.history import SchemaMismatch
-from starwright.plans.loads import WarehouseStore, gold_rebuild, silver_load, stored_tables
+from starwright.plans.loads import gold_rebuild, silver_load, stored_tables
 from starwright.plans.silver import DEFAULT_LOAD_TS, Silver
 from starwright.session import scratch_path, stored
 from starwright.sources.erp import SourceTables
+from starwright.store import WarehouseStore
 
 from compare import diff
 
