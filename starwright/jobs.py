@@ -23,6 +23,7 @@ from starwright.operators.audit import (
 from starwright.operators.history import schema_check
 from starwright.plans import history_replay as H
 from starwright.plans import measures as M
+from starwright.plans import reach, stock
 from starwright.plans import reports as R
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.lineage import closure, table_level, table_registry
@@ -30,12 +31,13 @@ from starwright.operators.incremental import rows_of_changed_keys
 from starwright.plans.loads import (
     FACT_SOURCES, batch_before, gold_rebuild, load_fact, load_report, silver_load, subset_reload, unstamp,
 )
+from starwright.plans.reach import monthly_members
 from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
 from starwright.plans.static import DOMAINS, static_dimension
 from starwright.session import local_rows, scratch_path, stored, timestamp_literal
 from starwright.sources.bronze import ingest_registered, raw_as_source, read_raw
 from starwright.sources.erp import ERP_TABLES, SOURCE_SCHEMAS, SourceTables, business_key
-from starwright.store import WarehouseStore
+from starwright.store import MONTH, WarehouseStore, month_partition
 
 RUN_ID = "run-0001"
 PROCESSING_TS = _dt.datetime(2026, 1, 1, 6, 0, 0)
@@ -379,6 +381,22 @@ plan_attainment = _on_source(R.plan_attainment)
 call_plan_execution = _on_source(R.call_plan_execution)
 latest_stock_position = _on_source(R.latest_stock_position)
 visit_mix = _on_source(R.visit_mix)
+territory_sales_restated = _on_source(R.territory_sales_restated)
+
+
+def distinct_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct clients and doctors per product and period, counted from stored monthly sets of members."""
+    monthly = stored(monthly_members(Warehouse(spark, source_dir).gold), "monthly-members")
+    return reach.distinct_reach(monthly)
+
+
+def stock_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stock of every warehouse and product at each month-end, stored by month."""
+    store = WarehouseStore(spark, scratch_path(spark, "stock"))
+    load, snapshot = store.begin("stock"), stock.stock_month_end(SourceTables(spark, source_dir))
+    load.write("gold", "stock_month_end", snapshot.withColumn(MONTH, month_partition("SnapshotDate")), by_month=True)
+    load.commit()
+    return store.read("gold", "stock_month_end")
 
 
 # -------------------------------------------------------------------------- audits

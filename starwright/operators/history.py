@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -344,6 +344,28 @@ def as_of_join(facts: DataFrame, versions: DataFrame, on: str | Sequence[str], a
     return joined
 
 
+def as_of_stream(facts: DataFrame, versions: DataFrame, on: str, at: str, start: str, values: Sequence[str]) -> DataFrame:
+    """Attach to each fact the ``values`` of the last version that started at or before ``at``; null if none had.
+
+    Facts and versions of a key and month pass by in order of time, so no fact meets more than one version,
+    however many there are. A month starts with the version that the months before it ended with, and a key with
+    many facts is split by month. A key's versions must start at different times; a null ``at`` finds none.
+    """
+    month, version = F.trunc("_time", "month").alias("_month"), F.struct(*values)
+    starts = versions.select(on, F.col(start).cast("timestamp_ntz").alias("_time"), version.alias("_version")).select("*", month)
+    rows = facts.select("*", F.col(at).cast("timestamp_ntz").alias("_time")).select("*", month)
+    ends = starts.groupBy(on, "_month").agg(F.max_by("_version", "_time").alias("_version"))
+    earlier = Window.partitionBy(on).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = rows.select(on, "_month").distinct().join(ends, [on, "_month"], "full_outer")
+    carried = months.select(on, "_month", F.last("_version", True).over(earlier).alias("_version")).where(F.col("_version").isNotNull())
+    # At the same time what is carried over comes first, then the month's own version, then the facts.
+    brought = carried.select(on, F.col("_month").cast("timestamp_ntz").alias("_time"), "_version", "_month", F.lit(0).alias("_order"))
+    stream = rows.withColumn("_order", F.lit(2)).unionByName(starts.withColumn("_order", F.lit(1)).union(brought), allowMissingColumns=True)
+    so_far = Window.partitionBy(on, "_month").orderBy("_time", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    found = stream.withColumn("_found", F.last("_version", True).over(so_far)).where("_order = 2")
+    return found.select(*facts.columns, *[F.when(F.col("_time").isNotNull(), F.col("_found")[v]).alias(v) for v in values])
+
+
 def version_counts(dim: DataFrame, key_col: str, nk: str = "Id") -> DataFrame:
     """Versions per natural key, for keys with more than one (unknown member excluded)."""
     return (

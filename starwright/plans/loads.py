@@ -11,6 +11,7 @@ import datetime as _dt
 import time
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,14 +145,52 @@ def load_fact(load: Load, name: str, rows: DataFrame, ts: _dt.datetime, by_chang
 def index_unresolved(load: Load, name: str, months: set[int] | None = None) -> None:
     """Note which source codes a fact's months hold that no key map knew: all months, or the given ones."""
     if months is None or ("unresolved", name) in load.tables:
-        fact = load.read("silver", name, months).select(month_partition("Period").alias(MONTH), F.explode("UnresolvedCodes").alias("KeyColumn", "Code"))
-        found = fact.groupBy(MONTH, "KeyColumn", "Code").agg(F.count(F.lit(1)).alias("Lines"))
+        fact = load.read("silver", name, months).select(month_partition("Period").alias("Month"), F.explode("UnresolvedCodes").alias("KeyColumn", "Code"))
+        found = fact.groupBy("Month", "KeyColumn", "Code").agg(F.count(F.lit(1)).alias("Lines")).withColumn(MONTH, F.col("Month"))
         if months is None:
             load.write("unresolved", name, found, by_month=True)
         elif months:
             load.write_months("unresolved", name, found, months)
 
 
+#: The map that each key column of a fact points to.
+KEY_MAPS = {"ClientMapKey": "ref_client_account", "DoctorMapKey": "ref_doctor", "EmployeeMapKey": "ref_employee",
+            "ProductMapKey": "ref_product", "WarehouseMapKey": "ref_warehouse"}
+
+
+def _codes_but(column: str) -> Column:
+    """The unresolved codes of a fact row's other key columns."""
+    return F.map_filter("UnresolvedCodes", lambda key, _: key != column)
+
+
+def repair_unresolved(load: Load, name: str, silver: Silver, columns: Iterable[str] = tuple(KEY_MAPS)) -> DataFrame:
+    """Give stored fact rows the keys of members that became known after them.
+
+    The index of unresolved codes tells which months hold such rows; only these are read and written, and the
+    watermark stays. Returns the repaired rows as they were, with ``KeyColumn``, ``Code`` and the ``MapKey``
+    that they now have, one for each repaired key.
+    """
+    known = reduce(DataFrame.union, [silver.lookup(KEY_MAPS[c]).select(F.lit(c).alias("KeyColumn"), F.col("Id").alias("Code"), "MapKey") for c in columns])
+    late = stored(load.read("unresolved", name).join(known, ["KeyColumn", "Code"]), "late-members")
+    held = late.select("Month", "KeyColumn").distinct().collect()  # at most one row for each month and key column
+    months = {r["Month"] for r in held}
+    before = load.read("silver", name, months)
+    keys = late.select("KeyColumn", "Code", "MapKey").distinct()
+    repaired = before.select("*", F.explode("UnresolvedCodes").alias("KeyColumn", "Code")).join(keys, ["KeyColumn", "Code"])
+    after = before
+    for column in sorted({r["KeyColumn"] for r in held}):
+        found = keys.where(F.col("KeyColumn") == column).select(F.col("Code").alias("_code"), F.col("MapKey").alias("_key"))
+        others = _codes_but(column)
+        after = after.join(found, F.col("UnresolvedCodes")[column] == F.col("_code"), "left").withColumns({
+            column: F.coalesce("_key", column),
+            "UnresolvedCodes": F.when(F.col("_key").isNull(), F.col("UnresolvedCodes")).when(F.size(others) > 0, others),
+        }).drop("_code", "_key")
+    if months:
+        load.write_months("silver", name, after.withColumn(MONTH, month_partition("Period")), months)
+        index_unresolved(load, name, months)
+    return repaired
+
+
 def gold_rebuild(silver: Silver, store: WarehouseStore, load_id: str, ts: _dt.datetime,
                  csv_root: str | None = None, load: Load | None = None) -> Gold:
     """Rebuild every gold table in full, level by level, stamping load id and time; optional CSV export.

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from starwright.functions import dates as D
 from starwright.functions import quality as Q
-from starwright.functions.text import NA, trimmed
+from starwright.functions.dates import date_key
+from starwright.functions.text import NA, clean_text, rtrimmed, trimmed
 from starwright.operators.dedup import dedup_first, latest_version, pick_row
 from starwright.operators.drill import drill_across
+from starwright.operators.history import as_of_stream
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.measures import ratio
 from starwright.plans.static import MOVEMENT_SYNONYMS
+from starwright.session import stored
 from starwright.sources.erp import SourceTables
 
 REPORT_YEAR = 2025
@@ -428,3 +431,27 @@ def sales_quality_flags(silver) -> DataFrame:
         F.count_if(any_flag).alias("__flagged"),
     )
     return out.select("YearMonth", "Lines", *checks, ratio(F.col("__flagged"), F.col("Lines")).alias("FlaggedShare"))
+
+
+def territory_sales_restated(src: SourceTables) -> DataFrame:
+    """Net sales by month and territory: by the rep's territory on the order date, and by the present one.
+
+    Lines are summed by rep and day before the rep's history is looked up.
+    """
+    lines = dedup_first(src["sales_orders"].withColumn("order_line_id", trimmed("order_line_id")), "order_line_id")
+    returned = F.coalesce(rtrimmed("status") == "RETURN", F.lit(False))
+    daily = lines.where((date_key("order_date") != -1) & ~returned).groupBy(trimmed("employee_id").alias("Rep"), "order_date").agg(
+        F.count(F.lit(1)).alias("Lines"), F.sum("line_amount").alias("Net")
+    )
+    employees = src["employees"].select(trimmed("employee_id").alias("Rep"), "updated_at", "row_id", clean_text("territory", NA).alias("Then"))
+    versions = latest_version(employees, ["Rep", "updated_at"])
+    latest = versions.groupBy("Rep").agg(F.max_by("Then", "updated_at").alias("Now"))
+    credited = as_of_stream(stored(daily, "sales-by-rep"), versions, "Rep", "order_date", "updated_at", ["Then"]).join(latest, "Rep", "left")
+    blank = F.coalesce(F.col("Rep") == "", F.lit(True))
+    both = F.array(*[F.struct(F.when(blank, NA).otherwise(F.coalesce(c, F.lit(NA))).alias("Territory"), F.lit(c).alias("_credit")) for c in ("Then", "Now")])
+    rows = credited.select(F.date_format("order_date", "yyyy-MM").alias("YearMonth"), "Lines", "Net", F.inline(both))
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("_credit") == when, F.col(of))), F.lit(0)).cast(kind).alias(f"{of}{when}")
+        for when in ("Then", "Now") for of, kind in (("Lines", "long"), ("Net", MONEY_SUM))
+    ]
+    return rows.groupBy("YearMonth", "Territory").agg(*sums)

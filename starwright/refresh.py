@@ -12,16 +12,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import CALENDAR_END, CALENDAR_START
+from starwright.functions.dates import CALENDAR_END, CALENDAR_START, key_to_date
 from starwright.operators.history import current_rows
 from starwright.operators.incremental import rows_of_changed_keys
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.lineage import dependency_level
-from starwright.plans.loads import display_name, ingest_and_reload, load_fact, load_report, silver_load, unstamp
+from starwright.plans.loads import (
+    display_name, ingest_and_reload, load_fact, load_report, refresh_warehouse, repair_unresolved, silver_load, unstamp,
+)
 from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
-from starwright.session import scratch_path, timestamp_literal
-from starwright.sources.bronze import ingest_registered, raw_as_source
+from starwright.session import local_rows, scratch_path, stored, timestamp_literal
+from starwright.sources.bronze import bronze_ingest, ingest_registered, raw_as_source
 from starwright.sources.erp import SourceTables
+from starwright.sources.staged import extract_changes, publish, stage
 from starwright.store import MONTH, Load, WarehouseStore
 
 NEXT_LOAD_TS = DEFAULT_LOAD_TS + _dt.timedelta(days=1)
@@ -30,6 +33,60 @@ NEXT_LOAD_TS = DEFAULT_LOAD_TS + _dt.timedelta(days=1)
 CLIENT_TABLES = ("dim_region", "dim_chain", "dim_legal_entity", "dim_city", "dim_client_account", "ref_client_account")
 
 
+def stored_layers(store: WarehouseStore) -> DataFrame:
+    """Every stored table of the three layers with its rows, as the last commit counted them."""
+    shown = {"dim_source_system": "DimSrcSystem"}
+    rows = [(layer, shown.get(name, name), table.rows) for (layer, name), table in store.tables().items() if layer in ("bronze", "silver", "gold")]
+    tables = local_rows(store.spark, rows, "Layer string, ObjectName string, RowCnt long")
+    as_named = (F.col("Layer") == "bronze") | F.col("ObjectName").isin(*shown.values())
+    return tables.withColumn("ObjectName", F.when(as_named, F.col("ObjectName")).otherwise(display_name(F.col("ObjectName"))))
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse in one run: raw copies, silver and gold, all current at the same moment.
+
+    Returns each stored table with its rows.
+    """
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    refresh_warehouse(SourceTables(spark, source_dir), store, "full", DEFAULT_LOAD_TS)
+    return stored_layers(store)
+
+
+def late_customer_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines loaded before their customer get it once the next customer extract has it.
+
+    Returns the repaired lines by month and customer code.
+    """
+    src, store = SourceTables(spark, source_dir), WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    silver_load(src, store, "first", DEFAULT_LOAD_TS, only=["dim_client_account", "ref_client_account", "fct_sales"])
+    silver = silver_load(src.replace(customers=src["customers_next"]), store, "next", NEXT_LOAD_TS, only=CLIENT_TABLES)
+    load = store.begin("repair")
+    repaired = repair_unresolved(load, "fct_sales", silver, ["ClientMapKey"])
+    load.commit()
+    codes = silver.current("ref_client_account").select("MapKey", "ClientAccountKey")
+    accounts = silver.current("dim_client_account").select("ClientAccountKey", F.col("Id").alias("AccountId"))
+    month = F.trunc(key_to_date("OrderDateKey"), "month").alias("MonthStart")
+    return repaired.join(codes, "MapKey").join(accounts, "ClientAccountKey").groupBy(month, F.col("Code").alias("CustomerId"), "AccountId").agg(
+        F.count("*").alias("Lines"), F.coalesce(F.sum("NetAmount"), F.lit(0)).cast(MONEY_SUM).alias("NetAmount")
+    )
+
+
+#: What makes a customer differ from one extract to the next.
+CUSTOMER_COLUMNS = ("edrpou", "tax_id", "name", "customer_type", "chain_name", "region", "city", "address", "is_active")
+
+
+def staged_customer_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the next customer extract, compare it with the raw copy, and publish it; returns what changed."""
+    src, store = SourceTables(spark, source_dir), WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    load = store.begin("run-1")
+    old = load.write("bronze", "customers", bronze_ingest(src["customers"], "run-1", DEFAULT_LOAD_TS))
+    load.commit()
+    new = stage(store, "customers", src["customers_next"], "run-2", NEXT_LOAD_TS)
+    changes = stored(extract_changes(old, new, "customer_id", CUSTOMER_COLUMNS), "customer-changes")
+    publish(store, "customers")
+    return changes.withColumnRenamed("Id", "CustomerId")
+
+
 def changed_table_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the next customer extract over the raw customers, then reload the silver tables that it feeds.
 
