@@ -67,10 +67,10 @@ def logical_error(seriousness: str | Column, outcome: str | Column) -> Column:
 def report_valid_sales(lo: _dt.date, hi: _dt.date) -> Column:
     """Report-time rule for sales lines: dated in the period, in UAH, positive quantity, not cancelled or returned.
 
-    NULLs fail each test.
+    NULLs fail each test; trailing spaces do not matter.
     """
-    return (F.col("order_date").between(F.lit(lo), F.lit(hi)) & (F.col("currency") == "UAH")
-            & (F.col("quantity") > 0) & ~F.col("status").isin("CANCELLED", "RETURN"))
+    return (F.col("order_date").between(F.lit(lo), F.lit(hi)) & (F.rtrim("currency") == "UAH")
+            & (F.col("quantity") > 0) & ~F.rtrim("status").isin("CANCELLED", "RETURN"))
 
 
 def report_valid_movements(lo: _dt.date, hi: _dt.date, limit: int = QTY_OUTLIER_LIMIT) -> Column:

@@ -2,8 +2,7 @@
 
 A row is picked by its rank within its key, so the scan reads only the columns
 that are used later. Spark limits the ranks within each task before the shuffle,
-so a business key with a large share of all rows arrives as one row per task;
-only where the key's rows are also counted do they all meet.
+so a business key with a large share of all rows arrives as a row or two per task.
 """
 
 from __future__ import annotations
@@ -25,22 +24,16 @@ def pick_row(
     key: str | Sequence[str],
     order: Sequence[str | Column],
     highest: bool,
-    count_as: str | None = None,
 ) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is highest (or lowest).
 
     ``order`` must break every tie (end it with a unique column such as
-    ``row_id``). With ``count_as`` the number of rows the key had is added.
-    Key columns must already hold the values to group by.
+    ``row_id``). Key columns must already hold the values to group by.
     """
     keys = _cols(key)
     by_order = [F.col(o) if isinstance(o, str) else o for o in order]
-    rows_of_key = Window.partitionBy(*keys)
-    first = F.row_number().over(rows_of_key.orderBy(*[o.desc() if highest else o.asc() for o in by_order]))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*[o.desc() if highest else o.asc() for o in by_order]))
     payload = [c for c in df.columns if c not in keys]
-    if count_as:
-        df = df.withColumn(count_as, F.count(F.lit(1)).over(rows_of_key))
-        payload.append(count_as)
     return df.withColumn(_RANK, first).where(F.col(_RANK) == 1).select(*keys, *payload)
 
 
@@ -54,9 +47,15 @@ def latest_version(
 def dedup_first(
     df: DataFrame, key: str | Sequence[str], order: str = "row_id", flag: str = "IsSrcDuplicate"
 ) -> DataFrame:
-    """The row with the lowest ``order`` per key; ``flag`` tells whether the key had several rows."""
-    out = pick_row(df, key, [order], highest=False, count_as="__n")
-    return out.withColumn(flag, F.col("__n") > 1).drop("__n")
+    """The row with the lowest ``order`` per key; ``flag`` tells whether the key had several rows.
+
+    Two rows per key are enough to tell, so no more than two leave each task.
+    """
+    keys = _cols(key)
+    by_order = Window.partitionBy(*keys).orderBy(order)
+    two = df.withColumn(_RANK, F.row_number().over(by_order)).where(F.col(_RANK) <= 2)
+    flagged = two.withColumn(flag, F.lead(_RANK).over(by_order).isNotNull()).where(F.col(_RANK) == 1)
+    return flagged.select(*keys, *[c for c in df.columns if c not in keys], flag)
 
 
 def flag_latest_version(

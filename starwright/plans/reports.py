@@ -217,7 +217,7 @@ def product_region_month_360(src: SourceTables, date_from: _dt.date = REPORT_FRO
 
     mv = dedup_first(src["inventory_movements"], "movement_id").where(Q.report_valid_movements(date_from, date_to))
     mv = mv.join(wh, mv["warehouse_id"] == wh["__wid"], "left")
-    t = F.col("movement_type")
+    t = rtrimmed("movement_type")
     sign = (F.when(t.isin(*MOVEMENT_SYNONYMS["IN"]), 1)
             .when(t.isin(*MOVEMENT_SYNONYMS["OUT"], *MOVEMENT_SYNONYMS["WRITEOFF"]), -1).otherwise(0))
     m = mv.groupBy(month("movement_date"), F.col("__wreg").alias("Region"), F.col("product_id").alias("ProductId")).agg(
@@ -240,7 +240,7 @@ def product_region_month_360(src: SourceTables, date_from: _dt.date = REPORT_FRO
                   highest=True).where(in_period("report_date"))
     a = ae.groupBy(month("report_date"), F.col("region").alias("Region"), F.col("product_id").alias("ProductId")).agg(
         F.count(F.lit(1)).alias("AeCases"),
-        F.count_if(F.col("seriousness").isin("Serious", "Critical")).alias("AeSerious"))
+        F.count_if(rtrimmed("seriousness").isin("Serious", "Critical")).alias("AeSerious"))
 
     grain = ["Month", "Region", "ProductId"]
     aligned = drill_across([
@@ -268,7 +268,8 @@ def product_region_month_360(src: SourceTables, date_from: _dt.date = REPORT_FRO
 
 def _ratio2(num: Column, den: Column) -> Column:
     """num / den rounded half away from zero to 2 decimals; NULL for a zero divisor."""
-    q = F.try_divide(num.cast("decimal(38,4)"), F.nullif(den, F.lit(0)).cast("decimal(20,0)"))
+    # Operands of so many digits leave the quotient 17 decimals, so that it is rounded only once.
+    q = F.try_divide(num.cast("decimal(22,4)"), F.nullif(den, F.lit(0)).cast("decimal(12,0)"))
     return F.round(q, 2).cast("decimal(18,2)")
 
 
@@ -285,7 +286,7 @@ def doctor_360(src: SourceTables, n: int = 50) -> DataFrame:
                   highest=True)
     ae = ae.groupBy(F.col("reporter_doctor_id").alias("doctor_id")).agg(
         F.count(F.lit(1)).alias("AeReported"),
-        F.count_if(F.col("seriousness").isin("Serious", "Critical")).alias("AeSerious"))
+        F.count_if(rtrimmed("seriousness").isin("Serious", "Critical")).alias("AeSerious"))
     emp = latest_version(src["employees"], "employee_id")
     rep = emp.select(F.col("employee_id").alias("__eid"), F.col("full_name").alias("RepName"),
                      F.col("territory").alias("Territory"), F.col("manager_id").alias("__mid"))
@@ -337,7 +338,7 @@ def plan_attainment(src: SourceTables) -> DataFrame:
         F.col("employee_id").alias("EmployeeId"), F.col("full_name").alias("EmployeeName"))
     j = planned.join(emp, "EmployeeId", "inner").join(actual, ["YearMonth", "EmployeeId"], "left")
     pct = F.when((F.col("PlannedAmount") > 0) & F.col("__lines").isNotNull(),
-                 F.round(F.col("ActualAmount") * F.lit(100) / F.col("PlannedAmount"), 1))
+                 F.round(F.col("ActualAmount").cast("decimal(20,4)") * F.lit(100) / F.col("PlannedAmount").cast("decimal(18,4)"), 1))
     return j.select("YearMonth", "EmployeeId", "EmployeeName", "PlannedAmount", "ActualAmount",
                     pct.cast("decimal(10,1)").alias("AttainmentPct"))
 

@@ -2,42 +2,48 @@
 
 ``<query>.sql`` holds the final SELECT of one query; it may read the common
 table expressions of ``silver_first_load.sql`` and ``gold_star.sql``, which
-describe the silver and gold layers after a first load. Tests run this SQL
-over the source tables registered as views and compare it with the Spark
-result.
+describe the silver and gold layers after a first load, and the tables of
+``GIVEN_TABLES``. Tests run this SQL over the source tables registered as views
+and compare it with the Spark result.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _FRAGMENTS = ("silver_first_load.sql", "gold_star.sql")
 
+#: Tables that the SQL takes as they are. They have tests on rows built by hand instead.
+GIVEN_TABLES = ("dim_client_account", "ref_client_account", "dim_doctor", "ref_doctor", "agg_promo_effect_monthly")
 
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
+def _statement(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip().rstrip(";,")
 
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
+def _expressions() -> dict[str, str]:
+    """The common table expressions by name, each after those that it reads."""
+    text = ",\n".join(_statement(resources.files(__package__).joinpath(f).read_text(encoding="utf-8")) for f in _FRAGMENTS)
+    parts = re.split(r"^(\w+) AS \(", text, flags=re.M)[1:]
+    return {name: f"{name} AS ({body.strip().rstrip(',')}" for name, body in zip(parts[::2], parts[1::2])}
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> complete DuckDB statement."""
-    pieces = []
-    for f in _FRAGMENTS:
-        if resources.files(__package__).joinpath(f).is_file():
-            pieces.append(_strip_comments(_read(f)).strip().rstrip(","))
-    ctes = ",\n".join(pieces)
-    out = {}
+
+def reference_sql(given_tables: bool = False) -> dict[str, str]:
+    """Query name -> complete DuckDB statement; with ``given_tables`` also those that need :data:`GIVEN_TABLES`."""
+    expressions, out = _expressions(), {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda e: e.name):
         if not entry.name.endswith(".sql") or entry.name in _FRAGMENTS:
             continue
-        body = _strip_comments(entry.read_text(encoding="utf-8")).strip().rstrip(";")
-        if not ctes:
-            out[entry.name[:-4]] = body
-        elif body[:4].upper() == "WITH":
-            out[entry.name[:-4]] = f"WITH {ctes},\n{body[4:].lstrip()}"
-        else:
-            out[entry.name[:-4]] = f"WITH {ctes}\n{body}"
+        body = _statement(entry.read_text(encoding="utf-8"))
+        used, words = [], set(re.findall(r"\w+", body))
+        for name in reversed(expressions):
+            if name in words:
+                used.insert(0, expressions[name])
+                words |= set(re.findall(r"\w+", expressions[name]))
+        if words & set(GIVEN_TABLES) and not given_tables:
+            continue
+        own = body[4:].lstrip() if body[:4].upper() == "WITH" else ""
+        head = ",\n".join([*used, own] if own else used)
+        out[entry.name[:-4]] = f"WITH {head}" + ("" if own else f"\n{body}") if head else body
     return out

@@ -9,6 +9,7 @@ instead of silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.operators.history import SchemaMismatch
@@ -99,11 +100,12 @@ def read_source(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     Columns that the files lack would read as NULL and pass for changed values, so they are an error.
     """
     path = f"{base_dir.rstrip('/')}/{table}.parquet"
-    have = {c.lower() for c in spark.read.parquet(path).columns}
+    found = spark.read.parquet(path)
+    have = {c.lower() for c in found.columns}
     missing = [c for c in SOURCE_SCHEMAS[table].fieldNames() if c not in have]
     if missing:
         raise SchemaMismatch(f"source table {table} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[table]])
 
 
 class SourceTables:

@@ -20,6 +20,14 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with(source_dir: str, tables: dict) -> duckdb.DuckDBPyConnection:
+    """Like :func:`duck`, with some Spark results registered as tables."""
+    con = duck(source_dir)
+    for name, df in tables.items():
+        con.register(name, df.toArrow())
+    return con
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return ("d", str(v.normalize()) if v == v else "nan")
