@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starwright import jobs
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,3 +45,12 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def one_warehouse():
+    """Jobs of one test module share the warehouse that they build from a folder, instead of building it each time."""
+    build = functools.cache(jobs.Warehouse)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "Warehouse", build)
+        yield
