@@ -1,7 +1,7 @@
 """Main text of web pages by a recurrent labeller of text blocks.
 
-A page is read as the sequence of its text blocks. Each block is a vector of its tag path, its words
-(both by hash) and its shape; a small bidirectional LSTM reads the sequence in both directions and
+A page is read as the sequence of its text blocks. Each block is a vector of what its tag path says, its
+words (both by hash) and its shape; a small bidirectional LSTM reads the sequence in both directions and
 labels every block as article or not, with the whole page as context. ``train_html_text.py`` makes
 the weights.
 """
@@ -16,6 +16,7 @@ from functools import lru_cache
 from html import unescape
 from importlib.resources import files
 from itertools import chain
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -27,8 +28,6 @@ from starwright.llm.text import text_slices
 
 WEIGHTS_FILE = "html_text.npz"
 PATH_FEATURES = WORD_FEATURES = 1024
-#: A block's path vector reads so many of its innermost elements.
-PATH_DEPTH = 16
 #: Padded block vectors that are labelled in one go.
 BATCH_BLOCKS = 20_000
 
@@ -58,6 +57,8 @@ NOT_DRAWN = frozenset(
     "article aside b blockquote body br center code dd div dl dt em embed footer form h1 h2 h3 h4 h5 h6 header hr i img li main menu nav ol p pre "
     "s section small span strong sub sup table u ul var".split()
 )
+#: Elements that say what they are for. Others do so by class, id or role only, so a plain wrapper adds nothing.
+TELLING = frozenset("address article aside blockquote button details dialog figcaption figure footer form header label main menu nav ol select table ul".split())
 #: Elements that the next one of their kind closes.
 SIBLINGS = frozenset("dd dt li option td th tr".split())
 
@@ -65,16 +66,32 @@ SIBLINGS = frozenset("dd dt li option td th tr".split())
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]
+    path: list[int]  # hashed marks of all elements around it
     linked: int = 0  # characters inside links
 
 
+class Element(NamedTuple):
+    tag: str
+    marks: frozenset[int]  # of this element and all around it
+    linked: bool
+
+
+OUTSIDE = Element("", frozenset(), False)
+
+
+@lru_cache(maxsize=100_000)
+def element_marks(tag: str, purpose: str) -> frozenset[int]:
+    """What an element says of its content, by hash: its name if that tells, and the words of its purpose."""
+    words = re.findall(r"[a-z]+", purpose)
+    return frozenset(crc32(w.encode()) % PATH_FEATURES for w in (words + [tag] if tag in TELLING else words))
+
+
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
-    stack: list[tuple[str, str]] = field(default_factory=list)  # tag, tag with its purpose
+    stack: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
-    path: tuple[str, ...] = ()
+    path: list[int] = field(default_factory=list)
     linked: int = 0
     hidden: int | None = None  # where the stack has its outermost hidden element
 
@@ -82,13 +99,23 @@ class _Reader:
         if not raw or self.hidden is not None or not self.parts and raw.isspace():
             return
         if not self.parts:
-            if self.stack and self.stack[-1][0] == "head":
+            if self.stack and self.stack[-1].tag == "head":
                 self.cut(len(self.stack) - 1)
-            self.path = tuple(label for _, label in self.stack[-PATH_DEPTH:])
+            around = self.around()
+            self.path = [*around.marks, crc32(f"<{around.tag}".encode()) % PATH_FEATURES]
         self.parts.append(raw)
-        if any(tag == "a" for tag, _ in self.stack[-3:]):
+        if self.around().linked:
             self.linked += len(raw)
 
+    def around(self) -> Element:
+        """The innermost open element."""
+        return self.stack[-1] if self.stack else OUTSIDE
+
+    def open(self, tag: str, purpose: str) -> None:
+        around, own = self.around(), element_marks(tag, purpose)
+        marks = around.marks if own <= around.marks else around.marks | own
+        self.stack.append(Element(tag, marks, around.linked or tag == "a"))
+
     def close_block(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
@@ -103,21 +130,21 @@ class _Reader:
 
     def end_by(self, tag: str) -> None:
         """Close the head or drawing that an element cannot stand in."""
-        if self.stack and self.stack[-1][0] == "head" and tag not in HEAD:
+        if self.stack and self.stack[-1].tag == "head" and tag not in HEAD:
             self.cut(len(self.stack) - 1)
-        if self.in_drawing() and tag in NOT_DRAWN and all(own != "foreignobject" for own, _ in self.stack[self.hidden :]):
+        if self.in_drawing() and tag in NOT_DRAWN and all(e.tag != "foreignobject" for e in self.stack[self.hidden :]):
             self.cut(self.hidden)
 
     def in_drawing(self) -> bool:
-        return self.hidden is not None and self.stack[self.hidden][0] == "svg"
+        return self.hidden is not None and self.stack[self.hidden].tag == "svg"
 
     def leave(self, tags: frozenset[str] | set[str], within: frozenset[str] | None = None) -> None:
         """Close the innermost open element of ``tags``, looking only through elements of ``within``."""
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in tags:
+            if self.stack[i].tag in tags:
                 self.cut(i)
                 return
-            if within is not None and self.stack[i][0] not in within:
+            if within is not None and self.stack[i].tag not in within:
                 return
 
 
@@ -157,31 +184,25 @@ def read_blocks(html: str) -> list[Block]:
             words = " ".join(chain.from_iterable(PURPOSE.findall(attributes))).lower()
             if tag in HIDDEN and page.hidden is None:
                 page.hidden = len(page.stack)
-            page.stack.append((tag, f"{tag} {words}"))
+            page.open(tag, words)
     page.text(html[at:])
     page.close_block()
     return page.blocks
 
 
-@lru_cache(maxsize=100_000)
-def _path_ids(path: tuple[str, ...]) -> list[int]:
-    tokens = [t for i, label in enumerate(reversed(path)) for t in (label.split(" ", 1)[0] + str(min(i, 2)), *re.findall(r"[a-z]+", label))]
-    return [crc32(t.encode()) % PATH_FEATURES for t in tokens] or [0]
-
-
 @lru_cache(maxsize=200_000)
 def _word_id(word: str) -> int:
     return crc32(word.encode("utf-8", "replace")) % WORD_FEATURES
 
 
 def block_features(blocks: list[Block]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-    """Hashed path tokens, hashed words and shape of each block."""
+    """Hashed path marks, hashed words and shape of each block."""
     words = [b.text.lower().split() for b in blocks]
-    shape = [
-        (np.log1p(len(b.text)) / 5, min(b.linked / len(b.text), 1), b.text[-1] in ".!?…\"»”。", len(w) > 8, len(w) < 4, 1.0)
+    shape = [  # beyond a thousand characters a text is simply long
+        (np.log1p(min(len(b.text), 1000)) / 5, min(b.linked / len(b.text), 1), b.text[-1] in ".!?…\"»”。", len(w) > 8, len(w) < 4, 1.0)
         for b, w in zip(blocks, words)
     ]
-    return [_path_ids(b.path) for b in blocks], [[_word_id(w) for w in ws[:24]] for ws in words], np.array(shape, dtype=np.float32).reshape(-1, 6)
+    return [b.path for b in blocks], [list(map(_word_id, ws)) for ws in words], np.array(shape, dtype=np.float32).reshape(-1, 6)
 
 
 def mean_rows(table: np.ndarray, ids: list[list[int]]) -> np.ndarray:

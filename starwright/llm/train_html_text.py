@@ -42,6 +42,8 @@ class Pages:
         return " ".join("".join(self.draw.choices(syllables, k=self.draw.randint(1, 4))) for _ in range(n))
 
     def sentences(self, low: int, high: int) -> str:
+        if self.draw.random() < 0.06:  # a long text may have few different words
+            return f"{self.words(1, 2)}. " * self.draw.choice([3, 20, 80])
         return " ".join(self.words(1, 18).capitalize() + self.draw.choice(". . . ? ! ,".split()) for _ in range(self.draw.randint(low, high)))
 
     def wrap(self, tags: str, names: str, inner: str, bare: float = 0.25) -> str:
@@ -57,35 +59,47 @@ class Pages:
 
         form = self.draw.random()
         if kind in ("comments", "advert", "notice", "footer", "sidebar") and form < 0.6:
-            inner = "".join(self.draw.choice(["<p>{}</p>", "{}", "<div>{}</div>", "<li>{}</li>"]).format(self.sentences(1, 3)) for _ in range(self.draw.choice([1, 1, 2, 5])))
+            inner = "".join(self.draw.choice(["<p>{}</p>", "{}", "<div>{}</div>", "<li>{}</li>"]).format(self.sentences(1, self.draw.choice([3, 3, 12]))) for _ in range(self.draw.choice([1, 1, 2, 5])))
         elif form < 0.9:
             inner = "<ul>" + "".join(f'<li><a href="/x">{phrase()}</a></li>' for _ in range(self.draw.randint(2, 8))) + "</ul>"
         else:
             inner = phrase()
-        return self.wrap(tags, names, inner)
+        return self.plain(self.wrap(tags, names, self.plain(inner, self.draw.choice([0, 0, 2, 8]))), self.draw.choice([0, 0, 3]))
+
+    def plain(self, inner: str, most: int) -> str:
+        """Wrap in up to ``most`` elements that say nothing about their content."""
+        for _ in range(self.draw.randint(0, most)):
+            tag = self.draw.choice(["div", "div", "section"])
+            inner = f"<{tag}>{inner}</{tag}>"
+        return inner
 
     def page(self) -> tuple[str, set[str]]:
         """A page and the texts of its article's blocks."""
         title, body, texts = self.words(2, 10), [], set()
-        if self.draw.random() < 0.9:
+        if self.draw.random() < 0.8:
             body.append(f"<h1>{title}</h1>")
             texts.add(title)
         for _ in range(self.draw.choice([1, 2, 4, 8, 15, 30])):
             kind = self.draw.random()
-            text = self.sentences(1, 6) if kind < 0.85 else self.words(1, 6)
+            text = (self.sentences(1, 6) if kind < 0.85 else self.words(1, 6)).strip()
             texts.add(text)
             form = "<p>{}</p>" if kind < 0.7 else self.draw.choice(["<p><b>{}<br>", "<h2>{}</h2>", "<blockquote>{}</blockquote>", "<li>{}</li>", "<p>{}", "<pre>{}</pre>", "<td>{}</td>"])
-            body.append(form.format(text))
+            body.append(self.plain(form.format(text), self.draw.choice([0, 0, 0, 2])))
             if self.draw.random() < 0.04:
                 body.append(self.part(self.draw.choice(["advert", "share", "sidebar", "form"])))
-        article = self.wrap(*ARTICLE, "".join(body))
+        article = self.plain("".join(body), self.draw.choice([0, 0, 3, 8]))
+        for _ in range(self.draw.choice([0, 1, 1, 1, 1, 2])):
+            article = self.plain(self.wrap(*ARTICLE, article), self.draw.choice([0, 0, 2]))
         if self.draw.random() < 0.3:
             article = self.wrap("div main", "wrapper content page container layout", article)
         before = [self.part(k) for k in ("notice", "header", "menu", "advert") if self.draw.random() < 0.6]
         after = [self.part(k) for k in ("share", "comments", "sidebar", "form", "advert", "footer") if self.draw.random() < 0.5]
-        if self.draw.random() < 0.05:
+        rare = self.draw.random()
+        if rare < 0.05:
             article, texts = "", set()
-        if self.draw.random() < 0.2:
+        elif rare < 0.15:  # a page that is nothing but its article
+            before = after = []
+        elif rare < 0.35:
             before.append(self.part("sidebar"))
         return f"<html><head><title>{title}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>", texts
 

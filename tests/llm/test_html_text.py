@@ -7,9 +7,10 @@ import re
 from html import unescape
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from starwright.llm.html_text import block_labeller, main_text, read_blocks
+from starwright.llm.html_text import block_labeller, main_text, main_texts, read_blocks
 from starwright.llm.train_html_text import accuracy, lstm_gradients
 from starwright.llm.html_text import lstm
 
@@ -41,6 +42,24 @@ def test_labeller_on_unseen_layouts():
     assert accuracy(block_labeller().weights) > 0.99
 
 
+@pytest.mark.parametrize("around", [
+    "{}", "<article>{}</article>", "<article><div>{}</div></article>", "<article><div><div><div>{}</div></div></div></article>",
+    "<article>" + "<div>" * 9 + "{}" + "</div>" * 9 + "</article>", "<article><section>{}</section></article>",
+    '<article class="post"><div class="entry-content">{}</div></article>', '<div id="content"><main><div>{}</div></main></div>',
+])
+def test_articles_in_any_wrapper(around):
+    # A page made up for this test.
+    article = ["Bridges of the old town", "The first bridge was built of wood, and it burnt down twice before anyone thought of stone.",
+               "Masons came from three valleys to raise the piers.", "Their marks can still be read at low water, next to the dates of the great floods.",
+               "Today the bridge carries trams, and on market days half the town seems to be standing on it."]
+    body = around.format(f"<h1>{article[0]}</h1>" + "".join(f"<p>{p}</p>" for p in article[1:]))
+    menu = '<header><nav><ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/a">About us</a></ul></nav></header>'
+    notice = '<div class="cookie-consent"><div><div><p>We use cookies to make this site work, to measure visits and to show offers. You can change this at any time.</p></div></div></div>'
+    comments = '<section class="comments"><div><p>Lovely piece, my grandfather worked on those piers.</p><p>Which valley did they come from?</p></div></section>'
+    footer = "<footer>" + "<div>" * 17 + "<p>Copyright 2024 The Town Paper. All rights reserved.</p>" + "</div>" * 17 + "</footer>"
+    assert main_texts([f"<html><body>{notice}{menu}{body}{comments}{footer}</body></html>"]) == ["\n".join(article)]
+
+
 def test_gradients_equal_differences():
     draw = np.random.default_rng(0)
     x, w, b = draw.normal(size=(4, 3, 5)), draw.normal(size=(7, 8)), np.zeros(8)
