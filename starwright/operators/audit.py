@@ -20,21 +20,36 @@ def referential_integrity(
 ) -> DataFrame:
     """Per foreign key (child, column, parent, parent column): rows, NULL keys, orphans and orphan %.
 
-    The child side is reduced to (key, row count) before the anti-matching
-    join, so a hot key costs one row, and the parent side to distinct keys.
+    Each table is read once. A row gives one entry for each key that it holds, as a child or as a parent, and
+    both meet in one aggregation by parent and key. Entries are counted before the shuffle, so a hot key costs
+    one row per task. Keys are compared as text.
     """
-    parts = []
-    for child, col, parent, pcol in relationships:
-        keys = tables[child].groupBy(F.col(col).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-        parents = tables[parent].select(F.col(pcol).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-        j = keys.join(parents, keys["__k"] == parents["__p"], "left")
-        parts.append(j.agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("TotalRows"),
-            F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("NullKeys"),
-            F.coalesce(F.sum(F.when(F.col("__k").isNotNull() & F.col("__p").isNull(), F.col("__n"))), F.lit(0))
-            .cast("long").alias("OrphanRows"),
-        ).select(F.lit(f"{child}.{col} -> {parent}").alias("Relationship"), "*"))
-    out = _union(parts)
+    parents = sorted({(parent, column) for _, _, parent, column in relationships})
+
+    def entry(parent: tuple[str, str], column: str, relation: int) -> Column:
+        return F.struct(F.lit(parents.index(parent)).alias("parent"), F.col(column).cast("string").alias("key"),
+                        F.lit(relation).alias("relation"))
+
+    stacked = []
+    for name, df in tables.items():
+        held = [entry((parent, pcol), col, i) for i, (child, col, parent, pcol) in enumerate(relationships) if child == name]
+        held += [entry(p, p[1], -1) for p in parents if p[0] == name]
+        if held:
+            stacked.append(df.select(F.inline(F.array(*held))))
+    each = range(len(relationships))
+    keys = _union(stacked).groupBy("parent", "key").agg(
+        *[F.count_if(F.col("relation") == i).alias(f"n{i}") for i in each], F.max(F.col("relation") == -1).alias("known"))
+    no_key = F.col("key").isNull()
+
+    def total(i: int, where: Column | None = None) -> Column:
+        rows = F.col(f"n{i}") if where is None else F.when(where, F.col(f"n{i}"))
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+    out = keys.agg(F.array(*[
+        F.struct(F.lit(f"{child}.{col} -> {parent}").alias("Relationship"), total(i).alias("TotalRows"),
+                 total(i, no_key).alias("NullKeys"), total(i, ~no_key & ~F.col("known")).alias("OrphanRows"))
+        for i, (child, col, parent, _) in enumerate(relationships)
+    ]).alias("found")).select(F.inline("found"))
     pct = F.when(F.col("TotalRows") > 0, F.round(F.col("OrphanRows").cast("decimal(20,0)") * 100
                                                  / F.col("TotalRows").cast("decimal(20,0)"), 2))
     return out.withColumn("OrphanPct", pct.cast("decimal(5,2)"))

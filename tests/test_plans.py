@@ -30,3 +30,8 @@ def test_deduplicated_scans_read_only_the_columns_used(spark, sf0001):
     scan = _plan(jobs.visit_mix(spark, sf0001)).split("doctor_visits")[-1]
     assert "activity_type" in scan and "notes" not in scan
     assert "address" not in _plan(jobs.sales_by_month_brand(spark, sf0001))
+
+
+def test_integrity_audit_reads_each_table_once(spark, sf0001):
+    plan = _plan(jobs.referential_integrity(spark, sf0001))
+    assert plan.count("FileScan") == 10 and plan.count("Exchange hashpartitioning") == 1
