@@ -180,22 +180,25 @@ def first_load(
     return unknown_member(snapshot, key_col, unknown, nk).unionByName(rows)
 
 
-def _max_key(target: DataFrame, key_col: str) -> int:
+def last_issued_key(target: DataFrame, key_col: str) -> int:
+    """The largest durable key of a table; 0 if it has none."""
     row = target.agg(F.max(F.when(F.col(key_col) > 0, F.col(key_col)))).first()
     return int(row[0] or 0)
 
 
-def plan_keys(target: DataFrame | None, snapshot: DataFrame, key_col: str, nk: str = "Id") -> DataFrame:
+def plan_keys(target: DataFrame | None, snapshot: DataFrame, key_col: str, nk: str = "Id",
+              last_key: int | None = None) -> DataFrame:
     """Durable key of every Id: the old key if the Id was ever seen, else the next free one.
 
-    New Ids are numbered after the largest key issued so far, in ascending Id order.
+    New Ids are numbered after the largest key issued so far, in ascending Id order. Pass that key as
+    ``last_key`` where ``target`` is only a part of its table.
     """
     ids = snapshot.select(nk)
     if target is None:
         return allocate_keys(ids, nk, key_col, 0)
     known = target.where(F.col(key_col) != -1).groupBy(nk).agg(F.max(key_col).alias(key_col))
     new_ids = ids.join(known.select(nk), nk, "left_anti")
-    fresh = allocate_keys(new_ids, nk, key_col, _max_key(target, key_col))
+    fresh = allocate_keys(new_ids, nk, key_col, last_issued_key(target, key_col) if last_key is None else last_key)
     return known.unionByName(fresh)
 
 
@@ -278,10 +281,11 @@ def scd1_merge(
     tracked: Sequence[str] | None = None,
     unknown: Mapping[str, object] | None = None,
     nk: str = "Id",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Type 1 merge: overwrite in place, soft-delete once, restore on return; keys never change."""
     if target is None:
-        return first_load(snapshot, key_col, ts, actor, table, unknown, nk)
+        return first_load(snapshot, key_col, ts, actor, table, unknown, nk, keys)
     require_same_columns(target, snapshot, key_col, table)
     attrs = attribute_columns(snapshot, nk)
     tracked = list(tracked if tracked is not None else tracked_columns(attrs))
@@ -291,7 +295,8 @@ def scd1_merge(
     rows = target.where(F.col(key_col) != -1)
     cur = rows.select(*[F.col(c).alias(f"t_{c}") for c in layout if c != nk], F.col(nk), F.lit(True).alias("__in_t"))
     snap = snapshot.select(F.col(nk), *[F.col(a).alias(f"s_{a}") for a in attrs], F.lit(True).alias("__in_s"))
-    keys = plan_keys(target, snapshot, key_col, nk).select(F.col(nk), F.col(key_col).alias("__key"))
+    keys = (keys if keys is not None else plan_keys(target, snapshot, key_col, nk)).select(
+        F.col(nk), F.col(key_col).alias("__key"))
     j = cur.join(snap, nk, "full_outer").join(keys, nk, "left")
     in_t = F.coalesce(F.col("__in_t"), F.lit(False))
     in_s = F.coalesce(F.col("__in_s"), F.lit(False))

@@ -26,6 +26,9 @@ from starwright.session import local_rows
 #: The column that tables kept by month are dealt by: yyyymm, or -1 for rows without a date.
 MONTH = "PeriodMonth"
 
+#: The column that history tables are dealt by: a hash of the natural key.
+BUCKET = "Bucket"
+
 #: Every row was updated after this time.
 START_WATERMARK = _dt.datetime(1900, 1, 1)
 
@@ -66,7 +69,7 @@ def write_observed(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What a commit says about one table; ``folders`` are below the root, by month (0 if not kept by month)."""
+    """What a commit says about one table; ``folders`` are below the root, by month or bucket (0 if kept by neither)."""
 
     load_id: str
     folders: dict[int, str]
@@ -179,28 +182,35 @@ class Load:
         """All tables of a layer with this load's changes."""
         return {name: self.read(at, name) for at, name in self.tables if at == layer}
 
-    def _write(self, layer: str, name: str, rows: DataFrame, by_month: bool) -> StoredTable:
+    def _write(self, layer: str, name: str, rows: DataFrame, parts_by: str | None) -> StoredTable:
         folder = f"{layer}/{self.load_id}/{self._attempt}-{next(self._number)}/{name}"
-        written = write_observed(rows, f"{self.store.root}/{folder}", MONTH if by_month else None)
+        written = write_observed(rows, f"{self.store.root}/{folder}", parts_by)
         folders = {0: folder}
-        if by_month:
-            parts = [n for n in folder_names(self.store.spark, f"{self.store.root}/{folder}") if n.startswith(f"{MONTH}=")]
-            folders = {int(n.removeprefix(f"{MONTH}=")): f"{folder}/{n}" for n in parts}
-        columns = T.StructType([f for f in rows.schema.fields if f.name != MONTH or not by_month])
+        if parts_by:
+            parts = [n for n in folder_names(self.store.spark, f"{self.store.root}/{folder}") if n.startswith(f"{parts_by}=")]
+            folders = {int(n.removeprefix(f"{parts_by}=")): f"{folder}/{n}" for n in parts}
+        columns = T.StructType([f for f in rows.schema.fields if f.name != parts_by])
         return StoredTable(self.load_id, folders, columns.json(), int(written.get["rows"]) if folders else 0)
 
     def write(self, layer: str, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
         """Replace a whole table; with ``by_month`` it is kept by the column ``PeriodMonth``."""
         old = self.tables.get((layer, name))
-        self.tables[layer, name] = new = self._write(layer, name, rows, by_month)
+        self.tables[layer, name] = new = self._write(layer, name, rows, MONTH if by_month else None)
         self.written[layer, name] = set(new.folders) | set(old.folders if old else ())
         return self.read(layer, name)
 
-    def write_months(self, layer: str, name: str, rows: DataFrame, months: Iterable[int]) -> None:
+    def write_buckets(self, layer: str, name: str, rows: DataFrame, buckets: Iterable[int] | None = None) -> None:
+        """Write a table kept by the column ``Bucket``: all of it, or only some buckets of a stored one."""
+        if buckets is not None:
+            return self.write_months(layer, name, rows, buckets, BUCKET)
+        self.tables[layer, name] = new = self._write(layer, name, rows, BUCKET)
+        self.written[layer, name] = set(new.folders)
+
+    def write_months(self, layer: str, name: str, rows: DataFrame, months: Iterable[int], parts_by: str = MONTH) -> None:
         """Replace some months of a table by ``rows``, which may leave a month empty."""
         old, months = self.tables[layer, name], set(months)
         self.written[layer, name] = self.written.get((layer, name), set()) | months
-        new = self._write(layer, name, rows, by_month=True)
+        new = self._write(layer, name, rows, parts_by)
         have = {f.name for f in new.schema()}
         columns = T.StructType([*new.schema(), *(f for f in old.schema() if f.name not in have)])
         folders = {m: f for m, f in old.folders.items() if m not in months} | new.folders
