@@ -82,7 +82,12 @@ CREATIVE_COMMONS = {
 STATEMENTS = (
     "Licensed {{under the {}}}", "Released {{under the {}}}", "Licensed {{under {}}}", "Licensed {{under a {}}}", "Licensed {{under an {}}}",
     "Licensed {{under the terms of the {}}}", "{{OSI Approved {}}}",
+    "Licensed {{under either of {}}}", "Licensed {{under either of the {}}}", "Licensed {{under either the {}}}", "Licensed {{under both the {}}}",
 )
+#: A further licence counts where it directly follows a notice; such templates start with a plus.
+FURTHER = ("+{{or {}}}", "+{{or the {}}}", "+{{and {}}}", "+{{and the {}}}")
+#: What stands before a notice that is denied ("not licensed under"), but for "not only".
+DENIAL = re.compile(r"(?i)(?:\b(?:not|never|cannot|no\s+longer)|n['\u2019]t)\s+(?:(?!only|just|merely|solely)\w+\s+)?$")
 
 WORD = re.compile(r"[^\W_]+")
 TELLING = re.compile(r"\{([^}]*)\}")
@@ -113,6 +118,8 @@ def _templates() -> dict[str, list[str]]:
         found.setdefault(file.name.removesuffix(".txt"), []).append(re.sub(r"[{}]", " ", file.read_text("utf-8")))
     # The Affero licence is the general one but for its name and a section.
     found["AGPL-3.0"].append("{GNU Affero General}" + re.sub(r"(?i)\bGNU\s+General\b", "GNU Affero General", found["GPL-3.0"][-1]).split("GNU Affero General", 1)[1])
+    for name, own in names.items():
+        found[name].extend(form.format(n) for n in dict.fromkeys([name, *own]) for form in FURTHER)
     return found
 
 
@@ -126,6 +133,7 @@ class Template:
     times: np.ndarray  # how often each occurs
     telling: list[np.ndarray]  # the pairs of each phrase that a notice must hold
     size: int
+    further: bool  # counts only right after a notice
 
 
 class LicenceScanner:
@@ -135,12 +143,12 @@ class LicenceScanner:
         parsed = []
         for name, text in ((name, text) for name, texts in templates.items() for text in texts):
             telling = [self._pairs(part) for part in TELLING.findall(text)]
-            parsed.append((name, self._pairs(text), telling))
-        self.pairs = np.unique(np.concatenate([own for _, own, _ in parsed]))
+            parsed.append((name, self._pairs(text), telling, text.startswith("+")))
+        self.pairs = np.unique(np.concatenate([own for _, own, _, _ in parsed]))
         self.templates = []
-        for name, own, telling in parsed:
+        for name, own, telling, further in parsed:
             pairs, times = np.unique(np.searchsorted(self.pairs, own), return_counts=True)
-            self.templates.append(Template(name, pairs, times, [np.searchsorted(self.pairs, t) for t in telling], len(own)))
+            self.templates.append(Template(name, pairs, times, [np.searchsorted(self.pairs, t) for t in telling], len(own), further))
 
     def _pairs(self, text: str) -> np.ndarray:
         ids = np.array([self.words.setdefault(w.lower(), len(self.words) + 1) for w in WORD.findall(text)], np.int64)
@@ -149,7 +157,8 @@ class LicenceScanner:
     def scan(self, texts: list[str]) -> list[list[tuple[str, float, int, int]]]:
         """Licence, similarity, start and length of each text's notices.
 
-        Of overlapping windows, the one that shares most word pairs with its template is the notice.
+        Of overlapping windows, the one that shares most word pairs with its template is the notice. Notices that
+        a text denies ("not licensed under") are left out, with the alternatives that follow them.
         """
         words = [WORD.findall(text) for text in texts]
         ends = np.cumsum([len(own) + 1 for own in words])
@@ -162,20 +171,38 @@ class LicenceScanner:
         at, pairs = at[known], pairs[known]
         present = np.zeros(len(self.pairs), dtype=bool)
         present[pairs] = True
-        windows = [w for t in self.templates if all(present[phrase].all() for phrase in t.telling) for w in self._windows(t, at, pairs, ends)]
+        windows, further = [], []
+        for t in self.templates:
+            if all(present[phrase].all() for phrase in t.telling):
+                (further if t.further else windows).extend(self._windows(t, at, pairs, ends))
         kept: list[list[tuple[int, int, str, float]]] = [[] for _ in texts]
         for _, score, first, last, name in sorted(windows):
             own = kept[np.searchsorted(ends, first, side="right")]
             if all(last < a or b < first for a, b, _, _ in own):
                 own.append((first, last, name, -score))
+        # From left to right, so that one alternative can follow another; of those at one place, the longest.
+        for _, score, first, last, name in sorted(further, key=lambda w: (w[2], w)):
+            own = kept[np.searchsorted(ends, first, side="right")]
+            if any(b == first - 1 for _, b, _, _ in own) and all(last < a or b < first for a, b, _, _ in own):
+                own.append((first, last, name, -score))
         out = []
         for text, end, own, notices in zip(texts, ends.tolist(), words, kept):
             places = [m.span() for m in WORD.finditer(text)] if notices else []
             begin = end - len(own) - 1
             spans = [(name, score, places[a - begin][0], places[b - begin][1]) for a, b, name, score in sorted(notices)]
-            out.append([(name, score, start, stop - start) for name, score, start, stop in spans])
+            out.append([(name, score, start, stop - start) for name, score, start, stop in self._granted(text, spans)])
         return out
 
+    @staticmethod
+    def _granted(text: str, spans: list[tuple[str, float, int, int]]) -> Iterator[tuple[str, float, int, int]]:
+        """The notices that the text does not deny."""
+        denied = None
+        for name, score, start, stop in spans:
+            if DENIAL.search(text, max(start - 60, 0), start) or (denied is not None and not text[denied:start].strip()):
+                denied = stop
+            else:
+                yield name, score, start, stop
+
     @staticmethod
     def _places(phrase: np.ndarray, at: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Where the pairs of a phrase follow each other."""

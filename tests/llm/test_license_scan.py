@@ -44,6 +44,15 @@ def test_common_notices():
         "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# It comes without any warranty.": ["GPL-3.0"],
         "Licensed under the MIT License. Licensed under the ISC License.": ["MIT", "ISC"],
         "It falls under the terms of the agreement. The MIT License is popular.": [],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR GPL-3.0": ["MIT", "Apache-2.0", "GPL-3.0"],
+        "Licensed under the MIT License and the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "Choose Apache or MIT for your own work.": [],
+        "The code is not licensed under the MIT License.": [],
+        "It isn't released under the MIT License or the ISC License.": [],
+        "It is not only licensed under the MIT License.": ["MIT"],
+        "This is not free. Licensed under the ISC License.": ["ISC"],
     }
     found = LicenceScanner(TEMPLATES, SIMILARITY).scan(list(texts))
     assert [[name for name, *_ in notices] for notices in found] == list(texts.values())
