@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.text import free_name
 from starwright.session import stored
 
 SLOTS = 4
@@ -209,6 +210,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`mark_copies` does not keep; all columns stay as they are."""
-    kept = mark_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_digest(F.col("text")) == F.col("_kept_digest"))
+    own_id, own_digest = free_name(docs, "_kept_id"), free_name(docs, "_kept_digest")
+    kept = mark_copies(docs).where("kept").select(F.col("doc_id").alias(own_id), F.col("digest").alias(own_digest))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_digest(F.col("text")) == F.col(own_digest))
     return docs.join(kept, same, "left_semi")

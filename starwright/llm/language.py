@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.text import code_points, general_categories, text_slices
+from starwright.llm.text import code_points, free_name, general_categories, text_slices
 
 UNDETERMINED = "und"
 
@@ -106,8 +106,9 @@ class LanguageModel:
         firsts, lengths = words.text_starts[:-1][order], lengths[order]
         longest = int(lengths.max(initial=0))
         active = np.searchsorted(-lengths, -np.arange(longest), side="left")  # texts longer than each position
-        came_from = np.zeros((len(scores), count), dtype=np.uint8)
-        own = np.arange(count, dtype=np.uint8)
+        label = np.min_scalar_type(count - 1)
+        came_from = np.zeros((len(scores), count), dtype=label)
+        own = np.arange(count, dtype=label)
         best = np.zeros((len(lengths), count), dtype=np.float32)
         for at in range(longest):
             n = active[at]
@@ -118,7 +119,7 @@ class LanguageModel:
             came_from[rows] = np.where(now >= switched, own, top[:, None])
             now = np.maximum(now, switched) + scores[rows]
             best[:n] = now - now.max(axis=1, keepdims=True)
-        labels = np.zeros(len(scores), dtype=np.uint8)
+        labels = np.zeros(len(scores), dtype=label)
         state = best.argmax(axis=1)
         for at in range(longest - 1, -1, -1):
             rows = firsts[: active[at]] + at
@@ -196,10 +197,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float =
     That is one that ``least_share`` of the letters are in, or one of several that has
     ``CREDIBLE_WORDS`` words in a row. A model that knows no language keeps every text with letters.
     """
-    main = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share)
-    span = F.exists("_found.spans", lambda s: (s["lang"] != UNDETERMINED) & (s["words"] >= CREDIBLE_WORDS))
-    credible = F.col("_found.score") > 0 if model.languages == [UNDETERMINED] else main | span
-    return docs.withColumn("_found", identify(F.col("text"), model)).where(credible).drop("_found")
+    name = free_name(docs, "_found")
+    found = F.col(name)
+    main = (found["lang"] != UNDETERMINED) & (found["score"] >= least_share)
+    span = F.exists(found["spans"], lambda s: (s["lang"] != UNDETERMINED) & (s["words"] >= CREDIBLE_WORDS))
+    credible = found["score"] > 0 if model.languages == [UNDETERMINED] else main | span
+    return docs.withColumn(name, identify(F.col("text"), model)).where(credible).drop(name)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.text import text_slices
+from starwright.llm.text import free_name, text_slices
 from starwright.session import stored
 
 SHINGLE_WORDS = 5
@@ -304,5 +304,6 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat the id of a kept document stay with it, and so do rows without an id where one
     of their groups has none.
     """
-    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    own_id = free_name(docs, "_kept_id")
+    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias(own_id))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(own_id)), "left_semi")

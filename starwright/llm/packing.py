@@ -138,12 +138,12 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece a place: adds ``sequence_id`` and ``offset`` (both long).
 
-    ``pieces`` has ``length`` (1 to ``capacity``), ``doc_id`` and ``piece``; other columns stay. Rows
+    ``pieces`` has ``length`` (1 to ``capacity``), ``doc_id`` and ``piece``; other columns stay, but for those of the two names. Rows
     that repeat a ``doc_id`` and ``piece`` each get a place. The pieces are written once to the shared
     checkpoint folder, so their tokens are not computed again for the histogram and the ranks.
     """
     spark = pieces.sparkSession
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     lengths = pa.array(list(histogram), pa.int64())
     cells = pa.array([-(-c // ROWS_PER_CELL) for c in histogram.values()], pa.int64())

@@ -9,6 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text handed to one round of array work, in bytes. It bounds a task's memory, not its result:
 #: a longer text is a slice of its own.
@@ -28,6 +29,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str
             yield [t or "" for t in column.slice(start, end - start).to_pylist()]
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added as long as ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def code_points(text: str) -> np.ndarray:
     """The text's code points as an array."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")

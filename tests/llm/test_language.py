@@ -68,3 +68,10 @@ def test_decoding_equals_the_best_of_all_paths():
 
         best = max(map(value, product(range(3), repeat=len(scores))))
         assert np.isclose(value(model.label_words(words).tolist()), best, atol=1e-3)
+
+
+def test_more_languages_than_a_byte_counts():
+    # Languages made up for this test, each of one word of its own.
+    words = ["".join(chr(97 + n // 26**i % 26) * 2 for i in range(3)) for n in range(300)]
+    model = LanguageModel.fit(words, [f"l{n:03}" for n in range(300)])
+    assert model.identify(words)[0] == [f"l{n:03}" for n in range(300)]
