@@ -18,6 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.text import free_name
 from starwright.session import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -199,5 +200,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_sound(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`judge` does not keep; all columns stay as they are."""
-    accuracies = fit(docs.select(measures(F.col("text")).alias("m")))
-    return docs.where(_with(measures(F.col("text")), lambda m: ~base_failed(m) & (poor_probability(m, accuracies) < 0.5)))
+    name = free_name(docs, "measured")
+    measured = stored(docs.withColumn(name, measures(F.col("text"))), "measured")
+    poor = poor_probability(F.col(name), fit(measured.select(F.col(name).alias("m"))))
+    return measured.where(~base_failed(F.col(name)) & (poor < 0.5)).drop(name)
