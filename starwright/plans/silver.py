@@ -553,8 +553,11 @@ class Silver:
         known = F.map_filter(F.create_map(*[x for c in codes for x in (F.lit(c.removeprefix("__code_")), F.col(c))]), lambda _, code: code.isNotNull())
         return [F.when(F.size(known) > 0, known).alias("UnresolvedCodes")]
 
-    def sales_rows(self, sales: DataFrame) -> DataFrame:
-        """fct_sales rows from already deduplicated sales lines (ItemId, IsSrcDuplicate present)."""
+    def sales_rows(self, sales: DataFrame, *also: str) -> DataFrame:
+        """fct_sales rows from already deduplicated sales lines (ItemId, IsSrcDuplicate present).
+
+        Columns of ``sales`` named in ``also`` are kept as they are.
+        """
         d = D.date_key
         s = sales
         s = self._map(s, "ref_client_account", "customer_id", "ClientMapKey")
@@ -586,6 +589,7 @@ class Silver:
             Q.period_out_of_range("order_date", lo, hi).alias("IsPeriodOutOfRange"),
             "IsSrcDuplicate",
             F.col("updated_at").alias("SrcModifiedAt"),
+            *also,
             *self._unresolved(s),
         )
 

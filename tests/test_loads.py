@@ -64,6 +64,49 @@ def test_stream_upsert_is_order_and_batch_independent(spark, sf0001):
     assert again.count() == full.count()
 
 
+def test_a_stream_of_many_files_is_merged_in_two_batches(spark, sf0001, tmp_path, monkeypatch):
+    from starwright.streaming import sales_stream
+
+    for name in os.listdir(sf0001):
+        if name != "sales_orders.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_orders.parquet"))
+    sales.repartition(7, "row_id").write.parquet(str(tmp_path / "sales_orders.parquet"))
+    batches, upsert = [], sales_stream.upsert_lines
+
+    def noted(silver, store, lines, batch_id):
+        batches.append(lines._jdf.queryExecution().analyzed().toString())
+        upsert(silver, store, lines, batch_id)
+
+    monkeypatch.setattr(sales_stream, "upsert_lines", noted)
+    out = jobs.sales_stream_upsert(spark, str(tmp_path))
+    assert not diff(out.collect(), jobs.fct_sales(spark, sf0001).select(*out.columns).collect())
+    assert len(batches) == 2 and not any("Pandas" in plan for plan in batches)
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, sf0001):
+    from starwright.session import scratch_path
+    from starwright.store import WarehouseStore
+    from starwright.streaming.sales_stream import upsert_lines
+
+    silver, store = Silver(SourceTables(spark, sf0001), DEFAULT_LOAD_TS), WarehouseStore(spark, scratch_path(spark, "replay"))
+    # Made-up lines: "a" comes twice, the earlier row last; "b" once.
+    lines = spark.createDataFrame([(5, "a", 1), (7, "b", 2), (3, " a", 3)], "row_id long, order_line_id string, quantity int")
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS["sales_orders"] if f.name not in lines.columns]
+    lines = lines.select("*", *rest)
+
+    def fact():
+        return {(r.ItemId, r.Qty, r.IsSrcDuplicate) for r in store.read("silver", "fct_sales").collect()}
+
+    upsert_lines(silver, store, lines.where("row_id > 3"), 0)
+    assert fact() == {("a", 1, False), ("b", 2, False)}
+    upsert_lines(silver, store, lines.where("row_id > 3"), 0)
+    assert fact() == {("a", 1, False), ("b", 2, False)}
+    for _ in range(2):
+        upsert_lines(silver, store, lines.where("row_id = 3"), 1)
+        assert fact() == {("a", 3, True), ("b", 2, False)}
+
+
 def test_closure_sizes(spark):
     sizes = {r.Root: r.n for r in lineage.closure(spark).where("Root != Dependent")
              .join(lineage.table_registry(spark).where("Layer = 'silver'").selectExpr("Name AS Dependent"), "Dependent")
