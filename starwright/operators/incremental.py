@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import trimmed
 from starwright.session import timestamp_literal
+from starwright.store import START_WATERMARK
 
 
 def watermark_slice(rows: DataFrame, watermark: _dt.datetime, col: str = "SrcModifiedAt",
@@ -18,6 +19,8 @@ def watermark_slice(rows: DataFrame, watermark: _dt.datetime, col: str = "SrcMod
 
 
 def rows_of_changed_keys(rows: DataFrame, key: str, mark: _dt.datetime) -> DataFrame:
-    """All rows of the business keys that have a row updated after ``mark``."""
+    """All rows of the business keys that have a row updated after ``mark``; every keyed row where nothing was loaded yet."""
+    if mark <= START_WATERMARK:
+        return rows.where(trimmed(key).isNotNull())
     changed = rows.where(F.col("updated_at") > timestamp_literal(mark)).select(trimmed(key).alias("__key")).distinct()
     return rows.join(changed, trimmed(key) == F.col("__key"), "left_semi")

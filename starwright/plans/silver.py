@@ -551,7 +551,8 @@ class Silver:
         if not codes:
             return []
         known = F.map_filter(F.create_map(*[x for c in codes for x in (F.lit(c.removeprefix("__code_")), F.col(c))]), lambda _, code: code.isNotNull())
-        return [F.when(F.size(known) > 0, known).alias("UnresolvedCodes")]
+        # Most rows have none, and need no map.
+        return [F.when(F.coalesce(*codes).isNotNull(), known).alias("UnresolvedCodes")]
 
     def sales_rows(self, sales: DataFrame, *also: str) -> DataFrame:
         """fct_sales rows from already deduplicated sales lines (ItemId, IsSrcDuplicate present).

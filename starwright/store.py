@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.session import local_rows
+from starwright.session import local_rows, stored
 
 #: The column that tables kept by month are dealt by: yyyymm, or -1 for rows without a date.
 MONTH = "PeriodMonth"
@@ -55,15 +55,19 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
 
 
-def write_observed(df: DataFrame, path: str, partition_by: str | None = None) -> Observation:
-    """Write ``df`` to a new folder; the result counts its ``rows`` during the write, without a second scan."""
+def write_observed(df: DataFrame, path: str, partition_by: str | None = None, kept: DataFrame | None = None) -> Observation:
+    """Write ``df`` to a new folder; the result counts its ``rows`` during the write, without a second scan.
+
+    ``kept`` are further rows, read from folders of one part each: they are written as they come, unshuffled.
+    """
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write
     if partition_by:
         # Few files for each month, and several tasks for a month with many rows.
-        writer = observed.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.parquet(path)
+        df = df.hint("rebalance", partition_by)
+    if kept is not None:
+        df = df.unionByName(kept, allowMissingColumns=True)
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return observation
 
 
@@ -182,9 +186,9 @@ class Load:
         """All tables of a layer with this load's changes."""
         return {name: self.read(at, name) for at, name in self.tables if at == layer}
 
-    def _write(self, layer: str, name: str, rows: DataFrame, parts_by: str | None) -> StoredTable:
+    def _write(self, layer: str, name: str, rows: DataFrame, parts_by: str | None, kept: DataFrame | None = None) -> StoredTable:
         folder = f"{layer}/{self.load_id}/{self._attempt}-{next(self._number)}/{name}"
-        written = write_observed(rows, f"{self.store.root}/{folder}", parts_by)
+        written = write_observed(rows, f"{self.store.root}/{folder}", parts_by, kept)
         folders = {0: folder}
         if parts_by:
             parts = [n for n in folder_names(self.store.spark, f"{self.store.root}/{folder}") if n.startswith(f"{parts_by}=")]
@@ -206,11 +210,12 @@ class Load:
         self.tables[layer, name] = new = self._write(layer, name, rows, BUCKET)
         self.written[layer, name] = set(new.folders)
 
-    def write_months(self, layer: str, name: str, rows: DataFrame, months: Iterable[int], parts_by: str = MONTH) -> None:
-        """Replace some months of a table by ``rows``, which may leave a month empty."""
+    def write_months(self, layer: str, name: str, rows: DataFrame, months: Iterable[int], parts_by: str = MONTH,
+                     kept: DataFrame | None = None) -> None:
+        """Replace some months of a table by ``rows``, which may leave a month empty, and the ``kept`` ones of its stored rows."""
         old, months = self.tables[layer, name], set(months)
         self.written[layer, name] = self.written.get((layer, name), set()) | months
-        new = self._write(layer, name, rows, parts_by)
+        new = self._write(layer, name, rows, parts_by, kept)
         have = {f.name for f in new.schema()}
         columns = T.StructType([*new.schema(), *(f for f in old.schema() if f.name not in have)])
         folders = {m: f for m, f in old.folders.items() if m not in months} | new.folders
@@ -223,11 +228,13 @@ class Load:
         ``rows`` has the column ``PeriodMonth`` and is read several times, so pass a stored frame. A replaced row
         may lie in another month than the new one. The months are few, so their list is collected.
         """
-        keys, old = rows.select(key).distinct(), self.read(layer, name)
-        hit = old.join(keys, key, "left_semi").select(month_partition(period).alias(MONTH))
-        months = {r[0] for r in hit.union(rows.select(MONTH)).distinct().collect()}
-        kept = self.read(layer, name, months).join(keys, key, "left_anti").withColumn(MONTH, month_partition(period))
-        self.write_months(layer, name, rows.unionByName(kept, allowMissingColumns=True), months)
+        old = self.read(layer, name).withColumn(MONTH, month_partition(period))
+        # Most changes are new rows. The few that replace a stored one are noted, which is all that the stored rows are
+        # compared with when they are written again.
+        hit = stored(old.select(key, MONTH).join(rows.select(key), key, "left_semi").distinct(), "replaced")
+        months = {r[0] for r in hit.select(MONTH).union(rows.select(MONTH)).distinct().collect()}
+        kept = self.read(layer, name, months).join(hit.select(key), key, "left_anti").withColumn(MONTH, month_partition(period))
+        self.write_months(layer, name, rows, months, kept=kept)
         return months
 
     def add_columns(self, layer: str, name: str, fields: Iterable[T.StructField]) -> None:

@@ -48,6 +48,20 @@ def test_an_upsert_writes_the_old_and_the_new_month_only(spark, store):
     assert rows(store.read(*FACT, months=[202501, 190001])) == {("a", 1), ("b", 20)}
 
 
+def test_an_upsert_does_not_shuffle_the_rows_it_keeps(spark, store, monkeypatch):
+    from starwright import store as module
+
+    written, write = [], module.write_observed
+
+    def noted(df, path, partition_by=None, kept=None):
+        written.append(kept._jdf.queryExecution().executedPlan().toString())
+        return write(df, path, partition_by, kept)
+
+    monkeypatch.setattr(module, "write_observed", noted)
+    store.begin("second").upsert(*FACT, fact(spark, [("b", dt.date(2025, 1, 9), 20)]), "Id")
+    assert len(written) == 1 and "hashpartitioning" not in written[0]
+
+
 def test_a_stopped_load_or_commit_changes_nothing(spark, store):
     load = store.begin("stopped")
     load.upsert(*FACT, fact(spark, [("a", dt.date(2025, 1, 5), 100)]), "Id")
