@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import trimmed
-from starwright.operators.incremental import rows_of_changed_keys, watermark_slice
+from starwright.operators.incremental import changed_rows, rows_of_changed_keys, watermark_slice
 from starwright.operators.keys import row_key
 from starwright.plans.gold import GOLD_LEVELS, Gold
 from starwright.plans.lineage import affected_tables, table_level
@@ -87,8 +87,8 @@ def silver_load(
     untouched = {} if chosen is None else {n: unstamp(t) if n in FACTS else t for n, t in current.items() if n not in chosen}
     facts_from, by_change = src, incremental and not full_facts
     if by_change:
-        marks = {t: part.watermark("silver", n) for n, t in FACT_SOURCES.items() if n in current and n not in untouched}
-        facts_from = src.replace(**{t: rows_of_changed_keys(src[t], business_key(t), m) for t, m in marks.items()})
+        loaded = [n for n in FACT_SOURCES if n in current and n not in untouched]
+        facts_from = src.replace(**{FACT_SOURCES[n]: rows_to_load(n, src[FACT_SOURCES[n]], part.watermark("silver", n)) for n in loaded})
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         started = time.time()
@@ -120,19 +120,25 @@ def stored_tables(store: WarehouseStore) -> dict[str, DataFrame]:
     return {n: unstamp(store.read("silver", n)) if n in FACTS else store.read("silver", n) for n in store.names("silver")}
 
 
+def rows_to_load(name: str, rows: DataFrame, mark: _dt.datetime) -> DataFrame:
+    """The source rows that a fact has to look at after its watermark."""
+    pick = rows_of_changed_keys if name in RELOADED_TOGETHER else changed_rows
+    return pick(rows, business_key(FACT_SOURCES[name]), mark)
+
+
 def load_fact(load: Load, name: str, rows: DataFrame, ts: _dt.datetime, by_change: bool = True) -> DataFrame:
     """Write a fact's rows, by month, and move its watermark; returns the whole fact.
 
     With ``by_change`` a fact that exists takes in only rows changed after its watermark, by their key. Pass
-    all rows of each changed key then (see :func:`rows_of_changed_keys`).
+    what :func:`rows_to_load` picks then.
     """
     mark, months = load.watermark("silver", name), None
     rows = stamp_fact(name, rows, load.load_id, ts)
     if by_change and ("silver", name) in load.tables:
         key = RELOADED_TOGETHER.get(name)
-        rows = stored(rows if key else watermark_slice(rows, mark), f"{name}-changes")
-        newest = rows.agg(F.max("SrcModifiedAt")).first()[0]
-        months = load.upsert("silver", name, rows, key or "ItemId") if newest else set()
+        changes = load.stage("silver", name, rows if key else watermark_slice(rows, mark))
+        newest = load.store.open(changes).agg(F.max("SrcModifiedAt")).first()[0]
+        months = load.upsert("silver", name, changes, key or "ItemId") if newest else set()
     else:
         newest = load.write("silver", name, rows, by_month=True).agg(F.max("SrcModifiedAt")).first()[0]
         mark = START_WATERMARK

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import CALENDAR_END, CALENDAR_START, key_to_date
 from starwright.operators.history import current_rows
-from starwright.operators.incremental import rows_of_changed_keys
 from starwright.plans.gold import MONEY_SUM, Gold
 from starwright.plans.lineage import dependency_level
 from starwright.plans.loads import (
-    display_name, ingest_and_reload, load_fact, load_report, refresh_warehouse, repair_unresolved, silver_load, unstamp,
+    display_name, ingest_and_reload, load_fact, load_report, refresh_warehouse, repair_unresolved, rows_to_load, silver_load,
+    unstamp,
 )
 from starwright.plans.silver import DEFAULT_LOAD_TS, FACTS, Silver
 from starwright.session import local_rows, scratch_path, stored, timestamp_literal
@@ -177,7 +177,7 @@ def agg_sales_daily_incremental(spark: SparkSession, source_dir: str) -> DataFra
     for run, cut in enumerate(SALES_BATCHES, 1):
         load = store.begin(f"run-{run}")
         batch = src["sales_orders"] if cut is None else src["sales_orders"].where(F.col("updated_at") < timestamp_literal(cut))
-        changed = rows_of_changed_keys(batch, "order_line_id", load.watermark("silver", "fct_sales"))
+        changed = rows_to_load("fct_sales", batch, load.watermark("silver", "fct_sales"))
         load_fact(load, "fct_sales", silver.sales_rows(silver.dedup_sales(changed)), DEFAULT_LOAD_TS)
         refresh_daily_sales(load, silver, run)
         load.commit()

@@ -222,19 +222,33 @@ class Load:
         table = replace(new, folders=folders, columns=columns.json(), watermark=old.watermark)
         self.tables[layer, name] = replace(table, rows=self.store.open(table).count())  # from the files' footers
 
-    def upsert(self, layer: str, name: str, rows: DataFrame, key: str, period: str = "Period") -> set[int]:
+    def stage(self, layer: str, name: str, rows: DataFrame) -> StoredTable:
+        """Write changes to a table by month, for :meth:`upsert`; they are no part of the table yet."""
+        return self._write(layer, name, rows, MONTH)
+
+    def upsert(self, layer: str, name: str, rows: DataFrame | StoredTable, key: str, period: str = "Period") -> set[int]:
         """Replace all rows whose ``key`` occurs in ``rows`` by ``rows``; returns the months written.
 
-        ``rows`` has the column ``PeriodMonth`` and is read several times, so pass a stored frame. A replaced row
+        ``rows`` has the column ``PeriodMonth`` and is read several times, so pass a stored frame, or what
+        :meth:`stage` wrote: months that are new to the table then take over its folders. A replaced row
         may lie in another month than the new one. The months are few, so their list is collected.
         """
+        table, new = self.tables[layer, name], {}
+        staged = rows if isinstance(rows, StoredTable) else None
+        if staged:
+            rows = self.store.open(staged).withColumn(MONTH, month_partition(period))
         old = self.read(layer, name).withColumn(MONTH, month_partition(period))
         # Most changes are new rows. The few that replace a stored one are noted, which is all that the stored rows are
         # compared with when they are written again.
         hit = stored(old.select(key, MONTH).join(rows.select(key), key, "left_semi").distinct(), "replaced")
         months = {r[0] for r in hit.select(MONTH).union(rows.select(MONTH)).distinct().collect()}
         kept = self.read(layer, name, months).join(hit.select(key), key, "left_anti").withColumn(MONTH, month_partition(period))
-        self.write_months(layer, name, rows, months, kept=kept)
+        if staged:
+            new = {m: f for m, f in staged.folders.items() if m not in table.folders}
+            rows = self.store.open(staged, months - new.keys()).withColumn(MONTH, month_partition(period))
+            self.tables[layer, name] = replace(table, folders=table.folders | new)
+            self.written[layer, name] = self.written.get((layer, name), set()) | new.keys()
+        self.write_months(layer, name, rows, months - new.keys(), kept=kept)
         return months
 
     def add_columns(self, layer: str, name: str, fields: Iterable[T.StructField]) -> None:

@@ -14,8 +14,10 @@ from starwright.operators.dedup import dedup_first, flag_latest_version, golden_
 from starwright.operators.history import (
     SchemaMismatch, collapse_history, current_rows, scd1_merge, scd2_merge, version_counts,
 )
+from starwright.operators.incremental import changed_rows
 from starwright.operators.keys import allocate_keys, resolve_key
 from starwright.plans.static import calendar
+from starwright.store import START_WATERMARK
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
@@ -181,3 +183,15 @@ def test_star_slice_rejects_day_filters_on_monthly_tables(spark, sf0001):
     total = gold.table("agg_sales_daily").where("SKDateID BETWEEN 20250101 AND 20251231") \
         .agg(F.sum("TotalNetAmount")).first()[0]
     assert out.agg(F.sum("NetSales")).first()[0] == total
+
+
+def test_changed_rows_read_earlier_ones_only_to_tell_which_comes_first(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 10, T1), (2, " a", 20, T3), (3, "b", 30, T3), (4, "b", 40, T1), (5, "c", 50, T1), (6, None, 60, T3), (7, "d", 70, T3)],
+        "row_id long, line string, amount int, updated_at timestamp_ntz",
+    )
+    picked = changed_rows(rows, "line", T2)
+    assert {(r.row_id, r.amount) for r in picked.collect()} == {(1, None), (2, 20), (3, 30), (4, None), (7, 70)}
+    first = dedup_first(picked.withColumn("line", F.trim("line")), "line").where(F.col("updated_at") > F.lit(T2))
+    assert {(r.line, r.amount, r.IsSrcDuplicate) for r in first.collect()} == {("b", 30, True), ("d", 70, False)}
+    assert changed_rows(rows, "line", START_WATERMARK).count() == 6

@@ -62,6 +62,17 @@ def test_an_upsert_does_not_shuffle_the_rows_it_keeps(spark, store, monkeypatch)
     assert len(written) == 1 and "hashpartitioning" not in written[0]
 
 
+def test_months_new_to_a_table_take_over_the_folders_of_staged_changes(spark, store):
+    load = store.begin("second")
+    changes = load.stage(*FACT, fact(spark, [("b", dt.date(2025, 4, 9), 20), ("e", dt.date(2025, 1, 2), 5), ("f", dt.date(2025, 5, 1), 6)]))
+    assert rows(load.read(*FACT)) == {("a", 1), ("b", 2), ("c", 3), ("d", 4)}
+    assert load.upsert(*FACT, changes, "Id") == {202501, 202502, 202504, 202505} == load.written[FACT]
+    load.commit()
+    after = store.tables()[FACT]
+    assert rows(store.read(*FACT)) == {("a", 1), ("b", 20), ("c", 3), ("d", 4), ("e", 5), ("f", 6)} and after.rows == 6
+    assert {m for m, f in changes.folders.items() if after.folders[m] == f} == {202504, 202505} and 202502 not in after.folders
+
+
 def test_a_stopped_load_or_commit_changes_nothing(spark, store):
     load = store.begin("stopped")
     load.upsert(*FACT, fact(spark, [("a", dt.date(2025, 1, 5), 100)]), "Id")
