@@ -26,6 +26,12 @@ def test_gold_aggregate_plans(spark, sf0001):
         assert "CartesianProduct" not in plan and "EvalPython" not in plan, name
 
 
+def test_monthly_gold_tables_shuffle_no_month_labels(spark, sf0001):
+    plan = _plan(Warehouse(spark, sf0001).gold.table("agg_sales_monthly"))
+    last = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert last.count("_groupingexpression") == 3  # one for the month, region and account type
+
+
 def test_deduplicated_scans_read_only_the_columns_used(spark, sf0001):
     scan = _plan(jobs.visit_mix(spark, sf0001)).split("doctor_visits")[-1]
     assert "activity_type" in scan and "notes" not in scan
