@@ -34,7 +34,7 @@ def gross_amount(qty: str | Column, price: str | Column) -> Column:
 def discount_amount(gross: str | Column, pct: str | Column) -> Column:
     """gross x (pct or 0) / 100, rounded to 4 decimals."""
     p = F.coalesce(_c(pct), F.lit(0).cast("decimal(5,2)"))
-    return F.round(_c(gross) * p * F.lit(0.01).cast("decimal(3,2)"), 4).cast(MONEY)
+    return F.round(_c(gross) * (p * F.lit(0.01).cast("decimal(3,2)")), 4).cast(MONEY)
 
 
 def amount_consistent(amount: str | Column, qty: str | Column, price: str | Column, pct: str | Column) -> Column:
@@ -42,7 +42,7 @@ def amount_consistent(amount: str | Column, qty: str | Column, price: str | Colu
     a, q, pr = _c(amount), _c(qty), _c(price)
     p = F.coalesce(_c(pct), F.lit(0).cast("decimal(5,2)"))
     base = (q.cast("decimal(10,0)") * pr).cast("decimal(28,4)")
-    expected = F.round(base * (F.lit(100).cast("decimal(5,2)") - p) * F.lit(0.01).cast("decimal(3,2)"), 2)
+    expected = F.round(base * ((F.lit(100).cast("decimal(5,2)") - p) * F.lit(0.01).cast("decimal(3,2)")), 2)
     ok = F.abs(a - expected) <= F.lit(0.01).cast("decimal(3,2)")
     return F.when(a.isNull() | q.isNull() | pr.isNull(), F.lit(False)).otherwise(ok)
 

@@ -174,6 +174,7 @@ class Silver:
         self._static: dict[str, DataFrame] = {}
         self._keys: dict[str, DataFrame] = {}
         self._key_locks: dict[str, threading.Lock] = {}
+        self._golden: dict[str, DataFrame] = {}
         self._keys_lock = threading.Lock()
 
     # ------------------------------------------------------------------ access
@@ -291,14 +292,16 @@ class Silver:
         Both the dimension's merge and its key map use these keys, so the map
         does not wait for the dimension to be built.
         """
-        with self._keys_lock:
-            lock = self._key_locks.setdefault(name, threading.Lock())
-        with lock:
+        with self._lock(name):
             if name not in self._keys:
                 planned = plan_keys(self.previous.get(name), self.member_ids(name), TABLE_KEYS[name])
                 self._keys[name] = stored(planned, f"silver-{name}-keys")
             return self._keys[name]
 
+    def _lock(self, name: str) -> threading.Lock:
+        with self._keys_lock:
+            return self._key_locks.setdefault(name, threading.Lock())
+
     # -------------------------------------------------------- source helpers
     def _latest(self, table: str, key: str) -> DataFrame:
         """Current row per trimmed business key (latest updated_at, ties highest row_id)."""
@@ -427,10 +430,16 @@ class Silver:
                           keys=keys)
 
     # ------------------------------------------------------ level 3 snapshots
+    def _matched(self, table: str, key: str, match: F.Column) -> DataFrame:
+        """Current rows with the golden id of their cluster, stored: the keys, the dimension and its map all read them."""
+        with self._lock(table):
+            if table not in self._golden:
+                found = golden_record(self._latest(table, key), key, match, "GoldenId", "SrcDuplicateCnt", "IsGoldenRecord")
+                self._golden[table] = stored(found, f"silver-{table}-matched")
+            return self._golden[table]
+
     def _golden_customers(self) -> DataFrame:
-        cur = self._latest("customers", "customer_id")
-        match = F.coalesce(clean_text("edrpou"), F.col("customer_id"))
-        return golden_record(cur, "customer_id", match, "GoldenId", "SrcDuplicateCnt", "IsGoldenRecord")
+        return self._matched("customers", "customer_id", F.coalesce(clean_text("edrpou"), F.col("customer_id")))
 
     def snap_dim_client_account(self) -> DataFrame:
         g = self._golden_customers().where(F.col("IsGoldenRecord"))
@@ -473,10 +482,8 @@ class Silver:
 
     # ------------------------------------------------------ level 4 snapshots
     def _golden_doctors(self) -> DataFrame:
-        cur = self._latest("doctors", "doctor_id")
         parts = [F.coalesce(F.trim(c), F.lit("")) for c in ("last_name", "first_name", "middle_name", "lpu_name")]
-        match = F.upper(F.concat_ws("|", *parts))
-        return golden_record(cur, "doctor_id", match, "GoldenId", "SrcDuplicateCnt", "IsGoldenRecord")
+        return self._matched("doctors", "doctor_id", F.upper(F.concat_ws("|", *parts)))
 
     def snap_dim_doctor(self) -> DataFrame:
         g = self._golden_doctors().where(F.col("IsGoldenRecord"))

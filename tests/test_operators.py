@@ -16,7 +16,10 @@ from starwright.operators.history import (
 )
 from starwright.operators.incremental import changed_rows
 from starwright.operators.keys import allocate_keys, resolve_key
+from starwright.plans import silver
 from starwright.plans.static import calendar
+from starwright.session import local_rows
+from starwright.sources.erp import SOURCE_SCHEMAS, SourceTables
 from starwright.store import START_WATERMARK
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
@@ -95,6 +98,17 @@ def test_golden_record(spark):
     assert len({r.GoldenId for r in g.values()}) == 3
 
 
+def test_golden_doctors_are_matched_once_for_keys_and_map(spark, monkeypatch):
+    # Made-up doctors: D2 is D1 entered again.
+    names = {"D1": "Ivanova", "D2": "IVANOVA", "D3": "Koval"}
+    rows = [(i, d, n, "Olha", None, "GP", "Clinic 1", "Kyiv", "Kyiv", "A", True, T1, T1) for i, (d, n) in enumerate(names.items())]
+    matched = []
+    monkeypatch.setattr(silver, "golden_record", lambda *args: matched.append(args) or golden_record(*args))
+    tables = silver.Silver(SourceTables(spark, "", {"doctors": local_rows(spark, rows, SOURCE_SCHEMAS["doctors"])}))
+    assert {r.Id: r.DoctorKey for r in tables.snap_ref_doctor().collect()} == {"D1": 1, "D2": 1, "D3": 2}
+    assert len(matched) == 1
+
+
 def test_dedup_and_latest(spark):
     df = spark.createDataFrame(
         [(10, "k", 1, T1), (11, "k", 2, T2), (12, "m", 3, T1), (13, "k", 4, T2)],
@@ -105,6 +119,12 @@ def test_dedup_and_latest(spark):
     assert latest == {"k": 4, "m": 3}  # equal updated_at: the highest row_id wins
 
 
+def test_discount_is_exact_to_four_decimals(spark):
+    df = spark.createDataFrame([("99999999999999.9999", "99.99"), ("0.0050", "1.00"), ("-12345.6789", "33.33"), ("10.0000", None)], "gross string, pct string")
+    got = [r[0] for r in df.select(Q.discount_amount(F.col("gross").cast(Q.MONEY), F.col("pct").cast("decimal(5,2)"))).collect()]
+    assert [str(g) for g in got] == ["99989999999999.9999", "0.0001", "-4114.8148", "0.0000"]
+
+
 def test_flag_latest_version(spark):
     df = spark.createDataFrame(
         [(1, "A", 1), (2, "A", 2), (3, "A", 2), (4, "B", None), (5, "C", None), (6, "C", 1)],
